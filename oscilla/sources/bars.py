@@ -8,7 +8,7 @@ infinities read as NULL.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from oscilla.functions.lookback import cutoff_buckets
 from oscilla.functions.prices import PRICE_COLUMNS, finite_or_null
 from oscilla.functions.time import (
-    epoch_micros, from_epoch_micros, ntz_lit, timeframe_width, utc_micros,
+    TIMEFRAME_WIDTHS, epoch_micros, from_epoch_micros, ntz_lit, timeframe_width, utc_micros,
 )
 
 RAW_BAR_KEYS = ["symbol", "timeframe", "bucket_start"]
@@ -42,22 +42,27 @@ def scan_bars(raw: DataFrame) -> DataFrame:
     return cast_bars(normalize_columns(raw)).select(*BAR_COLUMNS)
 
 
-def distinct_bars(raw: DataFrame, cluster_by_series: bool = False) -> DataFrame:
+def distinct_bars(raw: DataFrame, cluster_by_series: bool | tuple[str, ...] = False) -> DataFrame:
     """One row per bar key, prices as double, NaN and infinities as NULL.
 
     Rows equal in key are copies, so any copy may be kept. With
     ``cluster_by_series`` the rows are hash-partitioned by series first: the
     deduplication then runs without a shuffle of its own and series windows
     downstream reuse the same partitioning, so the whole job shuffles once.
+    A tuple of columns clusters by those instead (``("symbol",)`` lets the
+    6h and 1d series of an instrument meet in one task).
     """
-    src = raw.repartition("symbol", "timeframe") if cluster_by_series else raw
+    if isinstance(cluster_by_series, tuple):
+        src = raw.repartition(*cluster_by_series)
+    else:
+        src = raw.repartition("symbol", "timeframe") if cluster_by_series else raw
     deduped = src.dropDuplicates(RAW_BAR_KEYS)
     return deduped.select(
         "symbol", "timeframe", F.col("bucket_start").alias("date_time"),
         *[finite_or_null(c).alias(c) for c in PRICE_COLUMNS])
 
 
-def cutoff_column(as_of: datetime | str, timeframe: str = "timeframe", buckets: int | None = None) -> "F.Column":
+def cutoff_column(as_of: datetime | str, timeframe: str = "timeframe", buckets: int | None = None):
     """Earliest bar time a refresh at ``as_of`` reads for each row's timeframe.
 
     ``as_of`` floored to the timeframe's width since 1970-01-01, minus
@@ -78,16 +83,16 @@ def scan_lookback(bars: DataFrame, as_of: datetime | str, buckets: int | None =
     """
     n = cutoff_buckets() if buckets is None else buckets
     now = utc_micros(as_of)
-    from oscilla.functions.time import TIMEFRAME_WIDTHS, MICROS_PER_SECOND
-    from datetime import timedelta
     cond = None
+    earliest = None
     for tf in timeframes:
         w = TIMEFRAME_WIDTHS[tf]
-        cut_us = now - (now % w) - n * w
-        cut = datetime(1970, 1, 1) + timedelta(microseconds=cut_us)
+        cut = datetime(1970, 1, 1) + timedelta(microseconds=now - (now % w) - n * w)
+        earliest = cut if earliest is None else min(earliest, cut)
         c = (F.col("timeframe") == tf) & (F.col("date_time") >= ntz_lit(cut))
         cond = c if cond is None else (cond | c)
-    return bars.where(cond)
+    # The plain bound on the earliest cutoff lets row groups be skipped by their statistics.
+    return bars.where((F.col("date_time") >= ntz_lit(earliest)) & cond)
 
 
 def scan_lookback_raw(raw: DataFrame, as_of: datetime | str, buckets: int | None = None,
@@ -117,6 +122,3 @@ def scan_series_catalog(catalog: DataFrame, bars: DataFrame) -> DataFrame:
             .select("symbol", "timeframe", "bar_table", "indicator_table", "date_time",
                     *PRICE_COLUMNS))
 
-
-def bar_time_micros(col: str = "date_time"):
-    return epoch_micros(col)
