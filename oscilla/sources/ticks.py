@@ -20,17 +20,27 @@ def valid_bid(bid: Column | str = "bid") -> Column:
     return is_finite(b) & (b > F.lit(0.0))
 
 
-def dedup_ticks(ticks: DataFrame) -> DataFrame:
-    """One row per ``tick_id``; copies of an id are identical, so any is kept.
-
-    The shuffle is keyed on the feed sequence number, which spreads evenly
-    even when one instrument carries a large share of the feed.
+def dedup_ticks(ticks: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per ``tick_id``, keeping ``columns`` (all by default).
+
+    Rows that share a ``tick_id`` are identical copies, so a distinct over
+    the kept columns (which include ``tick_id``) is one row per id. Unlike a
+    keyed ``dropDuplicates`` it needs no ``first()`` buffers and runs as a
+    hash aggregate; its shuffle hashes every kept column, which spreads
+    evenly even when one instrument carries a large share of the feed.
     """
-    return ticks.dropDuplicates(["tick_id"])
+    cols = columns or ticks.columns
+    if "tick_id" not in cols:
+        cols = ["tick_id", *cols]
+    return ticks.select(*cols).distinct()
+
 
+def clean_ticks(ticks: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Distinct ticks with a usable bid and a normalised symbol.
 
-def clean_ticks(ticks: DataFrame) -> DataFrame:
-    """Distinct ticks with a usable bid and a normalised symbol."""
-    return (dedup_ticks(ticks)
-            .where(valid_bid("bid"))
+    The validity filter runs before the deduplication so that unusable rows
+    never reach the shuffle.
+    """
+    cols = columns or ["tick_id", "symbol", "ts", "bid"]
+    return (dedup_ticks(ticks.where(valid_bid("bid")), cols)
             .withColumn("symbol", normalize_symbol("symbol")))
