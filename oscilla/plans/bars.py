@@ -356,3 +356,29 @@ SELECT symbol, date_trunc('day', date_time) AS date_time, arg_min_null(open, dat
        max(high) AS high, min(low) AS low, arg_max_null(close, date_time) AS close,
        CAST(count(*) AS INTEGER) AS n_bars
 FROM clean WHERE timeframe = '6h' GROUP BY symbol, date_trunc('day', date_time)"""
+
+
+def validate_bars(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Split distinct bars into clean bars and a quarantine with the reason.
+
+    'missing' when any price is NULL, else 'zero' when any is exactly 0.
+    Both tables are written; the quarantine is returned, read back.
+    """
+    from oscilla.session import run_dir
+    root = out or run_dir(spark, "validate_bars")
+    bars = distinct_bars(raw_bars(spark, folder))
+    p = [F.col(c) for c in PRICE_COLUMNS]
+    any_null = p[0].isNull() | p[1].isNull() | p[2].isNull() | p[3].isNull()
+    any_zero = (p[0] == 0) | (p[1] == 0) | (p[2] == 0) | (p[3] == 0)
+    tagged = bars.withColumn("reason", F.when(any_null, F.lit("missing")).when(any_zero, F.lit("zero")))
+    tagged.where(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(f"{root}/clean")
+    tagged.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{root}/quarantine")
+    return spark.read.schema(
+        "symbol string, timeframe string, date_time timestamp_ntz, open double, high double, low double, "
+        "close double, reason string").parquet(f"{root}/quarantine")
+
+
+VALIDATE_BARS_SQL = f"""WITH {DISTINCT_BARS_CTE},
+r AS (SELECT *, CASE WHEN open IS NULL OR high IS NULL OR low IS NULL OR close IS NULL THEN 'missing'
+                     WHEN open = 0 OR high = 0 OR low = 0 OR close = 0 THEN 'zero' END AS reason FROM bars)
+SELECT * FROM r WHERE reason IS NOT NULL"""

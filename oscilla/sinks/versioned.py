@@ -108,3 +108,16 @@ def upsert_version(spark: SparkSession, root: str, updates: DataFrame, keys: Seq
     merged = upsert(current.select(*schema.fieldNames()), updates, keys)
     path = write_version(merged, root, version, partition_by)
     return spark.read.schema(schema).parquet(path)
+
+
+def read_before(spark: SparkSession, root: str, version: int, schema: T.StructType,
+                seed: DataFrame | None = None) -> DataFrame:
+    """The newest committed version older than ``version`` (``seed`` or no rows if none).
+
+    A streaming batch with id ``b`` writes version ``b + 1`` and reads the
+    one before it, so a replayed batch starts from the same table as before.
+    """
+    older = [v for v in committed_versions(spark, root) if v < version]
+    if not older:
+        return seed if seed is not None else spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(version_path(root, older[-1]))
