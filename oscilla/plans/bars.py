@@ -365,17 +365,18 @@ def validate_bars(spark: SparkSession, folder: str, out: str | None = None) -> D
     Both tables are written; the quarantine is returned, read back.
     """
     from oscilla.session import run_dir
+    from oscilla.sinks.versioned import write_version
     root = out or run_dir(spark, "validate_bars")
     bars = distinct_bars(raw_bars(spark, folder))
     p = [F.col(c) for c in PRICE_COLUMNS]
     any_null = p[0].isNull() | p[1].isNull() | p[2].isNull() | p[3].isNull()
     any_zero = (p[0] == 0) | (p[1] == 0) | (p[2] == 0) | (p[3] == 0)
     tagged = bars.withColumn("reason", F.when(any_null, F.lit("missing")).when(any_zero, F.lit("zero")))
-    tagged.where(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(f"{root}/clean")
-    tagged.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{root}/quarantine")
+    write_version(tagged.where(F.col("reason").isNull()).drop("reason"), f"{root}/clean")
+    path = write_version(tagged.where(F.col("reason").isNotNull()), f"{root}/quarantine")
     return spark.read.schema(
         "symbol string, timeframe string, date_time timestamp_ntz, open double, high double, low double, "
-        "close double, reason string").parquet(f"{root}/quarantine")
+        "close double, reason string").parquet(path)
 
 
 VALIDATE_BARS_SQL = f"""WITH {DISTINCT_BARS_CTE},

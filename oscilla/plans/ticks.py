@@ -18,7 +18,7 @@ from oscilla.operators.ohlc import BAR_OUTPUT, ohlc_from_ticks
 from oscilla.plans import defaults as P
 from oscilla.plans.sqlparts import CLEAN_TICKS_CTE, DISTINCT_BARS_CTE, indicator_ctes
 from oscilla.session import run_dir
-from oscilla.sinks.versioned import upsert_version
+from oscilla.sinks.versioned import upsert_version, write_version
 from oscilla.sources.tables import TICKS_SCHEMA, read_named
 from oscilla.sources.ticks import clean_ticks, dedup_ticks, normalize_symbol, valid_bid
 
@@ -49,8 +49,8 @@ SELECT DISTINCT tick_id, ts, make_timestamp(epoch_us(ts) - epoch_us(ts) % 216000
 
 def tick_dedup(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Write the deduplicated tick table (one row per tick_id, values as stored) and read it back."""
-    path = out or run_dir(spark, "tick_dedup")
-    dedup_ticks(raw_ticks(spark, folder)).write.mode("overwrite").parquet(path)
+    root = out or run_dir(spark, "tick_dedup")
+    path = write_version(dedup_ticks(raw_ticks(spark, folder)), root)
     return spark.read.schema(TICKS_SCHEMA).parquet(path)
 
 
@@ -87,11 +87,10 @@ def validate_ticks(spark: SparkSession, folder: str, out: str | None = None) ->
               .when(~is_finite("bid"), F.lit("no_price"))
               .when(F.col("bid") <= 0, F.lit("non_positive")))
     tagged = tagged.withColumn("reason", reason).drop("__known")
-    tagged.where(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(f"{root}/valid")
-    (tagged.where(F.col("reason").isNotNull()).select("tick_id", "symbol", "ts", "bid", "reason")
-     .write.mode("overwrite").parquet(f"{root}/quarantine"))
-    return spark.read.schema("tick_id bigint, symbol string, ts timestamp_ntz, bid double, reason string") \
-        .parquet(f"{root}/quarantine")
+    write_version(tagged.where(F.col("reason").isNull()).drop("reason"), f"{root}/valid")
+    path = write_version(tagged.where(F.col("reason").isNotNull()).select("tick_id", "symbol", "ts", "bid", "reason"),
+                         f"{root}/quarantine")
+    return spark.read.schema("tick_id bigint, symbol string, ts timestamp_ntz, bid double, reason string").parquet(path)
 
 
 VALIDATE_TICKS_SQL = """
@@ -223,11 +222,12 @@ tbars AS (
 def build_bars_from_ticks(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Build the bar table from ticks, write it partitioned by timeframe, and read it back.
 
-    The write overwrites the target, so a rerun gives the same table.
+    Each run publishes a new version of the table, so a rerun gives the same
+    table and readers never see a half-written one.
     """
-    path = out or run_dir(spark, "build_bars_from_ticks")
+    root = out or run_dir(spark, "build_bars_from_ticks")
     bars = bars_from_ticks(raw_ticks(spark, folder))
-    bars.write.mode("overwrite").partitionBy("timeframe").parquet(path)
+    path = write_version(bars, root, partition_by=("timeframe",))
     back = spark.read.schema("symbol string, date_time timestamp_ntz, open double, high double, low double, "
                              "close double, n_ticks bigint, timeframe string").parquet(path)
     return back.select(*BAR_OUTPUT)

@@ -1,22 +1,26 @@
-"""Versioned tables: each write is a new folder, published by its commit marker.
+"""Versioned tables: every write is a new folder, published by its commit marker.
 
 Plain Parquet has no MERGE, so a table is a root folder holding one
-sub-folder per version (``v00000001``, ...). Spark's file commit writes
-``_SUCCESS`` last, and readers take the highest version that has it, so a
-reader sees the old table or the new one, never a mix, and a job never
-overwrites the path it is reading. Streaming writers name the version after
-the micro-batch id, which makes a retried batch harmless.
+sub-folder per write attempt, named ``v<version>_<attempt>``. Spark's file
+commit writes ``_SUCCESS`` last; readers take, for the highest version that
+has committed, its first committed attempt. A reader therefore sees the old
+table or the new one, never a mix, no job overwrites the path it reads, and
+nothing is ever deleted: an attempt that died before committing is simply
+never read. Streaming writers use the micro-batch id as the version, so a
+replayed batch finds its version committed and writes nothing.
 """
 
 from __future__ import annotations
 
+import re
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-_PREFIX = "v"
 _MARKER = "_SUCCESS"
+_NAME = re.compile(r"^v(\d{8})_([0-9a-f]+)$")
 
 
 def _fs(spark: SparkSession, path: str):
@@ -30,27 +34,47 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
-def committed_versions(spark: SparkSession, root: str) -> list[int]:
-    """Version numbers under ``root`` whose write has committed, ascending."""
+def attempts(spark: SparkSession, root: str) -> dict[int, list[tuple[str, bool]]]:
+    """Every attempt folder under ``root`` by version: (path, committed)."""
     fs, p = _fs(spark, root)
+    out: dict[int, list[tuple[str, bool]]] = {}
     if not fs.exists(p):
-        return []
-    out = []
+        return out
     for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if st.isDirectory() and name.startswith(_PREFIX) and name[len(_PREFIX):].isdigit():
-            if fs.exists(st.getPath().suffix(f"/{_MARKER}")):
-                out.append(int(name[len(_PREFIX):]))
-    return sorted(out)
+        m = _NAME.match(st.getPath().getName())
+        if st.isDirectory() and m:
+            done = fs.exists(st.getPath().suffix(f"/{_MARKER}"))
+            out.setdefault(int(m.group(1)), []).append((st.getPath().toString(), done))
+    for v in out:
+        out[v].sort()
+    return out
+
+
+def committed(spark: SparkSession, root: str) -> dict[int, str]:
+    """Version -> path of its first committed attempt."""
+    out = {}
+    for v, tries in attempts(spark, root).items():
+        ok = [p for p, done in tries if done]
+        if ok:
+            out[v] = ok[0]
+    return out
+
+
+def committed_versions(spark: SparkSession, root: str) -> list[int]:
+    """Committed version numbers under ``root``, ascending."""
+    return sorted(committed(spark, root))
 
 
-def version_path(root: str, version: int) -> str:
-    return f"{root.rstrip('/')}/{_PREFIX}{version:08d}"
+def committed_path(spark: SparkSession, root: str, version: int) -> str:
+    path = committed(spark, root).get(version)
+    if path is None:
+        raise FileNotFoundError(f"version {version} of {root} has not committed")
+    return path
 
 
 def latest_path(spark: SparkSession, root: str) -> str | None:
-    versions = committed_versions(spark, root)
-    return version_path(root, versions[-1]) if versions else None
+    done = committed(spark, root)
+    return done[max(done)] if done else None
 
 
 def read_latest(spark: SparkSession, root: str, schema: T.StructType,
@@ -62,25 +86,42 @@ def read_latest(spark: SparkSession, root: str, schema: T.StructType,
     return spark.read.schema(schema).parquet(path)
 
 
+def read_before(spark: SparkSession, root: str, version: int, schema: T.StructType,
+                seed: DataFrame | None = None) -> DataFrame:
+    """The newest committed version older than ``version`` (``seed`` or no rows if none).
+
+    A streaming batch with id ``b`` writes version ``b + 1`` and reads the
+    one before it, so a replayed batch starts from the same table as before.
+    """
+    done = committed(spark, root)
+    older = [v for v in done if v < version]
+    if not older:
+        return seed if seed is not None else spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(done[max(older)])
+
+
 def write_version(df: DataFrame, root: str, version: int | None = None,
                   partition_by: Sequence[str] = ()) -> str:
-    """Write ``df`` as a new committed version of the table at ``root``.
+    """Write ``df`` as a new version of the table at ``root``; returns its committed path.
 
+    Without ``version`` the next number after every existing attempt is used.
     With an explicit ``version`` that has already committed, nothing is
-    written: the same version id always stands for the same content.
+    written and the committed path is returned.
     """
     spark = df.sparkSession
+    tries = attempts(spark, root)
     if version is None:
-        versions = committed_versions(spark, root)
-        version = (versions[-1] + 1) if versions else 1
-    path = version_path(root, version)
-    if exists(spark, f"{path}/{_MARKER}"):
-        return path
-    writer = df.write.mode("overwrite")
+        version = (max(tries) + 1) if tries else 1
+    else:
+        done = [p for p, ok in tries.get(version, []) if ok]
+        if done:
+            return done[0]
+    path = f"{root.rstrip('/')}/v{version:08d}_{uuid.uuid4().hex[:12]}"
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return path
+    return committed_path(spark, root, version)
 
 
 def upsert(target: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -108,16 +149,3 @@ def upsert_version(spark: SparkSession, root: str, updates: DataFrame, keys: Seq
     merged = upsert(current.select(*schema.fieldNames()), updates, keys)
     path = write_version(merged, root, version, partition_by)
     return spark.read.schema(schema).parquet(path)
-
-
-def read_before(spark: SparkSession, root: str, version: int, schema: T.StructType,
-                seed: DataFrame | None = None) -> DataFrame:
-    """The newest committed version older than ``version`` (``seed`` or no rows if none).
-
-    A streaming batch with id ``b`` writes version ``b + 1`` and reads the
-    one before it, so a replayed batch starts from the same table as before.
-    """
-    older = [v for v in committed_versions(spark, root) if v < version]
-    if not older:
-        return seed if seed is not None else spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(version_path(root, older[-1]))

@@ -12,7 +12,7 @@ from oscilla.operators.ohlc import BAR_OUTPUT, ohlc_from_ticks, with_buckets
 from oscilla.plans.revisions import MERGED_COLUMNS, MERGED_SCHEMA, current_revisions, merged_sql_cte
 from oscilla.plans.ticks import BUILD_BARS_FROM_TICKS_SQL
 from oscilla.session import run_dir
-from oscilla.sinks.versioned import read_before, read_latest, upsert, write_version
+from oscilla.sinks.versioned import committed_path, read_before, read_latest, upsert, write_version
 from oscilla.sources.bars import distinct_bars
 from oscilla.sources.tables import BAR_REVISIONS_SCHEMA, read_named, table_path
 from oscilla.sources.ticks import normalize_symbol, valid_bid
@@ -50,7 +50,8 @@ def apply_tick_batch(batch: DataFrame, batch_id: int, root: str) -> DataFrame:
     schema = T.StructType.fromDDL(BAR_DDL)
     prev = read_before(spark, f"{root}/bars", batch_id + 1, schema)
     write_version(upsert(prev, rebuilt, BAR_KEY), f"{root}/bars", batch_id + 1, partition_by=("timeframe",))
-    return rebuilt
+    written = spark.read.schema(schema).parquet(committed_path(spark, f"{root}/bars", batch_id + 1))
+    return written.join(touched, BAR_KEY, "left_semi").select(*BAR_OUTPUT)
 
 
 def ohlc_stream(spark: SparkSession, source: str, root: str, max_files_per_trigger: int | None = None,

@@ -15,7 +15,7 @@ from oscilla.plans import defaults as P
 from oscilla.plans.revisions import MERGED_COLUMNS, MERGED_SCHEMA
 from oscilla.plans.store import STORE_COLUMNS, refresh_rows
 from oscilla.session import run_dir
-from oscilla.sinks.versioned import read_before, read_latest, upsert, write_version
+from oscilla.sinks.versioned import committed_path, read_before, read_latest, upsert, write_version
 from oscilla.sources.bars import distinct_bars, enabled_series
 from oscilla.sources.tables import INDICATOR_STORE_SCHEMA, read_named
 from oscilla.streaming.bars import BAR_DDL, apply_revision_batch, apply_tick_batch, revision_source_glob
@@ -52,7 +52,7 @@ def indicator_stream(spark: SparkSession, source: str, root: str, seed_store: Da
     def handle(batch: DataFrame, batch_id: int) -> None:
         stamp = datetime.now(timezone.utc)
         changed = apply_tick_batch(batch, batch_id, root)
-        bars = spark.read.schema(bar_schema).parquet(f"{root}/bars/v{batch_id + 1:08d}").select(
+        bars = spark.read.schema(bar_schema).parquet(committed_path(spark, f"{root}/bars", batch_id + 1)).select(
             "symbol", "timeframe", "date_time", "open", "high", "low", "close")
         updates = indicator_updates(bars, changed.select(*KEY), stamp)
         prev = read_before(spark, f"{root}/store", batch_id + 1, store_schema, seed_store)
@@ -92,7 +92,8 @@ def heal_stream(spark: SparkSession, source: str, root: str, bars_seed: DataFram
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         apply_revision_batch(batch, batch_id, root, bars_seed)
-        bars = spark.read.schema(merged_schema).parquet(f"{root}/bars/v{batch_id + 1:08d}").drop("revision_id")
+        bars = spark.read.schema(merged_schema).parquet(
+            committed_path(spark, f"{root}/bars", batch_id + 1)).drop("revision_id")
         updates = refresh_rows(bars, as_of, series=series, time_col="date_time")
         merged = upsert(store_seed.select(*INDICATOR_STORE_SCHEMA.fieldNames()),
                         updates.select(*INDICATOR_STORE_SCHEMA.fieldNames()), KEY)

@@ -1,10 +1,10 @@
 """The tick ledger: every distinct tick a stream has accepted, by day and batch.
 
-A micro-batch keeps the ticks whose ``tick_id`` no earlier batch accepted.
-Copies of a tick share its ``ts``, so only the ledger partitions of the days
-the batch touches are read for that check. The batch's own rows go to the
-``batch=<id>`` partitions, replaced whole on a retry, so replaying a batch
-reproduces its output instead of adding to it.
+Micro-batch ``b`` appends the ticks whose ``tick_id`` no earlier batch
+accepted, partitioned by day (see :mod:`oscilla.sinks.batchlog`). Copies of
+a tick share its ``ts``, so only the day partitions the batch touches are
+read for that check. A replayed batch that already committed writes nothing,
+so the ledger never holds a tick twice, and nothing is ever deleted.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from oscilla.sinks.versioned import exists
+from oscilla.sinks.batchlog import append_batch, read_batches
 
 # Days a single micro-batch may touch before the ledger check is refused; a
 # batch spanning more should be split with maxFilesPerTrigger.
@@ -34,14 +34,9 @@ def batch_days(df: DataFrame) -> list[str]:
 def read_ledger(spark: SparkSession, root: str, days: list[str] | None = None,
                 max_batch: int | None = None, schema: str | None = None) -> DataFrame | None:
     """Ledger rows, optionally only of ``days`` and of batches up to ``max_batch``."""
-    if not exists(spark, root):
-        return None
-    reader = spark.read.schema(schema) if schema else spark.read
-    df = reader.parquet(root)
-    if days is not None:
+    df = read_batches(spark, root, schema, max_batch=max_batch)
+    if df is not None and days is not None:
         df = df.where(F.col("day").isin(days))
-    if max_batch is not None:
-        df = df.where(F.col("batch") <= max_batch)
     return df
 
 
@@ -49,15 +44,16 @@ def accept(batch: DataFrame, batch_id: int, root: str, schema: str) -> DataFrame
     """Record the batch's first-seen ticks in the ledger and return them.
 
     ``batch`` must have ``tick_id`` and ``day`` columns; ``schema`` is the
-    DDL of the ledger columns (including ``day`` and ``batch``).
+    DDL of the ledger columns (including ``day`` and ``batch``). Rows are
+    clustered by day before the write, so each day of a batch is one file.
     """
     spark = batch.sparkSession
-    fresh = batch.distinct()
+    fresh = batch.distinct().persist()
     days = batch_days(fresh)
     earlier = read_ledger(spark, root, days, batch_id - 1, schema)
-    if earlier is not None:
-        fresh = fresh.join(earlier.select("tick_id", "day"), ["tick_id", "day"], "left_anti")
-    out = fresh.withColumn("batch", F.lit(batch_id).cast("long"))
-    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("day", "batch").parquet(root))
-    return read_ledger(spark, root, days, None, schema).where(F.col("batch") == batch_id)
+    kept = fresh if earlier is None else fresh.join(
+        earlier.select("tick_id", "day"), ["tick_id", "day"], "left_anti")
+    append_batch(kept.withColumn("batch", F.lit(batch_id).cast("long")).repartition("day"),
+                 root, batch_id, partition_by=("day",))
+    fresh.unpersist()
+    return read_batches(spark, root, schema, batches=[batch_id]).where(F.col("day").isin(days))

@@ -10,13 +10,14 @@ from oscilla.functions.time import MICROS_PER_SECOND, epoch_micros, instant_micr
 from oscilla.session import run_dir
 from pyspark.sql import types as T
 
+from oscilla.sinks.batchlog import append_batch, read_batches
 from oscilla.sinks.versioned import read_before, read_latest, upsert, write_version
 from oscilla.sources.tables import TICKS_SCHEMA, table_path
 from oscilla.sources.ticks import normalize_symbol, valid_bid
 from oscilla.streaming.ledger import accept, read_ledger, with_day
 
 TICK_COLUMNS = [f.name for f in TICKS_SCHEMA.fields]
-_TICK_DDL = ("tick_id bigint, symbol string, ts timestamp_ntz, bid double, ask double, received_at timestamp, "
+TICK_DDL = ("tick_id bigint, symbol string, ts timestamp_ntz, bid double, ask double, received_at timestamp, "
              "feed string, conditions string")
 
 
@@ -56,7 +57,8 @@ def dedup_stream(spark: SparkSession, source: str, root: str, max_files_per_trig
                  available_now: bool = True):
     """Deliver every distinct tick once into the append-only table ``root/ticks``."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        accept(with_day(batch.select(*TICK_COLUMNS)), batch_id, f"{root}/ticks", _TICK_DDL + ", day string, batch bigint")
+        accept(with_day(batch.select(*TICK_COLUMNS)), batch_id, f"{root}/ticks",
+               TICK_DDL + ", day string, batch bigint")
 
     return run_to_end(read_tick_stream(spark, source, max_files_per_trigger), handle, f"{root}/checkpoint",
                       available_now)
@@ -66,7 +68,7 @@ def stream_tick_dedup(spark: SparkSession, folder: str, out: str | None = None)
     """Streamed deduplication of the feed; returns the delivered ticks."""
     root = out or run_dir(spark, "stream_tick_dedup")
     dedup_stream(spark, tick_source_glob(folder), root)
-    return read_ledger(spark, f"{root}/ticks", schema=_TICK_DDL + ", day string, batch bigint").select(*TICK_COLUMNS)
+    return read_ledger(spark, f"{root}/ticks", schema=TICK_DDL + ", day string, batch bigint").select(*TICK_COLUMNS)
 
 
 # --- late-tick quarantine ------------------------------------------------------------
@@ -82,17 +84,16 @@ def quarantine_stream(spark: SparkSession, source: str, root: str, allowed_delay
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         fresh = accept(with_day(batch.select(*TICK_COLUMNS)), batch_id, f"{root}/ledger",
-                       _TICK_DDL + ", day string, batch bigint")
+                       TICK_DDL + ", day string, batch bigint")
         delay = instant_micros("received_at") - epoch_micros("ts")
         tagged = fresh.withColumn("__delay", delay)
         late = tagged.where(F.col("__delay") > F.lit(limit_us))
-        (late.select("tick_id", "symbol", "ts", "received_at",
-                     (F.col("__delay") / F.lit(float(MICROS_PER_SECOND))).alias("delay_s"), "day", "batch")
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day", "batch")
-         .parquet(f"{root}/quarantine"))
-        (tagged.where(F.col("__delay") <= F.lit(limit_us)).drop("__delay")
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day", "batch")
-         .parquet(f"{root}/main"))
+        append_batch(late.select("tick_id", "symbol", "ts", "received_at",
+                                 (F.col("__delay") / F.lit(float(MICROS_PER_SECOND))).alias("delay_s"), "day",
+                                 "batch"),
+                     f"{root}/quarantine", batch_id, partition_by=("day",))
+        append_batch(tagged.where(F.col("__delay") <= F.lit(limit_us)).drop("__delay"),
+                     f"{root}/main", batch_id, partition_by=("day",))
 
     return run_to_end(read_tick_stream(spark, source, max_files_per_trigger), handle, f"{root}/checkpoint",
                       available_now)
@@ -102,7 +103,7 @@ def stream_late_tick_quarantine(spark: SparkSession, folder: str, out: str | Non
     """Streamed quarantine of ticks received more than an hour after their time; returns it."""
     root = out or run_dir(spark, "stream_late_tick_quarantine")
     quarantine_stream(spark, tick_source_glob(folder), root)
-    q = read_ledger(spark, f"{root}/quarantine", schema=QUARANTINE_DDL)
+    q = read_batches(spark, f"{root}/quarantine", QUARANTINE_DDL)
     if q is None:
         return spark.createDataFrame([], QUARANTINE_DDL).drop("day", "batch")
     return q.drop("day", "batch")

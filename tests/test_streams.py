@@ -10,7 +10,9 @@ from oscilla.operators.indicators import indicator_rows
 from oscilla.sources.tables import INDICATOR_STORE_SCHEMA, TICKS_SCHEMA, read_named
 from oscilla.streaming.bars import ohlc_stream, read_bar_table
 from oscilla.streaming.indicators import indicator_stream
-from oscilla.streaming.ticks import dedup_stream, latest_quote_stream, quarantine_stream
+from oscilla.streaming.ticks import (
+    QUARANTINE_DDL, TICK_DDL, dedup_stream, latest_quote_stream, quarantine_stream,
+)
 from oscilla.sinks.versioned import read_latest
 from oscilla.streaming.ledger import read_ledger
 
@@ -66,7 +68,7 @@ def test_dedup_stream_emits_each_tick_once(spark, sf0001, tmp_path):
         os.link(a, b)
     dedup_stream(spark, src, root, max_files_per_trigger=1)
     dedup_stream(spark, src, root, max_files_per_trigger=1)
-    out = read_ledger(spark, f"{root}/ticks")
+    out = read_ledger(spark, f"{root}/ticks", schema=TICK_DDL + ", day string, batch bigint")
     n = read_named(spark, sf0001, "ticks").select("tick_id").distinct().count()
     assert out.count() == n and out.select("tick_id").distinct().count() == n
 
@@ -97,8 +99,8 @@ def test_quarantine_and_quote_streams(spark, sf0001, tmp_path):
         os.link(a, b)
     root = str(tmp_path / "q")
     quarantine_stream(spark, src, root, max_files_per_trigger=1)
-    main = read_ledger(spark, f"{root}/main")
-    late = read_ledger(spark, f"{root}/quarantine")
+    main = read_ledger(spark, f"{root}/main", schema=TICK_DDL + ", day string, batch bigint")
+    late = read_ledger(spark, f"{root}/quarantine", schema=QUARANTINE_DDL)
     total = read_named(spark, sf0001, "ticks").select("tick_id").distinct().count()
     assert main.count() + late.count() == total
     assert late.where(F.col("delay_s") <= 3600).count() == 0
