@@ -1,4 +1,4 @@
-"""Recursive exponential moving average as a bounded window fold.
+"""Recursive exponential moving average, computed by composing affine maps.
 
 Definition, with ``alpha = 2 / (span + 1)`` and ``g`` the number of rows
 since the previous present input::
@@ -9,12 +9,15 @@ since the previous present input::
     x present                    w = (1 - alpha) ** g
                                  y = (w * y_prev + alpha * x) / (w + alpha)
 
-Each step multiplies the weight of everything older by at most
-``1 - alpha``, so the last ``N`` present inputs fix the value to double
-precision. The operator collects those inputs with a window framed on the
-running count of present values (so long runs of missing inputs and the
-carry-forward come out right) and folds them with ``aggregate``: no Python,
-no unbounded state, one exchange shared with the other series windows.
+Each present row applies the affine map ``y -> a * y + b`` with
+``a = w / (w + alpha)`` and ``b = alpha * x / (w + alpha)`` (the first
+present row has ``a = 0, b = x``). Since ``a <= 1 - alpha``, the maps of the
+last ``N`` present rows fix the value to double precision. Composing a row's
+map with the one ``2 ** (l - 1)`` present rows back (a lag that ignores
+missing rows) doubles the span covered per pass, so ``ceil(log2 N)`` window
+passes of plain arithmetic cover ``N`` present inputs; missing rows then
+carry the last value forward. No arrays, no state, no Python, and every pass
+shares the series partitioning and ordering, so nothing is re-shuffled.
 """
 
 from __future__ import annotations
@@ -22,7 +25,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from oscilla import SERIES_KEYS
@@ -33,7 +36,7 @@ from oscilla.operators.rolling import series_window
 DOUBLE_RESOLUTION = 1e-16
 
 
-def ema_horizon(span: int, resolution: float = DOUBLE_RESOLUTION) -> int:
+def ema_horizon(span: float, resolution: float = DOUBLE_RESOLUTION) -> int:
     """Present inputs that determine an EMA of ``span`` to ``resolution``."""
     alpha = 2.0 / (span + 1.0)
     if alpha >= 1.0:
@@ -41,34 +44,45 @@ def ema_horizon(span: int, resolution: float = DOUBLE_RESOLUTION) -> int:
     return int(math.ceil(math.log(resolution) / math.log(1.0 - alpha))) + 1
 
 
-def with_ema(df: DataFrame, x: str, span: int, out: str, keys: Sequence[str] = SERIES_KEYS,
-             order: str = "date_time", horizon: int | None = None) -> DataFrame:
-    """Add ``out`` = EMA of column ``x`` with ``span`` over each series' history.
+def with_ema(df: DataFrame, x: str, span: int | str, out: str, keys: Sequence[str] = SERIES_KEYS,
+             order: str = "date_time", horizon: int | None = None, max_span: int | None = None) -> DataFrame:
+    """Add ``out`` = EMA of column ``x`` over each series' history.
 
-    Infinite and NaN inputs count as missing.
+    ``span`` is a number, or the name of a column holding each row's span
+    (constant within a partition of ``keys``), in which case ``max_span``
+    bounds it. Infinite and NaN inputs count as missing.
     """
-    if span < 1:
-        raise ValueError("EMA span must be at least 1")
-    alpha = 2.0 / (span + 1.0)
-    n = horizon if horizon is not None else ema_horizon(span)
+    if isinstance(span, str):
+        if max_span is None:
+            raise ValueError("a span column needs max_span")
+        alpha: Column = F.lit(2.0) / (F.col(span).cast("double") + F.lit(1.0))
+        n = horizon or ema_horizon(max_span)
+    else:
+        if span < 1:
+            raise ValueError("EMA span must be at least 1")
+        alpha = F.lit(2.0 / (span + 1.0))
+        n = horizon or ema_horizon(span)
+    levels = max(0, math.ceil(math.log2(n)))
     tag = f"__ema_{out}"
-    rn, obs, prev, items = f"{tag}_rn", f"{tag}_obs", f"{tag}_prev", f"{tag}_items"
+    rn, prev, old = f"{tag}_rn", f"{tag}_prev", f"{tag}_old"
     w = series_window(keys, order)
     present = is_finite(x)
     staged = df.withColumn(rn, F.row_number().over(w))
-    staged = staged.withColumns({
-        obs: F.sum(present.cast("long")).over(w.rowsBetween(Window.unboundedPreceding, 0)),
-        prev: F.last(F.when(present, F.col(rn)), ignorenulls=True).over(
-            w.rowsBetween(Window.unboundedPreceding, -1)),
-    })
-    decay = F.pow(F.lit(1.0 - alpha), (F.col(rn) - F.col(prev)).cast("double"))
-    item = F.when(present, F.struct(F.col(x).cast("double").alias("v"),
-                                    F.coalesce(decay, F.lit(1.0)).alias("w")))
-    by_obs = Window.partitionBy(*keys).orderBy(obs).rangeBetween(-(n - 1), 0)
-    staged = staged.withColumn(items, F.collect_list(item).over(by_obs))
-    a = F.lit(alpha)
-    folded = F.aggregate(
-        F.col(items), F.lit(None).cast("double"),
-        lambda acc, e: F.when(acc.isNull(), e["v"]).otherwise(
-            (e["w"] * acc + a * e["v"]) / (e["w"] + a)))
-    return staged.withColumn(out, folded).drop(rn, obs, prev, items)
+    staged = staged.withColumn(prev, F.last(F.when(present, F.col(rn)), ignorenulls=True).over(
+        w.rowsBetween(Window.unboundedPreceding, -1)))
+    decay = F.pow(F.lit(1.0) - alpha, (F.col(rn) - F.col(prev)).cast("double"))
+    seed = F.col(prev).isNull()
+    a = F.when(seed, F.lit(0.0)).otherwise(decay / (decay + alpha))
+    b = F.when(seed, F.col(x).cast("double")).otherwise(alpha * F.col(x) / (decay + alpha))
+    cur = f"{tag}_m0"
+    staged = staged.withColumn(cur, F.when(present, F.struct(a.alias("a"), b.alias("b"))))
+    for level in range(1, levels + 1):
+        nxt = f"{tag}_m{level}"
+        staged = staged.withColumn(old, F.expr(f"lag(`{cur}`, {2 ** (level - 1)}) IGNORE NULLS").over(w))
+        q, p = F.col(cur), F.col(old)
+        composed = F.when(p.isNull(), q).otherwise(
+            F.struct((q["a"] * p["a"]).alias("a"), (q["a"] * p["b"] + q["b"]).alias("b")))
+        staged = staged.withColumn(nxt, F.when(q.isNotNull(), composed)).drop(old, cur)
+        cur = nxt
+    carried = F.last(F.col(cur)["b"], ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0))
+    return staged.withColumn(out, carried).drop(cur, rn, prev)
