@@ -1,0 +1,142 @@
+"""Indicators for very long or very hot series, split into time segments.
+
+Partitioning the windows by series puts each series in one task. When one
+series holds a large share of all bars, that task dominates. This operator
+cuts every series into segments of ``segment_buckets`` bar widths and
+partitions by (series, segment) instead, with results equal to the
+unsegmented operators:
+
+* Row windows (%K range, CCI) need the ``history`` rows before a segment;
+  only the last ``history`` rows of each segment are copied into the
+  following segments (found by an equi-join on segment ordinals), so the
+  copy is bounded by ``history`` squared per segment.
+* The EMA is a composition of affine maps ``y -> a * y + b``. Each segment
+  composes its own rows, a small per-segment table folds the segment totals
+  into the value entering each segment, and rows combine the two.
+* Global row numbers (for gap lengths) come from per-segment counts.
+
+Everything except the per-segment tables moves bars only by (series,
+segment), whose size is bounded by ``segment_buckets``. The operator
+checkpoints once (``spark.checkpoint.dir`` must name a shared folder).
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from oscilla import SERIES_KEYS
+from oscilla.functions.prices import is_finite
+from oscilla.functions.time import epoch_micros, timeframe_width
+from oscilla.operators.ema import ema_horizon
+from oscilla.operators.indicators import project_indicators, with_cci, with_fast_k
+
+SEG, RN = "__seg", "__rn"
+
+
+def segmented_indicator_rows(bars: DataFrame, k: int = 9, d: int = 3, cci_short: int = 3, cci_long: int = 9,
+                             segment_buckets: int = 4096, keys: Sequence[str] = SERIES_KEYS,
+                             width_us: Column | None = None) -> DataFrame:
+    """``(keys, date_time, slowd, cci3, cci9)`` like :func:`indicator_rows`, segment-parallel."""
+    keys = list(keys)
+    history = max(k, cci_short, cci_long) - 1
+    alpha = 2.0 / (d + 1.0)
+    levels = max(0, math.ceil(math.log2(ema_horizon(d))))
+    width = width_us if width_us is not None else timeframe_width("timeframe")
+    part = [*keys, SEG]
+    by_series = Window.partitionBy(*keys).orderBy(SEG)
+
+    b = bars.withColumn(SEG, F.floor(epoch_micros("date_time") / (F.lit(segment_buckets) * width)).cast("long"))
+    b = b.withColumn("__local", F.row_number().over(Window.partitionBy(*part).orderBy("date_time")))
+    stats = b.groupBy(*part).agg(F.count(F.lit(1)).alias("__n"))
+    stats = stats.withColumns({
+        "__start": F.coalesce(F.sum("__n").over(by_series.rowsBetween(Window.unboundedPreceding, -1)),
+                              F.lit(0)) + F.lit(1),
+        "__ord": F.row_number().over(by_series)})
+    b = (b.join(stats, part).withColumn(RN, (F.col("__start") + F.col("__local") - F.lit(1)).cast("long"))
+         .withColumn("__end", F.col("__start") + F.col("__n") - F.lit(1)))
+    cols = [*bars.columns, SEG, RN]
+    work = b.select(*cols, F.lit(True).alias("__own"))
+    if history > 0:
+        cand = (b.where(F.col(RN) > F.col("__end") - F.lit(history))
+                .withColumn("__t", F.explode(F.sequence(F.col("__ord") + 1, F.col("__ord") + history))))
+        targets = stats.select(*keys, F.col("__ord").alias("__t"), F.col("__start").alias("__tstart"),
+                               F.col(SEG).alias("__tseg"))
+        over = (cand.join(targets, [*keys, "__t"])
+                .where((F.col(RN) >= F.col("__tstart") - F.lit(history)) & (F.col(RN) < F.col("__tstart")))
+                .withColumn(SEG, F.col("__tseg")))
+        work = work.unionByName(over.select(*cols, F.lit(False).alias("__own")))
+    ind = with_fast_k(work, k, part, RN)
+    ind = with_cci(ind, (cci_short, cci_long), part, RN, names=("__cs", "__cl")).where(F.col("__own"))
+    # The per-row values feed several branches below (segment tables and the
+    # rows themselves); a reliable checkpoint in the cluster's checkpoint
+    # folder makes every branch read the same materialised rows instead of
+    # re-evaluating the windows, and cuts the lineage of the long plan.
+    ind = ind.drop("__own").checkpoint()
+
+    # EMA of fastk across segments.
+    w = Window.partitionBy(*part).orderBy(RN)
+    present = is_finite("fastk")
+    last_present = ind.groupBy(*part).agg(F.max(F.when(present, F.col(RN))).alias("__lastp"))
+    last_present = last_present.withColumn(
+        "__lastp_before", F.max("__lastp").over(by_series.rowsBetween(Window.unboundedPreceding, -1)))
+    ind = ind.join(last_present.select(*part, "__lastp_before"), part)
+    prev = F.coalesce(F.last(F.when(present, F.col(RN)), ignorenulls=True).over(
+        w.rowsBetween(Window.unboundedPreceding, -1)), F.col("__lastp_before"))
+    ind = ind.withColumn("__prev", prev)
+    decay = F.pow(F.lit(1.0 - alpha), (F.col(RN) - F.col("__prev")).cast("double"))
+    seed = F.col("__prev").isNull()
+    a = F.when(seed, F.lit(0.0)).otherwise(decay / (decay + F.lit(alpha)))
+    bb = F.when(seed, F.col("fastk")).otherwise(F.lit(alpha) * F.col("fastk") / (decay + F.lit(alpha)))
+    cur = "__m0"
+    ind = ind.withColumn(cur, F.when(present, F.struct(a.alias("a"), bb.alias("b"))))
+    for level in range(1, levels + 1):
+        nxt = f"__m{level}"
+        ind = ind.withColumn("__old", F.expr(f"lag(`{cur}`, {2 ** (level - 1)}) IGNORE NULLS").over(w))
+        q, p = F.col(cur), F.col("__old")
+        composed = F.when(p.isNull(), q).otherwise(
+            F.struct((q["a"] * p["a"]).alias("a"), (q["a"] * p["b"] + q["b"]).alias("b")))
+        ind = ind.withColumn(nxt, F.when(q.isNotNull(), composed)).drop("__old", cur)
+        cur = nxt
+    # Value entering each segment: compose the totals of the earlier non-empty
+    # segments, doubling over the small per-segment table. Each non-empty
+    # segment holds at least one present input, so 2 ** levels of them fix
+    # the value to double precision, as for the rows themselves.
+    totals = ind.where(F.col(cur).isNotNull()).groupBy(*part).agg(F.max_by(cur, RN).alias("__t0"))
+    entering = stats.select(*part).join(totals, part, "left")
+    seg_cur = "__t0"
+    for level in range(1, levels + 1):
+        nxt = f"__c{level}"
+        entering = entering.withColumn("__old", F.expr(f"lag(`{seg_cur}`, {2 ** (level - 1)}) IGNORE NULLS").over(
+            by_series))
+        q, p = F.col(seg_cur), F.col("__old")
+        composed = F.when(p.isNull(), q).otherwise(
+            F.struct((q["a"] * p["a"]).alias("a"), (q["a"] * p["b"] + q["b"]).alias("b")))
+        entering = entering.withColumn(nxt, F.when(q.isNotNull(), composed)).drop("__old", seg_cur)
+        seg_cur = nxt
+    entering = entering.withColumn(
+        "__y_before", F.expr(f"lag(`{seg_cur}`, 1) IGNORE NULLS").over(by_series)["b"])
+    ind = ind.join(entering.select(*part, "__y_before"), part)
+    yb = F.col("__y_before")
+    y_row = F.when(F.col(cur).isNotNull(),
+                   F.when(yb.isNull(), F.col(cur)["b"]).otherwise(F.col(cur)["a"] * yb + F.col(cur)["b"]))
+    ind = ind.withColumn("slowd", F.coalesce(
+        F.last(y_row, ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0)), yb))
+    return project_indicators(ind, keys, ("__cs", "__cl"))
+
+
+def series_indicator_rows(bars: DataFrame, k: int = 9, d: int = 3, cci_short: int = 3, cci_long: int = 9,
+                          segment_buckets: int | None = None, keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
+    """Per-series indicators, segment-parallel when ``segment_buckets`` is given.
+
+    Leave it unset while every series fits comfortably in one task; set it
+    (for example to a few thousand bar widths) when single series are long
+    or carry a large share of all bars.
+    """
+    from oscilla.operators.indicators import indicator_rows
+    if segment_buckets is None:
+        return indicator_rows(bars.repartition(*keys), k, d, cci_short, cci_long, keys)
+    return segmented_indicator_rows(bars, k, d, cci_short, cci_long, segment_buckets, keys)

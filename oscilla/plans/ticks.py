@@ -13,7 +13,7 @@ from oscilla.functions.time import (
     MICROS_PER_DAY, MICROS_PER_SECOND, TIMEFRAME_WIDTHS, epoch_micros, instant_lit, instant_micros,
     ntz_lit, time_bucket, utc_micros,
 )
-from oscilla.operators.indicators import indicator_rows
+from oscilla.operators.segmented import series_indicator_rows
 from oscilla.operators.ohlc import BAR_OUTPUT, ohlc_from_ticks
 from oscilla.plans import defaults as P
 from oscilla.plans.sqlparts import CLEAN_TICKS_CTE, DISTINCT_BARS_CTE, indicator_ctes
@@ -310,15 +310,16 @@ WHERE date_time = make_timestamp(epoch_us(TIMESTAMP '{P.AS_OF.isoformat(sep=" ")
       CASE timeframe WHEN '6h' THEN 21600000000 ELSE 86400000000 END)"""
 
 
-def ticks_to_indicators(spark: SparkSession, folder: str) -> DataFrame:
+def ticks_to_indicators(spark: SparkSession, folder: str, segment_buckets: int | None = None) -> DataFrame:
     """Ticks to 6h and daily bars to slowd, cci3 and cci9 for every bar of every series.
 
-    Two shuffles of any size: ticks by sequence number (deduplication), then
-    the per-bucket partial aggregates by bar key; the bar windows reuse
-    nothing larger than the bars themselves.
+    One shuffle of the ticks (deduplication, hashed on their content), the
+    per-bucket partial aggregates by bar key, then the bars by series for all
+    windows. With ``segment_buckets`` long series are split into time
+    segments that run in parallel, with the same results.
     """
-    bars = bars_from_ticks(raw_ticks(spark, folder)).repartition("symbol", "timeframe")
-    return indicator_rows(bars, P.K_LEN, P.D_LEN, P.CCI_SHORT, P.CCI_LONG)
+    bars = bars_from_ticks(raw_ticks(spark, folder))
+    return series_indicator_rows(bars, P.K_LEN, P.D_LEN, P.CCI_SHORT, P.CCI_LONG, segment_buckets)
 
 
 TICKS_TO_INDICATORS_SQL = f"""WITH RECURSIVE {BARS_FROM_TICKS_CTE},

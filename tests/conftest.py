@@ -25,6 +25,8 @@ def spark():
     session = builder.getOrCreate()
     if not session.conf.get("spark.checkpoint.dir", None):
         session.conf.set("spark.checkpoint.dir", checkpoint)
+    if session.sparkContext._jsc.sc().getCheckpointDir().isEmpty():
+        session.sparkContext.setCheckpointDir(session.conf.get("spark.checkpoint.dir"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

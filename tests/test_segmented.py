@@ -1,0 +1,46 @@
+"""Segment-parallel indicators equal the per-series ones, also with sparse and empty segments."""
+
+import pytest
+from pyspark.sql import functions as F
+
+from oscilla.operators.indicators import indicator_rows
+from oscilla.operators.segmented import segmented_indicator_rows
+from oscilla.plans.bars import series_bars
+from tests.helpers import bars_df, twelve_rows
+
+
+def _compare(a, b):
+    key = ["symbol", "timeframe", "date_time"]
+    x = {tuple(r[:3]): r for r in a.collect()}
+    y = {tuple(r[:3]): r for r in b.collect()}
+    assert set(x) == set(y)
+    for kk, r in x.items():
+        for c in ("slowd", "cci3", "cci9"):
+            u, v = r[c], y[kk][c]
+            assert (u is None and v is None) or (u is not None and v is not None
+                                                 and abs(u - v) <= 1e-9 * max(1.0, abs(v))), (kk, c, u, v)
+
+
+@pytest.mark.parametrize("segment", [1, 3, 16, 4096])
+def test_segmented_equals_unsegmented_on_stored_bars(spark, sf001, segment):
+    bars = series_bars(spark, sf001)
+    _compare(segmented_indicator_rows(bars, segment_buckets=segment), indicator_rows(bars))
+
+
+def test_segmented_on_dirty_bars(spark):
+    import os
+    from tests.conftest import data_root
+    bars = series_bars(spark, os.path.join(data_root(), "odd"))
+    segment = 5
+    _compare(segmented_indicator_rows(bars, segment_buckets=segment), indicator_rows(bars))
+
+
+def test_segmented_with_other_parameters(spark, sf001):
+    bars = series_bars(spark, sf001)
+    _compare(segmented_indicator_rows(bars, 14, 10, 5, 20, segment_buckets=7),
+             indicator_rows(bars, 14, 10, 5, 20))
+
+
+def test_segmented_small_series(spark):
+    bars = bars_df(spark, twelve_rows("A") + twelve_rows("B", gap_after=6)[:5])
+    _compare(segmented_indicator_rows(bars, segment_buckets=2), indicator_rows(bars))
