@@ -42,6 +42,7 @@ def test_bucket_ignores_session_time_zone(spark):
 
 def test_ohlc_ties_break_by_sequence_number(spark):
     t = datetime(2025, 1, 6, 1)
+    # Made-up ticks for the test: a lower-case spelling, equal timestamps, a re-sent copy, bad bids.
     rows = [(5, "abc ", t, 2.0, None, None, "primary", None),
             (3, "ABC", t, 1.0, None, None, "primary", None),
             (9, "ABC", t + timedelta(hours=1), 7.0, None, None, "primary", None),
