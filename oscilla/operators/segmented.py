@@ -128,15 +128,35 @@ def segmented_indicator_rows(bars: DataFrame, k: int = 9, d: int = 3, cci_short:
     return project_indicators(ind, keys, ("__cs", "__cl"))
 
 
+# A series with more rows than this is split into segments in "auto" mode.
+HOT_SERIES_ROWS = 2_000_000
+# Segment length, in bar widths, used for hot series in "auto" mode.
+AUTO_SEGMENT_BUCKETS = 250_000
+
+
 def series_indicator_rows(bars: DataFrame, k: int = 9, d: int = 3, cci_short: int = 3, cci_long: int = 9,
-                          segment_buckets: int | None = None, keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
-    """Per-series indicators, segment-parallel when ``segment_buckets`` is given.
+                          segment_buckets: int | str | None = None, keys: Sequence[str] = SERIES_KEYS,
+                          hot_rows: int = HOT_SERIES_ROWS) -> DataFrame:
+    """Per-series indicators, segment-parallel where series are long.
 
-    Leave it unset while every series fits comfortably in one task; set it
-    (for example to a few thousand bar widths) when single series are long
-    or carry a large share of all bars.
+    ``segment_buckets`` None keeps one task per series; a number splits every
+    series into segments of that many bar widths; ``"auto"`` counts rows per
+    series first (one small aggregate) and sends only series longer than
+    ``hot_rows`` through segments of ``AUTO_SEGMENT_BUCKETS``, so ordinary
+    series keep the single-shuffle plan.
     """
     from oscilla.operators.indicators import indicator_rows
+    keys = list(keys)
     if segment_buckets is None:
         return indicator_rows(bars.repartition(*keys), k, d, cci_short, cci_long, keys)
-    return segmented_indicator_rows(bars, k, d, cci_short, cci_long, segment_buckets, keys)
+    if segment_buckets != "auto":
+        return segmented_indicator_rows(bars, k, d, cci_short, cci_long, int(segment_buckets), keys)
+    sizes = bars.groupBy(*keys).agg(F.count(F.lit(1)).alias("__rows"))
+    hot = sizes.where(F.col("__rows") > hot_rows).select(*keys)
+    if hot.limit(1).count() == 0:
+        return indicator_rows(bars.repartition(*keys), k, d, cci_short, cci_long, keys)
+    flagged = bars.join(hot.withColumn("__hot", F.lit(True)), keys, "left")
+    normal = flagged.where(F.col("__hot").isNull()).drop("__hot")
+    heavy = flagged.where(F.col("__hot")).drop("__hot")
+    return indicator_rows(normal.repartition(*keys), k, d, cci_short, cci_long, keys).unionByName(
+        segmented_indicator_rows(heavy, k, d, cci_short, cci_long, AUTO_SEGMENT_BUCKETS, keys))

@@ -44,3 +44,9 @@ def test_segmented_with_other_parameters(spark, sf001):
 def test_segmented_small_series(spark):
     bars = bars_df(spark, twelve_rows("A") + twelve_rows("B", gap_after=6)[:5])
     _compare(segmented_indicator_rows(bars, segment_buckets=2), indicator_rows(bars))
+
+
+def test_auto_mode_segments_only_hot_series(spark, sf001):
+    from oscilla.operators.segmented import series_indicator_rows
+    bars = series_bars(spark, sf001)
+    _compare(series_indicator_rows(bars, segment_buckets="auto", hot_rows=300), indicator_rows(bars))
