@@ -122,3 +122,34 @@ def scan_series_catalog(catalog: DataFrame, bars: DataFrame) -> DataFrame:
             .select("symbol", "timeframe", "bar_table", "indicator_table", "date_time",
                     *PRICE_COLUMNS))
 
+
+
+# Catalog rows are plan parameters (one read per catalogued table); refuse absurd catalogs.
+MAX_CATALOG_TABLES = 100_000
+
+
+def read_series_tables(spark, catalog: DataFrame, location: str, fmt: str = "parquet",
+                       enabled_only: bool = True) -> DataFrame:
+    """Bars stored as one table per series, as the catalog names them, in one long frame.
+
+    Each catalog row names ``<location>/<schema_name>/<bar_table>`` and its
+    bucket column; every table is read with its names lower-cased, the bucket
+    column renamed to ``date_time``, prices cast to double, tagged with the
+    series keys, and the tables are unioned. The catalog is read to the
+    driver because it determines which tables the plan scans.
+    """
+    rows = catalog.where(F.col("enabled")) if enabled_only else catalog
+    entries = rows.dropDuplicates(["symbol", "timeframe"]).limit(MAX_CATALOG_TABLES + 1).collect()
+    if len(entries) > MAX_CATALOG_TABLES:
+        raise ValueError("catalog names too many tables")
+    out = None
+    for e in entries:
+        raw = spark.read.format(fmt).load(f"{location.rstrip('/')}/{e['schema_name']}/{e['bar_table']}")
+        part = (cast_bars(normalize_columns(raw, e["bucket_column"]))
+                .select(F.lit(e["symbol"]).alias("symbol"), F.lit(e["timeframe"]).alias("timeframe"),
+                        "date_time", *PRICE_COLUMNS))
+        out = part if out is None else out.unionByName(part)
+    if out is None:
+        return spark.createDataFrame([], "symbol string, timeframe string, date_time timestamp_ntz, "
+                                         "open double, high double, low double, close double")
+    return out

@@ -116,3 +116,24 @@ def test_resample_rolls_up_by_day(spark):
     rows = [("S", "6h", datetime(2025, 1, 6, h), float(h + 1), float(h + 5), float(h), float(h + 2)) for h in (0, 6, 12)]
     out = resample_bars(bars_df(spark, rows), 86_400_000_000).collect()[0]
     assert (out.open, out.high, out.low, out.close, out.n_bars) == (1.0, 17.0, 0.0, 14.0, 3)
+
+
+def test_per_series_tables_are_read_through_the_catalog(spark, tmp_path):
+    from oscilla.sources.bars import read_series_tables
+    from oscilla.sources.tables import SERIES_CATALOG_SCHEMA
+    loc = str(tmp_path / "db")
+    # Made-up per-series tables in the original layout: upper-case names, own bucket column.
+    six = spark.createDataFrame([("2025-01-06 06:00:00", Decimal("2.5"), Decimal("3"), Decimal("2"), Decimal("2.75"))],
+                                "Bucket_6H string, Open decimal(18,5), High decimal(18,5), Low decimal(18,5), "
+                                "Close decimal(18,5)")
+    six.write.parquet(f"{loc}/metals/ohlc_6h_syn")
+    day = spark.createDataFrame([(datetime(2025, 1, 6), 1.0, 2.0, 0.5, 1.5)],
+                                "bucket_daily timestamp_ntz, open double, high double, low double, close double")
+    day.write.parquet(f"{loc}/metals/ohlc_1d_syn")
+    catalog = spark.createDataFrame([
+        ("SYN", "6h", "6 hours", "metals", "ohlc_6h_syn", "ind_6h", "bucket_6h", True),
+        ("SYN", "1d", "1 day", "metals", "ohlc_1d_syn", "ind_1d", "bucket_daily", True),
+        ("SYN", "1w", "7 days", "metals", "missing", "ind_1w", "bucket_w", False)], SERIES_CATALOG_SCHEMA)
+    got = sorted(tuple(r) for r in read_series_tables(spark, catalog, loc).collect())
+    assert got == [("SYN", "1d", datetime(2025, 1, 6), 1.0, 2.0, 0.5, 1.5),
+                   ("SYN", "6h", datetime(2025, 1, 6, 6), 2.5, 3.0, 2.0, 2.75)]
