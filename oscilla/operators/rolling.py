@@ -136,7 +136,7 @@ def series_tail(df: DataFrame, n: int, keys: Sequence[str] = SERIES_KEYS,
     """The last ``n`` rows of every series (all of them if it is shorter).
 
     The rank filter sits right above the window, so Spark plans it as a
-    group limit that already trims each series before the shuffle.
+    group limit (``WindowGroupLimit``) that stops each series after ``n`` rows.
     """
     return df.withColumn(pos_col, position_from_end(keys, order)).where(F.col(pos_col) <= n)
 

@@ -28,16 +28,18 @@ MERGED_SCHEMA = ("symbol string, timeframe string, date_time timestamp_ntz, open
 def current_revisions(revisions: DataFrame, as_of: datetime | str | None = None) -> DataFrame:
     """The highest-``revision_id`` revision of every revised bar key, with its revision count.
 
-    Copies of a revision row are collapsed first; the rank filter sits right
-    above the window so each task keeps only its best row per key before
-    the shuffle.
+    Copies of a revision share their ``revision_id`` and values, so they are
+    collapsed inside the per-key window (distinct ids counted with a set,
+    any top-ranked copy kept) rather than by a separate shuffle: the whole
+    operator moves the revisions once, by bar key.
     """
-    r = revisions.distinct()
+    r = revisions
     if as_of is not None:
         r = r.where(F.col("revised_at") <= instant_lit(as_of))
     r = r.withColumnRenamed("bucket_start", "date_time")
     w = Window.partitionBy(*KEY).orderBy(F.col("revision_id").desc())
-    counted = r.withColumn("n_revisions", F.count(F.lit(1)).over(Window.partitionBy(*KEY)))
+    counted = r.withColumn("n_revisions", F.size(F.collect_set("revision_id").over(Window.partitionBy(*KEY)))
+                           .cast("long"))
     best = counted.withColumn("__pos", F.row_number().over(w)).where(F.col("__pos") == 1).drop("__pos")
     return best.select(*KEY, "revision_id", "revised_at",
                        *[F.col(c).cast("double").alias(c) for c in PRICE_COLUMNS], "n_revisions")
