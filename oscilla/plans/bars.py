@@ -15,7 +15,7 @@ from oscilla.functions.prices import PRICE_COLUMNS, typical_price, zero_to_null
 from oscilla.functions.time import MICROS_PER_DAY, timeframe_width, from_epoch_micros, epoch_micros
 from oscilla.operators.ema import with_ema
 from oscilla.operators.indicators import (
-    indicator_rows, with_cci, with_fast_k, with_slow_stochastic, with_typical_price,
+    with_cci, with_fast_k, with_slow_stochastic, with_typical_price,
 )
 from oscilla.operators.ohlc import resample_bars
 from oscilla.operators.rolling import (

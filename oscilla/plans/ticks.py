@@ -16,11 +16,11 @@ from oscilla.functions.time import (
 from oscilla.operators.segmented import series_indicator_rows
 from oscilla.operators.ohlc import BAR_OUTPUT, ohlc_from_ticks
 from oscilla.plans import defaults as P
-from oscilla.plans.sqlparts import CLEAN_TICKS_CTE, DISTINCT_BARS_CTE, indicator_ctes
+from oscilla.plans.sqlparts import CLEAN_TICKS_CTE, indicator_ctes
 from oscilla.session import run_dir
 from oscilla.sinks.versioned import upsert_version, write_version
 from oscilla.sources.tables import TICKS_SCHEMA, read_named
-from oscilla.sources.ticks import clean_ticks, dedup_ticks, normalize_symbol, valid_bid
+from oscilla.sources.ticks import clean_ticks, dedup_ticks, normalize_symbol
 
 BAR_KEY = ["symbol", "timeframe", "date_time"]
 

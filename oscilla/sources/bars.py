@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from oscilla.functions.lookback import cutoff_buckets
 from oscilla.functions.prices import PRICE_COLUMNS, finite_or_null
 from oscilla.functions.time import (
-    TIMEFRAME_WIDTHS, epoch_micros, from_epoch_micros, ntz_lit, timeframe_width, utc_micros,
+    TIMEFRAME_WIDTHS, from_epoch_micros, ntz_lit, timeframe_width, utc_micros,
 )
 
 RAW_BAR_KEYS = ["symbol", "timeframe", "bucket_start"]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from oscilla.functions.prices import PRICE_COLUMNS
-from oscilla.operators.ohlc import BAR_OUTPUT, ohlc_from_ticks, with_buckets
+from oscilla.operators.ohlc import BAR_OUTPUT, with_buckets
 from oscilla.plans.revisions import MERGED_COLUMNS, MERGED_SCHEMA, current_revisions, merged_sql_cte
 from oscilla.plans.ticks import BUILD_BARS_FROM_TICKS_SQL
 from oscilla.session import run_dir

@@ -3,7 +3,6 @@
 from datetime import datetime, timedelta
 from decimal import Decimal
 
-from pyspark.sql import functions as F
 
 from oscilla.functions.lookback import cutoff_buckets, ema_warmup, lookback_buckets
 from oscilla.functions.time import time_bucket

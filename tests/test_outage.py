@@ -6,7 +6,7 @@ from datetime import timedelta, timezone
 from pyspark.sql import functions as F
 
 from oscilla.plans.store import catchup_after_outage, refresh_indicators
-from oscilla.sources.tables import INDICATOR_STORE_SCHEMA, OHLC_BARS_SCHEMA, SERIES_CATALOG_SCHEMA
+from oscilla.sources.tables import INDICATOR_STORE_SCHEMA, SERIES_CATALOG_SCHEMA
 from tests.helpers import START, twelve_rows
 
 

@@ -1,7 +1,6 @@
 """Segment-parallel indicators equal the per-series ones, also with sparse and empty segments."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from oscilla.operators.indicators import indicator_rows
 from oscilla.operators.segmented import segmented_indicator_rows

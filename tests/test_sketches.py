@@ -1,7 +1,5 @@
 """Approximate jobs checked against exact answers within their stated error."""
 
-import math
-import os
 
 import duckdb
 import pytest

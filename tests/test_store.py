@@ -4,7 +4,7 @@ from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import functions as F
 
-from oscilla.plans.store import STORE_COLUMNS, refresh_rows
+from oscilla.plans.store import refresh_rows
 from oscilla.sinks.versioned import committed_versions, read_latest, upsert, upsert_version, write_version
 from oscilla.sources.tables import INDICATOR_STORE_SCHEMA
 from tests.helpers import START, twelve_rows
