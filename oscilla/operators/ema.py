@@ -45,12 +45,15 @@ def ema_horizon(span: float, resolution: float = DOUBLE_RESOLUTION) -> int:
 
 
 def with_ema(df: DataFrame, x: str, span: int | str, out: str, keys: Sequence[str] = SERIES_KEYS,
-             order: str = "date_time", horizon: int | None = None, max_span: int | None = None) -> DataFrame:
+             order: str = "date_time", horizon: int | None = None, max_span: int | None = None,
+             row_number_col: str | None = None) -> DataFrame:
     """Add ``out`` = EMA of column ``x`` over each series' history.
 
     ``span`` is a number, or the name of a column holding each row's span
     (constant within a partition of ``keys``), in which case ``max_span``
-    bounds it. Infinite and NaN inputs count as missing.
+    bounds it. ``row_number_col`` names an existing 1-based position column
+    of the series, saving a window pass. Infinite and NaN inputs count as
+    missing.
     """
     if isinstance(span, str):
         if max_span is None:
@@ -67,7 +70,7 @@ def with_ema(df: DataFrame, x: str, span: int | str, out: str, keys: Sequence[st
     rn, prev, old = f"{tag}_rn", f"{tag}_prev", f"{tag}_old"
     w = series_window(keys, order)
     present = is_finite(x)
-    staged = df.withColumn(rn, F.row_number().over(w))
+    staged = df.withColumn(rn, F.col(row_number_col) if row_number_col else F.row_number().over(w))
     staged = staged.withColumn(prev, F.last(F.when(present, F.col(rn)), ignorenulls=True).over(
         w.rowsBetween(Window.unboundedPreceding, -1)))
     decay = F.pow(F.lit(1.0) - alpha, (F.col(rn) - F.col(prev)).cast("double"))

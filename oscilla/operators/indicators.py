@@ -64,9 +64,39 @@ def with_cci(df: DataFrame, periods: Sequence[int] = (3, 9), keys: Sequence[str]
 def with_indicators(df: DataFrame, k: int = 9, d: int = 3, cci_periods: Sequence[int] = (3, 9),
                     keys: Sequence[str] = SERIES_KEYS, order: str = "date_time",
                     cci_names: Sequence[str] | None = None) -> DataFrame:
-    """Add ``slowd`` and the CCI columns to bars; all windows share one partitioning."""
-    out = with_slow_stochastic(df, k, d, keys, order)
-    return with_cci(out, cci_periods, keys, order, cci_names)
+    """Add ``fastk``, ``fastd``, ``slowd``, ``typical_price`` and the CCI columns to bars.
+
+    One window pass computes the %K range, the row position and the lagged
+    typical prices shared by every CCI period; the CCIs are then plain
+    projections, and the EMA adds its own passes over the same partitioning
+    and ordering. Nothing is shuffled beyond the series partitioning.
+    """
+    from oscilla.operators.rolling import LAG_EXPANSION_LIMIT, series_window, stats_from_lags
+    names = list(cci_names) if cci_names is not None else [f"cci{n}" for n in cci_periods]
+    depth = max(cci_periods) if cci_periods else 0
+    if depth > LAG_EXPANSION_LIMIT:
+        out = with_slow_stochastic(df, k, d, keys, order)
+        return with_cci(out, cci_periods, keys, order, names)
+    w = series_window(keys, order)
+    tp = typical_price()
+    lags = {f"__tp{j}": tp if j == 0 else F.lag(tp, j).over(w) for j in range(depth)}
+    out = df.withColumns({
+        "highest_high": rolling_max("high", k, keys, order),
+        "lowest_low": rolling_min("low", k, keys, order),
+        "__pos": F.row_number().over(w),
+        "typical_price": tp,
+        **lags,
+    })
+    fk = F.try_divide(F.col("close") - F.col("lowest_low"),
+                      F.col("highest_high") - F.col("lowest_low")) * F.lit(100.0)
+    ccis = {}
+    for n, name in zip(cci_periods, names):
+        mean, dev, flat = stats_from_lags([F.col(f"__tp{j}") for j in reversed(range(n))], n)
+        ccis[name] = F.when(~flat, F.try_divide(F.col("typical_price") - mean, F.lit(CCI_CONSTANT) * dev))
+    out = out.withColumns({"fastk": fk, **ccis}).withColumn("fastd", F.col("fastk"))
+    out = out.drop("highest_high", "lowest_low", *lags)
+    out = with_ema(out, "fastd", d, "slowd", keys, order, row_number_col="__pos")
+    return out.drop("__pos")
 
 
 def project_indicators(df: DataFrame, keys: Sequence[str] = SERIES_KEYS,

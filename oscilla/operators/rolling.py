@@ -121,6 +121,27 @@ def with_window_stats(df: DataFrame, x: str, n: int, mean_out: str | None = None
     return out.drop(arr, f"{tmp}_mean")
 
 
+def stats_from_lags(vals: list[Column], n: int) -> tuple[Column, Column, Column]:
+    """Mean, mean absolute deviation and constant-window flag of a full frame.
+
+    ``vals`` are the frame's values oldest first (lag columns); each result is
+    NULL unless all of them are present.
+    """
+    present = None
+    for v in vals:
+        present = v.isNotNull() if present is None else (present & v.isNotNull())
+    total = vals[0]
+    for v in vals[1:]:
+        total = total + v
+    mean = F.when(present, total / F.lit(float(n)))
+    dev = None
+    for v in vals:
+        term = F.abs(v - mean)
+        dev = term if dev is None else dev + term
+    flat = (F.greatest(*vals) == F.least(*vals)) if n > 1 else F.lit(True)
+    return mean, F.when(present, dev / F.lit(float(n))), F.when(present, flat)
+
+
 def row_position(keys: Sequence[str] = SERIES_KEYS, order: str = "date_time") -> Column:
     """1 for the earliest row of a series, counting up by one per row."""
     return F.row_number().over(series_window(keys, order)).cast("long")
