@@ -110,3 +110,15 @@ def test_quarantine_and_quote_streams(spark, sf0001, tmp_path):
     quotes = read_latest(spark, f"{qroot}/quotes", T.StructType.fromDDL(
         "symbol string, ts timestamp_ntz, bid double, ask double, tick_id bigint"))
     assert quotes.count() == quotes.select("symbol").distinct().count() > 0
+
+
+def test_bars_stream_with_files_in_reverse_order(spark, sf0001, tmp_path):
+    src, files = _feed_dir(spark, sf0001, tmp_path, parts=4)
+    # Deliver the newest file first: every later file is late relative to what was seen.
+    for (a, _), (_, b) in zip(reversed(files), files):
+        os.link(a, b)
+    root = str(tmp_path / "out")
+    ohlc_stream(spark, src, root, max_files_per_trigger=1)
+    cols = ["symbol", "timeframe", "date_time", "open", "high", "low", "close", "n_ticks"]
+    want = _rows(bars_from_ticks(read_named(spark, sf0001, "ticks")), cols)
+    assert _rows(read_bar_table(spark, root), cols) == want
