@@ -38,8 +38,12 @@ def committed_attempts(spark: SparkSession, root: str) -> dict[int, str]:
     return out
 
 
-def append_batch(df: DataFrame, root: str, batch_id: int, partition_by: Sequence[str] = ()) -> str:
-    """Append the rows of micro-batch ``batch_id`` unless that batch already committed."""
+def append_batch(df: DataFrame, root: str, batch_id: int, partition_by: Sequence[str] = ()) -> str | None:
+    """Append the rows of micro-batch ``batch_id`` unless that batch already committed.
+
+    Returns None when this call wrote the rows, or the name of the attempt
+    that had committed them before.
+    """
     spark = df.sparkSession
     done = committed_attempts(spark, root)
     if batch_id in done:
@@ -49,7 +53,7 @@ def append_batch(df: DataFrame, root: str, batch_id: int, partition_by: Sequence
      .partitionBy(*partition_by, "attempt").parquet(root))
     fs, p = _fs(spark, f"{root.rstrip('/')}/{_COMMITS}/{attempt}")
     fs.create(p, False).close()
-    return attempt
+    return None
 
 
 def read_batches(spark: SparkSession, root: str, schema: str, batches: Sequence[int] | None = None,

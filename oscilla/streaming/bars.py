@@ -16,7 +16,7 @@ from oscilla.sinks.versioned import committed_path, read_before, read_latest, up
 from oscilla.sources.bars import distinct_bars
 from oscilla.sources.tables import BAR_REVISIONS_SCHEMA, read_named, table_path
 from oscilla.sources.ticks import normalize_symbol, valid_bid
-from oscilla.streaming.ledger import accept, read_ledger, with_day
+from oscilla.streaming.ledger import accept, batch_days, read_ledger, with_day
 from oscilla.streaming.ticks import read_tick_stream, run_to_end, tick_source_glob
 
 BAR_KEY = ["symbol", "timeframe", "date_time"]
@@ -25,22 +25,24 @@ BAR_DDL = ("symbol string, timeframe string, date_time timestamp_ntz, open doubl
            "close double, n_ticks bigint")
 
 
-def apply_tick_batch(batch: DataFrame, batch_id: int, root: str) -> DataFrame:
+def apply_tick_batch(batch: DataFrame, batch_id: int, root: str) -> tuple[DataFrame, DataFrame]:
     """Fold one micro-batch of raw ticks into the bar table at ``root/bars``.
 
     First-seen valid ticks enter the ledger; every bar they touch is rebuilt
     from all ledger ticks of its bucket (so a tick of any lateness lands in
     its bar and copies never count twice), and the rebuilt bars are upserted
-    as bar version ``batch_id + 1``. Returns the rebuilt bars.
+    as bar version ``batch_id + 1``. Returns the rebuilt bars and the
+    batch's accepted ticks, which the caller releases with ``unpersist()``.
     """
     spark = batch.sparkSession
     valid = (batch.where(valid_bid("bid"))
              .select("tick_id", normalize_symbol("symbol").alias("symbol"), "ts", "bid"))
     fresh = accept(with_day(valid), batch_id, f"{root}/ledger", LEDGER_DDL)
     touched = with_buckets(fresh).select(*BAR_KEY).distinct()
-    days = [r[0] for r in fresh.select("day").distinct().collect()]
-    ledger = read_ledger(spark, f"{root}/ledger", days, batch_id, LEDGER_DDL)
-    scoped = with_buckets(ledger).join(touched, BAR_KEY, "left_semi")
+    days = batch_days(fresh)
+    earlier = read_ledger(spark, f"{root}/ledger", days, batch_id - 1, LEDGER_DDL)
+    ticks = fresh if earlier is None else earlier.unionByName(fresh)
+    scoped = with_buckets(ticks).join(touched, BAR_KEY, "left_semi")
     order_key = F.struct(F.col("ts"), F.col("tick_id"))
     rebuilt = (scoped.groupBy(*BAR_KEY)
                .agg(F.min_by("bid", order_key).alias("open"), F.max("bid").alias("high"),
@@ -51,14 +53,14 @@ def apply_tick_batch(batch: DataFrame, batch_id: int, root: str) -> DataFrame:
     prev = read_before(spark, f"{root}/bars", batch_id + 1, schema)
     write_version(upsert(prev, rebuilt, BAR_KEY), f"{root}/bars", batch_id + 1, partition_by=("timeframe",))
     written = spark.read.schema(schema).parquet(committed_path(spark, f"{root}/bars", batch_id + 1))
-    return written.join(touched, BAR_KEY, "left_semi").select(*BAR_OUTPUT)
+    return written.join(touched, BAR_KEY, "left_semi").select(*BAR_OUTPUT), fresh
 
 
 def ohlc_stream(spark: SparkSession, source: str, root: str, max_files_per_trigger: int | None = None,
                 available_now: bool = True):
     """Keep 6h and daily bars current from a tick stream (bar table at ``root/bars``)."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        apply_tick_batch(batch, batch_id, root)
+        apply_tick_batch(batch, batch_id, root)[1].unpersist()
 
     return run_to_end(read_tick_stream(spark, source, max_files_per_trigger), handle, f"{root}/checkpoint",
                       available_now)

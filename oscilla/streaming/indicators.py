@@ -51,7 +51,7 @@ def indicator_stream(spark: SparkSession, source: str, root: str, seed_store: Da
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         stamp = datetime.now(timezone.utc)
-        changed = apply_tick_batch(batch, batch_id, root)
+        changed, accepted = apply_tick_batch(batch, batch_id, root)
         bars = spark.read.schema(bar_schema).parquet(committed_path(spark, f"{root}/bars", batch_id + 1)).select(
             "symbol", "timeframe", "date_time", "open", "high", "low", "close")
         updates = indicator_updates(bars, changed.select(*KEY), stamp)
@@ -59,6 +59,7 @@ def indicator_stream(spark: SparkSession, source: str, root: str, seed_store: Da
         merged = upsert(prev.select(*store_schema.fieldNames()),
                         updates.select(*store_schema.fieldNames()), KEY)
         write_version(merged, f"{root}/store", batch_id + 1)
+        accepted.unpersist()
 
     return run_to_end(read_tick_stream(spark, source, max_files_per_trigger), handle, f"{root}/checkpoint",
                       available_now)

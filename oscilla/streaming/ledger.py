@@ -46,6 +46,9 @@ def accept(batch: DataFrame, batch_id: int, root: str, schema: str) -> DataFrame
     ``batch`` must have ``tick_id`` and ``day`` columns; ``schema`` is the
     DDL of the ledger columns (including ``day`` and ``batch``). Rows are
     clustered by day before the write, so each day of a batch is one file.
+    The returned rows are persisted for the rest of the micro-batch (the
+    caller releases them with ``unpersist()``); a replayed batch that had
+    already committed gets its committed rows back instead.
     """
     spark = batch.sparkSession
     fresh = batch.distinct().persist()
@@ -53,7 +56,10 @@ def accept(batch: DataFrame, batch_id: int, root: str, schema: str) -> DataFrame
     earlier = read_ledger(spark, root, days, batch_id - 1, schema)
     kept = fresh if earlier is None else fresh.join(
         earlier.select("tick_id", "day"), ["tick_id", "day"], "left_anti")
-    append_batch(kept.withColumn("batch", F.lit(batch_id).cast("long")).repartition("day"),
-                 root, batch_id, partition_by=("day",))
+    out = kept.withColumn("batch", F.lit(batch_id).cast("long")).repartition("day").persist()
+    attempt = append_batch(out, root, batch_id, partition_by=("day",))
     fresh.unpersist()
+    if attempt is None:
+        return out
+    out.unpersist()
     return read_batches(spark, root, schema, batches=[batch_id]).where(F.col("day").isin(days))

@@ -58,7 +58,7 @@ def dedup_stream(spark: SparkSession, source: str, root: str, max_files_per_trig
     """Deliver every distinct tick once into the append-only table ``root/ticks``."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         accept(with_day(batch.select(*TICK_COLUMNS)), batch_id, f"{root}/ticks",
-               TICK_DDL + ", day string, batch bigint")
+               TICK_DDL + ", day string, batch bigint").unpersist()
 
     return run_to_end(read_tick_stream(spark, source, max_files_per_trigger), handle, f"{root}/checkpoint",
                       available_now)
@@ -94,6 +94,7 @@ def quarantine_stream(spark: SparkSession, source: str, root: str, allowed_delay
                      f"{root}/quarantine", batch_id, partition_by=("day",))
         append_batch(tagged.where(F.col("__delay") <= F.lit(limit_us)).drop("__delay"),
                      f"{root}/main", batch_id, partition_by=("day",))
+        fresh.unpersist()
 
     return run_to_end(read_tick_stream(spark, source, max_files_per_trigger), handle, f"{root}/checkpoint",
                       available_now)
