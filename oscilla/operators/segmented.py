@@ -16,8 +16,7 @@ unsegmented operators:
 * Global row numbers (for gap lengths) come from per-segment counts.
 
 Everything except the per-segment tables moves bars only by (series,
-segment), whose size is bounded by ``segment_buckets``. The operator
-checkpoints once (``spark.checkpoint.dir`` must name a shared folder).
+segment), whose size is bounded by ``segment_buckets``.
 """
 
 from __future__ import annotations
@@ -68,14 +67,13 @@ def segmented_indicator_rows(bars: DataFrame, k: int = 9, d: int = 3, cci_short:
         over = (cand.join(targets, [*keys, "__t"])
                 .where((F.col(RN) >= F.col("__tstart") - F.lit(history)) & (F.col(RN) < F.col("__tstart")))
                 .withColumn(SEG, F.col("__tseg")))
-        work = work.unionByName(over.select(*cols, F.lit(False).alias("__own")))
+        # One exchange on the union's output: if each branch kept its own
+        # exchange, adaptive execution could coalesce them differently and
+        # split a segment's rows across tasks.
+        work = work.unionByName(over.select(*cols, F.lit(False).alias("__own"))).repartition(*part)
     ind = with_fast_k(work, k, part, RN)
     ind = with_cci(ind, (cci_short, cci_long), part, RN, names=("__cs", "__cl")).where(F.col("__own"))
-    # The per-row values feed several branches below (segment tables and the
-    # rows themselves); a reliable checkpoint in the cluster's checkpoint
-    # folder makes every branch read the same materialised rows instead of
-    # re-evaluating the windows, and cuts the lineage of the long plan.
-    ind = ind.drop("__own").checkpoint()
+    ind = ind.drop("__own")
 
     # EMA of fastk across segments.
     w = Window.partitionBy(*part).orderBy(RN)
