@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oscilla.functions.prices import is_finite
@@ -188,14 +188,14 @@ def heavy_quoting_symbols(spark: SparkSession, folder: str, min_share: float = 0
     """Instruments carrying at least ``min_share`` of all valid ticks, with their tick counts.
 
     Counts per instrument combine on the map side, so only one row per
-    instrument and task reaches the shuffle; the share is then taken over
-    that per-instrument table, whose size is bounded by the instrument list.
+    instrument and task reaches the shuffle. The total is one number from a
+    global aggregate over those counts; the threshold is then a literal
+    filter, so nothing is gathered into a single task.
     """
     t = clean_ticks(raw_ticks(spark, folder))
     counts = t.groupBy("symbol").agg(F.count(F.lit(1)).alias("est_ticks"))
-    total = F.sum("est_ticks").over(Window.partitionBy())
-    return (counts.withColumn("__share", F.col("est_ticks") / total)
-            .where(F.col("__share") >= F.lit(min_share)).select("symbol", "est_ticks"))
+    total = counts.agg(F.sum("est_ticks")).first()[0] or 0
+    return counts.where(F.col("est_ticks") >= F.lit(min_share * total)).select("symbol", "est_ticks")
 
 
 # --- bars from ticks -----------------------------------------------------------
