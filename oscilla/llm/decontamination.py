@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from oscilla.llm.bytehash import LOWER, byte_flags, range_hash, running_hash, text_chunks, word_ranges
+from oscilla.llm.steps import Steps, without
 
 #: ASCII digits and letters and every byte of a non-ASCII character.
 WORD_BYTES = byte_flags((0x30, 0x39), (0x61, 0x7A), (0x80, 0xFF))
@@ -210,5 +211,5 @@ def contamination(docs: DataFrame, benchmark: DataFrame, least_share: float = 0.
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
     """``docs`` without contaminated documents; columns and all other rows unchanged."""
-    bad = contamination(docs, benchmark, id_col=id_col, **options).where("contaminated").select(F.col("doc_id").alias("_bad")).distinct()
-    return docs.join(bad, F.col(id_col).eqNullSafe(F.col("_bad")), "left_anti")
+    bad = contamination(docs, benchmark, id_col=id_col, **options).where("contaminated")
+    return without(docs, bad, Steps(docs.sparkSession, "decontamination"), id_col)

@@ -12,10 +12,10 @@ costs its bucket one entry for each task that read it. Nothing here leaves the J
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from oscilla.session import run_dir
+from oscilla.llm.steps import Steps, without
 
 BLANKS = " \t\n\x0b\x0c\r"
 
@@ -53,25 +53,21 @@ def exact_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     answer each time. A null id ranks last and keeps its group only if no other id is there.
     An empty table gives no rows.
     """
-    spark: SparkSession = docs.sparkSession
-    folder = run_dir(spark, "exact_dedup", work_dir)
-    _entries(docs, id_col, text_col).write.parquet(f"{folder}/entries")
-    entries = spark.read.parquet(f"{folder}/entries")
+    steps = Steps(docs.sparkSession, "exact_dedup", work_dir)
+    entries = steps.save(_entries(docs, id_col, text_col), "entries")
     chains = entries.groupBy("slot", "digest").agg(
         F.max(F.struct("points", F.negative("doc_id").alias("rank"))).alias("best"), F.count("*").alias("group_size"))
-    chains.select("slot", "digest", F.negative("best.rank").alias("keep_id"), "group_size").write.parquet(f"{folder}/chains")
-    chains = spark.read.parquet(f"{folder}/chains")
+    chains = steps.save(chains.select("slot", "digest", F.negative("best.rank").alias("keep_id"), "group_size"), "chains")
     buckets = directory(chains, capacity, bits)
     cell = F.shiftrightunsigned("slot", 64 - bits)
-    (chains.join(F.broadcast(buckets), cell == buckets["cell"]).drop("cell")
-     .repartition("bucket").sortWithinPartitions("slot").write.parquet(f"{folder}/index"))
-    index = spark.read.parquet(f"{folder}/index").select("slot", "digest", "keep_id", "group_size")
+    index = steps.save(chains.join(F.broadcast(buckets), cell == buckets["cell"]).drop("cell")
+                       .repartition("bucket").sortWithinPartitions("slot"), "index").select("slot", "digest", "keep_id", "group_size")
     return entries.join(index, ["slot", "digest"]).select(
         "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
         F.lower(F.hex("digest")).alias("text_sha256"))
 
 
-def drop_exact_copies(docs: DataFrame, **options) -> DataFrame:
-    """``docs`` with one row left of each group of equal texts; columns unchanged."""
-    dropped = exact_groups(docs, **options).where(~F.col("kept")).select(F.col("doc_id").alias("_dropped")).distinct()
-    return docs.join(dropped, F.col(options.get("id_col", "doc_id")).eqNullSafe(F.col("_dropped")), "left_anti")
+def drop_exact_copies(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
+    """``docs`` with one document left of each group of equal texts; columns unchanged. Rows without an id stay."""
+    groups = exact_groups(docs, id_col=id_col, **options)
+    return without(docs, groups.where("NOT kept"), Steps(docs.sparkSession, "exact_dedup"), id_col)

@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from oscilla.llm.steps import Steps, if_few
+
 #: A comment, a declaration, or a tag with its name and attributes (quoted values may hold ">").
 _MARKUP = re.compile(r"""<!--.*?(?:--!?>|\Z)|<[!?][^>]*+(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']|"[^"]*+"|'[^']*+')*+|[^>]*+)(?:>|\Z)""", re.S)
 _CLASS = re.compile(r"""(?<![\w-])(?:class|id|role)\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|([^\s"'>]++))""", re.I)
@@ -170,7 +172,7 @@ def host_paths(pages: DataFrame) -> DataFrame:
     return votes.groupBy("host", "path").agg(F.sum("votes").alias("votes")).groupBy("host").agg(F.max_by("path", F.struct("votes", "path")).alias("path"))
 
 
-def main_text(pages: DataFrame) -> DataFrame:
+def main_text(pages: DataFrame, work_dir: str | None = None) -> DataFrame:
     """``page_id``, ``url``, ``text`` and ``n_chars`` of every row of ``pages`` (``page_id``, ``url``, ``html``).
 
     Character references are decoded and white space inside a block becomes one space; blocks are
@@ -178,6 +180,7 @@ def main_text(pages: DataFrame) -> DataFrame:
     best container.
     """
     rows = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"), host_of(F.col("url")).alias("host"))
-    found = rows.join(host_paths(pages), "host", "left").select("page_id", "url", "html", "path").mapInArrow(
+    paths = Steps(pages.sparkSession, "html_text", work_dir).save(host_paths(pages), "paths")
+    found = rows.join(if_few(paths), "host", "left").select("page_id", "url", "html", "path").mapInArrow(
         _extract, "page_id long, url string, text string")
     return found.withColumn("n_chars", F.length("text").cast("long"))

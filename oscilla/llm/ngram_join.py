@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from oscilla.llm.bytehash import BLANK, LOWER, mix, range_hash, running_hash, text_chunks, word_ranges
 from oscilla.llm.components import connected_components
-from oscilla.session import run_dir
+from oscilla.llm.steps import Steps, if_few, without
 
 SKETCH_BITS = 22
 BLOCK_BITS = 16
@@ -146,7 +146,7 @@ def _may_match(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFram
         (F.least("n_a", "n_b") >= F.greatest("n_a", "n_b") * similarity - 1e-6) & _within_reach(similarity, F.col("n_a"), F.col("n_b"), (total - differ) / 2)).select("a", "b")
 
 
-def verified(pairs: DataFrame, texts: DataFrame, size: int, similarity: float, broadcast_ids: int = 2_000_000) -> DataFrame:
+def verified(pairs: DataFrame, texts: DataFrame, size: int, similarity: float) -> DataFrame:
     """The ``pairs`` (``a``, ``b``) whose whole texts have a Jaccard similarity of ``similarity`` or more."""
     percent = round(similarity * 100)
 
@@ -163,7 +163,7 @@ def verified(pairs: DataFrame, texts: DataFrame, size: int, similarity: float, b
             yield pa.RecordBatch.from_arrays([batch.column(0).filter(keep), batch.column(1).filter(keep)], ["a", "b"])
 
     ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    needed = texts.join(F.broadcast(ids) if ids.count() <= broadcast_ids else ids, "doc_id", "left_semi")
+    needed = texts.join(if_few(ids), "doc_id", "left_semi")
     side = lambda c: needed.select(F.col("doc_id").alias(c), F.col("text").alias(f"text_{c}"))
     return pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "text_a", "text_b").mapInArrow(verify, "a long, b long")
 
@@ -178,16 +178,12 @@ def similar_groups(docs: DataFrame, size: int = 5, similarity: float = 0.8, chai
     without an id stays alone with a null component. ``chain`` is how many of its rarest n-grams link
     a set in chains; it affects speed only.
     """
-    spark, folder = docs.sparkSession, run_dir(docs.sparkSession, "ngram_join", work_dir)
-
-    def saved(df: DataFrame, name: str) -> DataFrame:
-        df.write.parquet(f"{folder}/{name}")
-        return spark.read.parquet(f"{folder}/{name}")
-
+    steps = Steps(docs.sparkSession, "ngram_join", work_dir)
+    saved, folder = steps.save, steps.folder
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     sets = saved(signatures(texts, size, similarity), "sets")
     classes = saved(sets.where("n > 0 AND doc_id IS NOT NULL").groupBy("set_a", "set_b", "n").agg(F.min("doc_id").alias("class")), "classes")
-    unique = saved(sets.join(F.broadcast(classes.select("class")) if classes.count() <= 1_000_000 else classes.select("class"),
+    unique = saved(sets.join(if_few(classes.select("class")),
                              F.col("doc_id") == F.col("class"), "left_semi").select("doc_id", "n", "prefix", "parity"), "unique")
 
     # Chains: neighbours in size among the sets that share one of their rarest n-grams.
@@ -227,5 +223,5 @@ def similar_groups(docs: DataFrame, size: int = 5, similarity: float = 0.8, chai
 
 def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
     """``docs`` with the smallest id left of each component; columns and all other rows unchanged."""
-    dropped = similar_groups(docs, id_col=id_col, **options).where("doc_id != component_id").select(F.col("doc_id").alias("_dropped"))
-    return docs.join(dropped, F.col(id_col).eqNullSafe(F.col("_dropped")), "left_anti")
+    copies = similar_groups(docs, id_col=id_col, **options).where("doc_id != component_id")
+    return without(docs, copies, Steps(docs.sparkSession, "ngram_join"), id_col)

@@ -18,8 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from oscilla.llm.steps import Steps
 from oscilla.llm.tokens import encode_column, ids_crc32, tokenizer_file
-from oscilla.session import run_dir
 
 PIECE = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 
@@ -102,9 +102,7 @@ def pack_documents(docs: DataFrame, size: int = 1024, end_id: int = 0, tokenizer
     Columns: ``doc_id``, ``start``, ``length``, ``ids_crc32``, ``doc_tokens``, ``sequence_id``, ``offset``.
     A null or empty text is one piece that holds only ``end_id``. Repeated rows are packed each time.
     """
-    path = f"{run_dir(docs.sparkSession, 'packing', work_dir)}/pieces"
-    document_pieces(docs, size, end_id, tokenizer, id_col, text_col).write.parquet(path)
-    pieces = docs.sparkSession.read.parquet(path)
+    pieces = Steps(docs.sparkSession, "packing", work_dir).save(document_pieces(docs, size, end_id, tokenizer, id_col, text_col), "pieces")
     groups = max(1, round(pieces.count() / group_pieces))
 
     def pack(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from oscilla.llm.bytehash import BLANK, byte_flags, mix, range_hash, running_hash, text_chunks, word_ranges
+from oscilla.llm.steps import Steps, without
 
 STATISTICS = ["log_words", "word_length", "upper_share", "digit_share", "mark_share", "stop_share", "marked_words", "upper_words",
               "single_mark_words", "distinct_words", "repeated_words", "distinct_pairs", "line_words", "long_words"]
@@ -152,11 +153,11 @@ def score_quality(docs: DataFrame, labelled: DataFrame, max_labelled: int = 20_0
     """
     known = labelled.where(F.col("doc_id").isNotNull() & F.col("label").isin(0, 1)).groupBy("doc_id").agg(F.max("label").cast("double").alias("label"))
     sample = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled)
-    model = fit_rules(with_statistics(docs.join(sample.select("doc_id"), "doc_id", "left_semi")).join(sample, "doc_id"))
+    model = fit_rules(with_statistics(docs.join(F.broadcast(sample.select("doc_id")), "doc_id", "left_semi")).join(sample, "doc_id"))
     return with_statistics(docs).select("doc_id", model.score().alias("score"))
 
 
 def drop_poor(docs: DataFrame, labelled: DataFrame, least: float = 0.3, **options) -> DataFrame:
     """``docs`` without documents that score below ``least``; columns and all other rows unchanged."""
-    poor = score_quality(docs, labelled, **options).where(F.col("score") < least).select(F.col("doc_id").alias("_poor")).distinct()
-    return docs.join(poor, F.col("doc_id").eqNullSafe(F.col("_poor")), "left_anti")
+    poor = score_quality(docs, labelled, **options).where(F.col("score") < least)
+    return without(docs, poor, Steps(docs.sparkSession, "quality"))

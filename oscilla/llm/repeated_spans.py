@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from oscilla.llm.bytehash import mix, range_hash, running_hash, text_chunks
-from oscilla.session import run_dir
+from oscilla.llm.steps import Steps, if_few
 
 LENGTH, GRAM = 200, 100
 SIDE = LENGTH - GRAM
@@ -90,11 +90,6 @@ def refine(anchor: np.ndarray, around: list[bytes], before: np.ndarray) -> tuple
     return np.where(found, first, 0), np.where(found, last + LENGTH, 0)
 
 
-def _chosen(docs: DataFrame, ids: DataFrame, how: str, broadcast_ids: int = 2_000_000) -> DataFrame:
-    """Rows of ``docs`` whose id is (``left_semi``) or is not (``left_anti``) in ``ids``; few ids travel to the texts."""
-    return docs.join(F.broadcast(ids) if ids.count() <= broadcast_ids else ids, "doc_id", how)
-
-
 def _members(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     """Text around each wanted anchor (``doc_id``, ``at``, ``anchor``, ``around``)."""
 
@@ -110,7 +105,7 @@ def _members(texts: DataFrame, wanted: DataFrame) -> DataFrame:
                                              ["anchor", "around", "bytes", "before"])
 
     places = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("at", "anchor", "around")).alias("places"))
-    return _chosen(texts, wanted.select("doc_id").distinct(), "left_semi").dropDuplicates(["doc_id"]).join(places, "doc_id").select(
+    return texts.join(if_few(wanted.select("doc_id").distinct()), "doc_id", "left_semi").dropDuplicates(["doc_id"]).join(places, "doc_id").select(
         "text", "places").mapInArrow(cut, "anchor long, around long, bytes binary, before int")
 
 
@@ -142,14 +137,8 @@ def _refined(members: DataFrame, run: int = 3000) -> DataFrame:
     return members.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(work, "anchor long, around long, low long, high long")
 
 
-def repeated_spans(texts: DataFrame, folder: str) -> DataFrame:
+def repeated_spans(texts: DataFrame, steps: Steps) -> DataFrame:
     """``doc_id`` and ``spans`` (start and end bytes, overlapping ones included) of repeated text."""
-    spark = texts.sparkSession
-
-    def saved(df: DataFrame, name: str) -> DataFrame:
-        df.write.parquet(f"{folder}/{name}")
-        return spark.read.parquet(f"{folder}/{name}")
-
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, offsets, data in text_chunks(batch.column(1), 1 << 18):
@@ -159,17 +148,17 @@ def repeated_spans(texts: DataFrame, folder: str) -> DataFrame:
                                                   pa.array(np.minimum(at, SIDE).astype(np.int32)), pa.array(np.minimum(size - at, LENGTH).astype(np.int32))],
                                                  ["doc_id", "at", "anchor", "around", "before", "after"])
 
-    places = saved(texts.mapInArrow(find, "doc_id long, at int, anchor long, around long, before int, after int"), "anchors")
-    shared = saved(places.groupBy("anchor").agg(F.count("*").alias("held")).where("held > 1").select("anchor"), "shared")
-    places = saved(places.join(shared, "anchor", "left_semi"), "open")
-    kinds = saved(places.groupBy("anchor", "around").agg(F.count("*").alias("copies"), F.min(F.struct("doc_id", "at")).alias("one"),
+    places = steps.save(texts.mapInArrow(find, "doc_id long, at int, anchor long, around long, before int, after int"), "anchors")
+    shared = steps.save(places.groupBy("anchor").agg(F.count("*").alias("held")).where("held > 1").select("anchor"), "shared")
+    places = steps.save(places.join(shared, "anchor", "left_semi"), "open")
+    kinds = steps.save(places.groupBy("anchor", "around").agg(F.count("*").alias("copies"), F.min(F.struct("doc_id", "at")).alias("one"),
                                                          F.min("before").alias("before"), F.min("after").alias("after")), "kinds")
     split = kinds.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1").select("anchor")
-    wanted = saved(kinds.join(split, "anchor", "left_semi").select("one.doc_id", "one.at", "anchor", "around"), "wanted")
+    wanted = steps.save(kinds.join(split, "anchor", "left_semi").select("one.doc_id", "one.at", "anchor", "around"), "wanted")
     refined = _refined(_members(texts, wanted))
     whole = kinds.where("copies > 1 AND before + after >= %d" % LENGTH).select(
         "anchor", "around", F.negative("before").cast("long").alias("low"), F.col("after").cast("long").alias("high"))
-    reach = saved(whole.union(refined.join(whole, ["anchor", "around"], "left_anti")), "reach")
+    reach = steps.save(whole.union(refined.join(whole, ["anchor", "around"], "left_anti")), "reach")
     return places.join(reach, ["anchor", "around"]).groupBy("doc_id").agg(
         F.collect_set(F.struct((F.col("at") + F.col("low")).alias("start"), (F.col("at") + F.col("high")).alias("end"))).alias("spans"))
 
@@ -183,9 +172,8 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     of a row without an id counts as elsewhere but is itself left whole.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    folder = run_dir(docs.sparkSession, "repeated_spans", work_dir)
-    repeated_spans(texts, folder).write.parquet(f"{folder}/spans")
-    spans = docs.sparkSession.read.parquet(f"{folder}/spans")
+    steps = Steps(docs.sparkSession, "repeated_spans", work_dir)
+    spans = steps.save(repeated_spans(texts, steps), "spans")
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -205,9 +193,9 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                 pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.string())))], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept", "kept_sha256"])
 
     ids = spans.select("doc_id")
-    cut = _chosen(texts, ids, "left_semi").join(spans, "doc_id").mapInArrow(
+    cut = texts.join(if_few(ids), "doc_id", "left_semi").join(spans, "doc_id").mapInArrow(
         remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary, kept_sha256 string")
     none = F.lit(0).cast("long")
-    whole = _chosen(texts, ids, "left_anti").select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), none.alias("n_removed"),
+    whole = texts.join(if_few(ids), "doc_id", "left_anti").select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), none.alias("n_removed"),
                                                     none.alias("n_spans"), F.col("text").cast("binary").alias("kept"), F.sha2("text", 256).alias("kept_sha256"))
     return cut.union(whole)

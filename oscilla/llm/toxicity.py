@@ -21,6 +21,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from oscilla.llm.steps import Steps
+
 #: Counts of one document: plain and misspelled hits, each direct or quoted, and hits per hundred words.
 COUNTS = ["direct", "direct_near", "quoted", "quoted_near", "density"]
 #: Words that report what somebody else said.
@@ -41,8 +43,7 @@ class Lexicon:
     def __init__(self, terms: dict[str, float]):
         self.terms = terms
         self.trie: dict = {}
-        self.heads: set[str] = set()
-        self.tails: set[str] = set()
+        self.halves: set[tuple[int, str]] = set()
         for term in terms:
             if len(term) >= SHORTEST_FUZZY and term[-1] != "*":
                 node = self.trie
@@ -50,15 +51,14 @@ class Lexicon:
                     node = node.setdefault(c, {})
                 node[""] = term
                 # One edit leaves either the first or the second half of a term untouched.
-                self.heads.add(term[:len(term) // 2])
-                self.tails.add(term[len(term) // 2:])
-        self.head_sizes = sorted({len(h) for h in self.heads})
-        self.tail_sizes = sorted({len(t) for t in self.tails})
+                half, n = len(term) // 2, len(term)
+                self.halves |= {(n, term[:half]), (-n, term[half:])}
         self.seen: dict[str, tuple[float, bool]] = {}
 
     def near(self, word: str) -> float:
         """Largest weight of a term at distance one from ``word``, or 0."""
-        if not (any(word[:n] in self.heads for n in self.head_sizes) or any(word[-n:] in self.tails for n in self.tail_sizes)):
+        size = len(word)
+        if not any((n, word[:n // 2]) in self.halves or (-n, word[n // 2 - n:]) in self.halves for n in (size - 1, size, size + 1) if n > 1):
             return 0.0
         best = 0.0
         # A state of the automaton: the position reached in the word and the edits left.
@@ -110,27 +110,32 @@ class Lexicon:
         return [*np.log1p(out[:4]).tolist(), 100 * out[4] / len(words)]
 
 
-def learn_lexicon(texts: DataFrame, least_evidence: float = 16.0, max_terms: int = 50_000) -> dict[str, float]:
+def _stems(words: Column, n: int) -> Column:
+    """The distinct first ``n`` letters of the words that are longer."""
+    return F.array_distinct(F.transform(F.filter(words, lambda w: F.length(w) > n), lambda w: F.concat(F.left(w, F.lit(n)), F.lit("*"))))
+
+
+def learn_lexicon(texts: DataFrame, steps: Steps, least_weight: float = 4.0, max_terms: int = 50_000) -> dict[str, float]:
     """Words and stems of labelled texts (``doc_id``, ``text``, ``label``) that mark the label 1.
 
     A word's evidence is its log-likelihood ratio over documents; its weight is the logarithm of how
-    much more frequent it is in label 1. The lexicon keeps the ``max_terms`` words of most evidence.
+    much more frequent it is in label 1. Among many words some look telling by chance, so the evidence
+    asked for grows with the number of words. At most ``max_terms`` words of most evidence are kept.
     """
     totals = {r["label"]: r["n"] for r in texts.groupBy("label").agg(F.count("*").alias("n")).collect()}
     bad, good = totals.get(1.0, 0), totals.get(0.0, 0)
     if not bad or not good:
         return {}
-    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"), 1))
-    stems = [F.array_distinct(F.transform(F.filter(words, lambda w, n=n: F.length(w) > n), lambda w, n=n: F.concat(w.substr(1, n), F.lit("*"))))
-             for n in STEMS]
-    words = texts.select("label", F.explode(F.concat(words, *stems)).alias("word"))
-    seen = words.groupBy("word").agg(F.sum("label").alias("b"), F.count("*").alias("n")).where(F.col("b") > 1)
+    words = texts.select("label", F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"), 1)).alias("words"))
+    words = words.select("label", F.explode(F.concat("words", *(_stems(F.col("words"), n) for n in STEMS))).alias("word"))
+    seen = steps.save(words.groupBy("word").agg(F.sum("label").alias("b"), F.count("*").alias("n")).where(F.col("b") > 1), "words")
+    least_evidence = 2 * float(np.log(seen.count() + 1))
     share = bad / (bad + good)
     b, g = F.col("b"), F.col("n") - F.col("b")
     part = lambda k, expected: F.when(k > 0, k * F.log(k / expected)).otherwise(0.0)
     evidence = 2 * (part(b, F.col("n") * share) + part(g, F.col("n") * (1 - share)))
     weight = F.log((b + 0.5) / bad) - F.log((g + 0.5) / good)
-    terms = seen.select("word", evidence.alias("evidence"), weight.alias("weight")).where((F.col("evidence") >= least_evidence) & (F.col("weight") > 2))
+    terms = seen.select("word", evidence.alias("evidence"), weight.alias("weight")).where((F.col("evidence") >= least_evidence) & (F.col("weight") > least_weight))
     return {r["word"]: r["weight"] for r in terms.orderBy(F.desc("evidence"), "word").limit(max_terms).collect()}
 
 
@@ -165,7 +170,7 @@ def _fit(rows: DataFrame) -> Column:
 
 
 def score_toxicity(docs: DataFrame, labelled: DataFrame, max_labelled: int = 20_000, window: int = 12, id_col: str = "doc_id",
-                   text_col: str = "text") -> DataFrame:
+                   text_col: str = "text", work_dir: str | None = None) -> DataFrame:
     """``doc_id`` and ``score`` (0 to 1, higher for toxic text) of every row of ``docs``.
 
     ``labelled`` has ``doc_id`` and a 0/1 ``label``; at most ``max_labelled`` of them are learned from,
@@ -174,7 +179,7 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame, max_labelled: int = 20_
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     known = labelled.where(F.col("doc_id").isNotNull() & F.col("label").isin(0, 1)).groupBy("doc_id").agg(F.max("label").cast("double").alias("label"))
     sample = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled)
-    taught = texts.join(sample, "doc_id")
-    terms = docs.sparkSession.sparkContext.broadcast(learn_lexicon(taught))
+    taught = texts.join(F.broadcast(sample), "doc_id")
+    terms = docs.sparkSession.sparkContext.broadcast(learn_lexicon(taught, Steps(docs.sparkSession, "toxicity", work_dir)))
     score = _fit(with_counts(taught, terms, window).join(sample, "doc_id").cache())
     return with_counts(texts, terms, window).select("doc_id", score.alias("score"))

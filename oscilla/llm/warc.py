@@ -15,6 +15,7 @@ from __future__ import annotations
 import base64
 import datetime as dt
 import hashlib
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -22,10 +23,10 @@ from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from oscilla.session import run_dir
+from oscilla.llm.steps import Steps, if_few
 
 INDEX = "page_id long, url string, payload_digest string, record_type string, archive string, offset long, length long"
 PAYLOAD = "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long"
@@ -34,6 +35,11 @@ REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _ID_SPACE = uuid.UUID("6f736369-6c6c-4a77-8000-000000000000").int >> 64 << 64
 
 
+def archive_folder(steps: Steps) -> str:
+    """URI of the archives of one run."""
+    return f"{steps.folder}/archives" if re.match(r"\w+:/", steps.folder) else f"file://{steps.folder}/archives"
+
+
 def record_id(page_id: int | None) -> str:
     return f"<urn:uuid:{uuid.UUID(int=0 if page_id is None else _ID_SPACE | page_id & (1 << 64) - 1)}>"
 
@@ -82,15 +88,17 @@ def revisits(pages: DataFrame, least_bytes: int = 1000) -> DataFrame:
     return payloads.join(first, ["digest", "n"]).where("page_id < refers_to").select("page_id", "refers_to").distinct()
 
 
-def write_archives(pages: DataFrame, folder: str, least_bytes: int = 1000, archive_bytes: int = 1 << 30) -> DataFrame:
-    """Write every row of ``pages`` (``page_id``, ``url``, ``html``) as a record below ``folder``; return the index.
+def write_archives(pages: DataFrame, steps: Steps, least_bytes: int = 1000, archive_bytes: int = 1 << 30) -> DataFrame:
+    """Write every row of ``pages`` (``page_id``, ``url``, ``html``) as a record in the folder of ``steps``; return the index.
 
     A null ``html`` is an empty payload. Payloads below ``least_bytes`` are always responses.
     """
-    spark, date = pages.sparkSession, dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
+    date = dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
+
+    folder = archive_folder(steps)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, root = fs.FileSystem.from_uri(f"{folder}/archives")
+        store, root = fs.FileSystem.from_uri(folder)
         store.create_dir(root, recursive=True)
         out, name, at = None, "", 0
         try:
@@ -117,19 +125,20 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 1000, archi
                 out.close()
 
     rows = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", F.coalesce("html", F.lit("")).alias("html"))
-    rows = rows.join(revisits(rows, least_bytes), "page_id", "left")
-    rows.mapInArrow(write, INDEX).write.parquet(f"{folder}/index")
-    return spark.read.parquet(f"{folder}/index")
+    again = steps.save(revisits(rows, least_bytes), "revisits")
+    return steps.save(rows.join(if_few(again), "page_id", "left").mapInArrow(write, INDEX), "index")
 
 
-def read_payloads(index: DataFrame, folder: str, gap_bytes: int = 64 << 10, range_bytes: int = 8 << 20) -> DataFrame:
+def read_payloads(index: DataFrame, steps: Steps, gap_bytes: int = 64 << 10, range_bytes: int = 8 << 20) -> DataFrame:
     """Read the records that ``index`` selects: size, digest, type and reference of every payload.
 
     For a revisit, size and digest are those of the page's full payload, as its record states them.
     """
 
+    folder = archive_folder(steps)
+
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, root = fs.FileSystem.from_uri(f"{folder}/archives")
+        store, root = fs.FileSystem.from_uri(folder)
         for batch in batches:
             places = list(zip(*(batch.column(i).to_pylist() for i in range(3))))
             rows, i = [], 0
@@ -158,6 +167,5 @@ def read_payloads(index: DataFrame, folder: str, gap_bytes: int = 64 << 10, rang
 
 def archive_round_trip(pages: DataFrame, work_dir: str | None = None, **options) -> DataFrame:
     """Archive all ``pages`` in a fresh shared folder and read every record back. No pages give no rows."""
-    folder = run_dir(pages.sparkSession, "warc", work_dir)
-    folder = folder if "://" in folder or folder.startswith("file:") else f"file://{folder}"
-    return read_payloads(write_archives(pages, folder, **options), folder)
+    steps = Steps(pages.sparkSession, "warc", work_dir)
+    return read_payloads(write_archives(pages, steps, **options), steps)
