@@ -7,9 +7,10 @@ Sets that share one are candidates, and each candidate pair is verified once, on
 * Rare first: frequencies are counted over the whole corpus into a sketch of fixed size, which
   is what the tasks need to agree on one order. Any order gives the same result.
 * Equal sets are joined as one class, so exact copies make no pairs.
-* Large groups of near copies are linked in chains first: sets that share one of their very
-  rarest n-grams are verified against their neighbour in size. Only pairs that these links leave
-  in different components are still looked for, so a group of n copies costs about n pairs, not n * n.
+* Large groups of near copies are linked through hubs first: of the sets that share a prefix n-gram,
+  the one with the most common n-grams is the least edited, and the others are verified against it.
+  Only pairs that these links leave in different components are still looked for, so a group of n
+  copies costs about n pairs, not n * n.
 * Suffix filter: the parity of a set's n-grams in 1,024 cells. Every cell that differs is an
   n-gram that only one of two sets has.
 """
@@ -22,7 +23,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from oscilla.llm.bytehash import BLANK, LOWER, mix, range_hash, running_hash, text_chunks, word_ranges
@@ -114,10 +115,11 @@ def signatures(texts: DataFrame, size: int, similarity: float) -> DataFrame:
                 grams, bounds = shingle_sets(data, offsets, size)
                 rank = ranks.value[grams & np.uint64((1 << SKETCH_BITS) - 1)].astype(np.uint64)
                 n = np.diff(bounds)
-                prefixes, identity, parity = [], np.zeros((len(n), 2), np.uint64), np.zeros((len(n), PARITY_WORDS * 64), np.uint8)
+                prefixes, common, identity, parity = [], np.zeros(len(n), np.int64), np.zeros((len(n), 2), np.uint64), np.zeros((len(n), PARITY_WORDS * 64), np.uint8)
                 for i, (a, b) in enumerate(zip(bounds[:-1].tolist(), bounds[1:].tolist())):
                     own = grams[a:b]
                     identity[i] = own.sum(dtype=np.uint64), mix(own).sum(dtype=np.uint64)
+                    common[i] = 1000 * rank[a:b].mean() if b > a else 0
                     keep = len(own) - int(np.ceil(similarity * len(own) - 1e-9)) + 1 if len(own) else 0
                     key = rank[a:b] << np.uint64(56) | own >> np.uint64(8)
                     if keep < len(own):
@@ -127,9 +129,9 @@ def signatures(texts: DataFrame, size: int, similarity: float) -> DataFrame:
                 cells = np.packbits(parity, axis=1).view(np.int64)
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0).slice(row, len(n)), pa.array(n), *(pa.array(np.ascontiguousarray(c).view(np.int64)) for c in identity.T), pa.array(prefixes, pa.list_(pa.int64())),
-                    pa.array(list(cells), pa.list_(pa.int64()))], ["doc_id", "n", "set_a", "set_b", "prefix", "parity"])
+                    pa.array(list(cells), pa.list_(pa.int64())), pa.array(common)], ["doc_id", "n", "set_a", "set_b", "prefix", "parity", "common"])
 
-    return texts.mapInArrow(sign, "doc_id long, n long, set_a long, set_b long, prefix array<long>, parity array<long>")
+    return texts.mapInArrow(sign, "doc_id long, n long, set_a long, set_b long, prefix array<long>, parity array<long>, common long")
 
 
 def _within_reach(similarity: float, small: Column, large: Column, shared: Column) -> Column:
@@ -151,7 +153,7 @@ def verified(pairs: DataFrame, texts: DataFrame, size: int, similarity: float) -
     percent = round(similarity * 100)
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(i, 256) for b in batches for i in range(0, len(b), 256)):
             left = [(g, b) for _, o, d in text_chunks(batch.column(2)) for g, b in [shingle_sets(d, o, size)]]
             right = [(g, b) for _, o, d in text_chunks(batch.column(3)) for g, b in [shingle_sets(d, o, size)]]
             sets = [[g[x:y] for g, b in side for x, y in zip(b[:-1].tolist(), b[1:].tolist())] for side in (left, right)]
@@ -168,15 +170,14 @@ def verified(pairs: DataFrame, texts: DataFrame, size: int, similarity: float) -
     return pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "text_a", "text_b").mapInArrow(verify, "a long, b long")
 
 
-def similar_groups(docs: DataFrame, size: int = 5, similarity: float = 0.8, chain: int = 4, id_col: str = "doc_id", text_col: str = "text",
+def similar_groups(docs: DataFrame, size: int = 5, similarity: float = 0.8, id_col: str = "doc_id", text_col: str = "text",
                    work_dir: str | None = None) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` of every row of ``docs``.
 
     Two texts link when the Jaccard similarity of their n-gram sets is ``similarity`` or more, and a
     component is what links connect; its id is its smallest ``doc_id``. Texts without words, null or
     empty, have no n-grams and link with nothing. ``doc_id`` must be unique where it is not null; a row
-    without an id stays alone with a null component. ``chain`` is how many of its rarest n-grams link
-    a set in chains; it affects speed only.
+    without an id stays alone with a null component.
     """
     steps = Steps(docs.sparkSession, "ngram_join", work_dir)
     saved, folder = steps.save, steps.folder
@@ -184,32 +185,30 @@ def similar_groups(docs: DataFrame, size: int = 5, similarity: float = 0.8, chai
     sets = saved(signatures(texts, size, similarity), "sets")
     classes = saved(sets.where("n > 0 AND doc_id IS NOT NULL").groupBy("set_a", "set_b", "n").agg(F.min("doc_id").alias("class")), "classes")
     unique = saved(sets.join(if_few(classes.select("class")),
-                             F.col("doc_id") == F.col("class"), "left_semi").select("doc_id", "n", "prefix", "parity"), "unique")
-
-    # Chains: neighbours in size among the sets that share one of their rarest n-grams.
-    rarest = unique.select("doc_id", "n", F.explode(F.slice("prefix", 1, chain)).alias("gram"))
-    shared = rarest.groupBy("gram").agg(F.count("*").alias("held")).where("held > 1")
-    rarest = rarest.join(shared, "gram")
-    # A very common n-gram is dealt to several chains, by another key for each n-gram.
-    deal = F.pmod(F.xxhash64("gram", "doc_id"), F.floor(F.col("held") / 10_000) + 1)
-    before = F.lag("doc_id").over(Window.partitionBy("gram", deal).orderBy("n", "doc_id"))
-    chained = rarest.select(F.col("doc_id").alias("a"), before.alias("b")).where("b IS NOT NULL")
-    chained = chained.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    chained = saved(verified(saved(_may_match(chained, unique, similarity), "chain_pairs"), texts, size, similarity), "chained")
-    grouped = saved(connected_components(chained, f"{folder}/chains"), "grouped")
-
-    # Pairs that the chains have left apart.
-    sizes = unique.join(grouped, F.col("doc_id") == F.col("node"), "left").select(
-        "doc_id", "n", "prefix", F.coalesce("component", "doc_id").alias("part"))
-    entries = sizes.select("doc_id", "n", "part", F.posexplode("prefix").alias("at", "gram"))
+                             F.col("doc_id") == F.col("class"), "left_semi").select("doc_id", "n", "prefix", "parity", "common"), "unique")
+
+    # Prefix n-grams that several sets share, and the hub of each.
+    entries = unique.select("doc_id", "n", "common", F.posexplode("prefix").alias("at", "gram"))
+    hubs = saved(entries.groupBy("gram").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.max("common").alias("common")).where("low < high")
+                 .select("gram", F.col("common").alias("most")), "shared")
+    entries = saved(entries.join(hubs, "gram"), "entries")
+    hubs = entries.where("common = most").groupBy("gram").agg(F.min("doc_id").alias("hub"))
+    spokes = entries.join(hubs, "gram").where("doc_id != hub").select(F.greatest("doc_id", "hub").alias("a"), F.least("doc_id", "hub").alias("b")).distinct()
+    spokes = saved(verified(saved(_may_match(spokes, unique, similarity), "spoke_pairs"), texts, size, similarity), "spokes")
+    grouped = saved(connected_components(spokes, f"{folder}/hubs"), "grouped")
+
+    # Pairs that the hubs have left apart.
+    entries = entries.select("doc_id", "n", "at", "gram").join(if_few(grouped), F.col("doc_id") == F.col("node"), "left").select(
+        "doc_id", "n", "at", "gram", F.coalesce("component", "doc_id").alias("part"))
     mixed = entries.groupBy("gram").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high").select("gram")
-    entries = saved(entries.join(saved(mixed, "mixed"), "gram", "left_semi"), "entries")
+    entries = saved(entries.join(mixed, "gram", "left_semi"), "mixed")
     most = entries.groupBy("gram", "part").count().groupBy("gram").agg(F.max_by("part", F.struct("count", "part")).alias("main"))
     x = entries.join(most, "gram").where("part != main").select("gram", *(F.col(c).alias(f"{c}_x") for c in ("doc_id", "n", "part", "at")))
+    # A pair passes at the first n-gram it shares, behind which both sets must hold all the others.
     left = F.least(F.col("n_x") - F.col("at_x"), F.col("n") - F.col("at"))
     near = x.join(entries, "gram").where(
         (F.col("part_x") != F.col("part")) & (F.least("n_x", "n") >= F.greatest("n_x", "n") * similarity - 1e-6)
-        & _within_reach(similarity, F.col("n_x"), F.col("n"), F.least("at_x", "at") + left))
+        & _within_reach(similarity, F.col("n_x"), F.col("n"), left))
     pairs = near.select(F.greatest("doc_id_x", "doc_id").alias("a"), F.least("doc_id_x", "doc_id").alias("b")).distinct()
     crossed = saved(verified(saved(_may_match(pairs, unique, similarity), "cross_pairs"), texts, size, similarity), "crossed")
     linked = connected_components(grouped.select(F.col("node").alias("a"), F.col("component").alias("b")).union(crossed), f"{folder}/links")
