@@ -45,7 +45,7 @@ def ema_horizon(span: float, resolution: float = DOUBLE_RESOLUTION) -> int:
 
 
 def with_ema(df: DataFrame, x: str, span: int | str, out: str, keys: Sequence[str] = SERIES_KEYS,
-             order: str = "date_time", horizon: int | None = None, max_span: int | None = None,
+             order: str = "date_time", max_span: int | None = None,
              row_number_col: str | None = None) -> DataFrame:
     """Add ``out`` = EMA of column ``x`` over each series' history.
 
@@ -59,12 +59,12 @@ def with_ema(df: DataFrame, x: str, span: int | str, out: str, keys: Sequence[st
         if max_span is None:
             raise ValueError("a span column needs max_span")
         alpha: Column = F.lit(2.0) / (F.col(span).cast("double") + F.lit(1.0))
-        n = horizon or ema_horizon(max_span)
+        n = ema_horizon(max_span)
     else:
         if span < 1:
             raise ValueError("EMA span must be at least 1")
         alpha = F.lit(2.0 / (span + 1.0))
-        n = horizon or ema_horizon(span)
+        n = ema_horizon(span)
     levels = max(0, math.ceil(math.log2(n)))
     tag = f"__ema_{out}"
     rn, prev, old = f"{tag}_rn", f"{tag}_prev", f"{tag}_old"
