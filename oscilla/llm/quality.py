@@ -82,6 +82,10 @@ def with_statistics(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         measure, ", ".join(["doc_id long", *(f"{s} double" for s in STATISTICS)]))
 
 
+#: A fit passes over its bounded sample hundreds of times, so the sample lies in few partitions.
+FIT_TASKS = 4
+
+
 @dataclass(frozen=True)
 class Rule:
     """A conjunction of ``(statistic, above, threshold)`` conditions and its weight."""
@@ -127,7 +131,8 @@ def fit_rules(labelled: DataFrame, trees: int = 12, depth: int = 3, lasso: float
 
     With one label only, or no rows, every text gets that label's score, or 0.5.
     """
-    rows = VectorAssembler(inputCols=STATISTICS, outputCol="features").transform(labelled).select("label", "features", *STATISTICS).cache()
+    rows = VectorAssembler(inputCols=STATISTICS, outputCol="features").transform(labelled).select("label", "features", *STATISTICS)
+    rows = rows.repartition(FIT_TASKS).cache()
     counts = {r["label"]: r["n"] for r in rows.groupBy("label").agg(F.count("*").alias("n")).collect()}
     good, bad = counts.get(1.0, 0), counts.get(0.0, 0)
     if not good or not bad:

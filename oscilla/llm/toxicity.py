@@ -181,5 +181,5 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame, max_labelled: int = 20_
     sample = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled)
     taught = texts.join(F.broadcast(sample), "doc_id")
     terms = docs.sparkSession.sparkContext.broadcast(learn_lexicon(taught, Steps(docs.sparkSession, "toxicity", work_dir)))
-    score = _fit(with_counts(taught, terms, window).join(sample, "doc_id").cache())
+    score = _fit(with_counts(taught, terms, window).join(sample, "doc_id").repartition(4).cache())
     return with_counts(texts, terms, window).select("doc_id", score.alias("score"))
