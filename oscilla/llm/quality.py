@@ -14,9 +14,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -82,7 +81,7 @@ def with_statistics(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         measure, ", ".join(["doc_id long", *(f"{s} double" for s in STATISTICS)]))
 
 
-#: A fit passes over its bounded sample hundreds of times, so the sample lies in few partitions.
+#: Trees are grown in several passes over a bounded sample, so the sample lies in few partitions.
 FIT_TASKS = 4
 
 
@@ -126,10 +125,30 @@ class RuleModel:
         return 1 / (1 + F.exp(-total))
 
 
+def lasso_weights(held: np.ndarray, label: np.ndarray, penalty: float, passes: int = 3000) -> np.ndarray:
+    """The intercept and one weight a column of ``held`` that minimise the logistic loss plus ``penalty`` times the absolute weights.
+
+    Accelerated proximal gradient steps: each moves down the loss, then pulls the weights towards zero.
+    """
+    x = np.column_stack((np.ones(len(held)), held))
+    pace = 4 * len(x) / np.linalg.eigvalsh(x.T @ x)[-1]
+    weights = ahead = np.zeros(x.shape[1])
+    for i in range(passes):
+        error = 1 / (1 + np.exp(-(x @ ahead))) - label
+        moved = ahead - pace * (error @ x) / len(x)
+        moved[1:] = np.sign(moved[1:]) * np.maximum(np.abs(moved[1:]) - pace * penalty, 0)
+        ahead, last = moved + i / (i + 3) * (moved - weights), weights
+        weights = moved
+        if np.abs(weights - last).max() < 1e-6:
+            break
+    return weights
+
+
 def fit_rules(labelled: DataFrame, trees: int = 12, depth: int = 3, lasso: float = 0.002, seed: int = 7) -> RuleModel:
     """Fit a model to rows with the statistics and a 0/1 ``label``.
 
-    With one label only, or no rows, every text gets that label's score, or 0.5.
+    The rows are a bounded sample: trees are grown by Spark, and which rules hold for which row is small
+    enough to weigh the rules in one place. With one label only, or no rows, every text gets that label's score, or 0.5.
     """
     rows = VectorAssembler(inputCols=STATISTICS, outputCol="features").transform(labelled).select("label", "features", *STATISTICS)
     rows = rows.repartition(FIT_TASKS).cache()
@@ -141,12 +160,10 @@ def fit_rules(labelled: DataFrame, trees: int = 12, depth: int = 3, lasso: float
     rules = tree_rules(forest.toDebugString)
     if not rules:
         return RuleModel(float(np.log(good / bad)), ())
-    held = array_to_vector(F.array(*(r.column() for r in rules)))
-    model = LogisticRegression(elasticNetParam=1.0, regParam=lasso, maxIter=100, standardization=False).fit(
-        rows.select("label", held.alias("features")))
+    held = rows.select("label", *(r.column().cast("tinyint").alias(f"rule_{i}") for i, r in enumerate(rules))).toPandas().to_numpy(float)
     rows.unpersist()
-    return RuleModel(float(model.intercept), tuple(
-        Rule(r.conditions, float(w)) for r, w in zip(rules, model.coefficients.toArray()) if w))
+    intercept, *weights = lasso_weights(held[:, 1:], held[:, 0], lasso).tolist()
+    return RuleModel(intercept, tuple(Rule(r.conditions, w) for r, w in zip(rules, weights) if w))
 
 
 def score_quality(docs: DataFrame, labelled: DataFrame, max_labelled: int = 20_000) -> DataFrame:
