@@ -15,7 +15,6 @@ from oscilla.functions.prices import nan_to_null
 from oscilla.functions.time import instant_lit
 from oscilla.operators.indicators import align_indicators as attach_stored, indicator_rows
 from oscilla.operators.rolling import series_tail
-from oscilla.operators.segmented import series_indicator_rows
 from oscilla.plans import defaults as P
 from oscilla.plans.bars import CLEAN_BARS_CTE, clean, raw_bars
 from oscilla.plans.revisions import MERGED_COLUMNS, current_bars, merged_sql_cte
@@ -68,33 +67,20 @@ def refresh_rows(bars_raw: DataFrame, as_of: datetime | str, k: int = P.K_LEN, d
     return _stamp(tail, as_of)
 
 
-def backfill_rows(raw: DataFrame, run_time: datetime | str, segment_buckets: int | str | None = "auto",
-                  hot_rows: int | None = None) -> DataFrame:
-    """Cleaned bars of every series with slowd, cci3, cci9 over full history, stamped.
-
-    By default series longer than ``hot_rows`` are computed in parallel time
-    segments (same results); ``segment_buckets`` None keeps one task per
-    series, a number segments every series.
-    """
-    kept = clean(distinct_bars(raw, cluster_by_series=segment_buckets is None))
-    if segment_buckets == "auto" and hot_rows is not None:
-        from oscilla.operators.segmented import series_indicator_rows as rows_for
-        rows = rows_for(kept, P.K_LEN, P.D_LEN, P.CCI_SHORT, P.CCI_LONG, "auto", hot_rows=hot_rows)
-        return _stamp(rows, run_time)
-    rows = series_indicator_rows(kept, P.K_LEN, P.D_LEN, P.CCI_SHORT, P.CCI_LONG, segment_buckets)
-    return _stamp(rows, run_time)
+def backfill_rows(raw: DataFrame, run_time: datetime | str) -> DataFrame:
+    """Cleaned bars of every series with slowd, cci3, cci9 over full history, stamped."""
+    return _stamp(full_history_rows(clean(distinct_bars(raw, cluster_by_series=True))), run_time)
 
 
 def full_history_rows(bars: DataFrame) -> DataFrame:
-    """slowd, cci3, cci9 of every distinct bar over full history, no cleaning."""
+    """slowd, cci3, cci9 of every bar over full history."""
     return indicator_rows(bars, P.K_LEN, P.D_LEN, P.CCI_SHORT, P.CCI_LONG)
 
 
 # --- backfill, refresh and repair --------------------------------------------
 
 def backfill_indicators(spark: SparkSession, folder: str, run_time: datetime | str = P.RUN_TIME,
-                        out: str | None = None, segment_buckets: int | str | None = "auto",
-                        hot_rows: int | None = None) -> DataFrame:
+                        out: str | None = None) -> DataFrame:
     """Full-history backfill of every series, exported as one CSV per series.
 
     Returns the export read back. A series whose bars are all dropped by the
@@ -102,7 +88,7 @@ def backfill_indicators(spark: SparkSession, folder: str, run_time: datetime | s
     """
     path = out or run_dir(spark, "backfill_indicators")
     raw = raw_bars(spark, folder)
-    rows = backfill_rows(raw, run_time, segment_buckets, hot_rows)
+    rows = backfill_rows(raw, run_time)
     export_series_csv(rows, path, series=raw.select(*SERIES_KEYS).distinct())
     return read_series_csv(spark, path).select(*STORE_COLUMNS)
 

@@ -124,10 +124,6 @@ def scan_series_catalog(catalog: DataFrame, bars: DataFrame) -> DataFrame:
 
 
 
-# Catalog rows are plan parameters (one read per catalogued table); refuse absurd catalogs.
-MAX_CATALOG_TABLES = 100_000
-
-
 def read_series_tables(spark, catalog: DataFrame, location: str, fmt: str = "parquet",
                        enabled_only: bool = True) -> DataFrame:
     """Bars stored as one table per series, as the catalog names them, in one long frame.
@@ -139,9 +135,7 @@ def read_series_tables(spark, catalog: DataFrame, location: str, fmt: str = "par
     driver because it determines which tables the plan scans.
     """
     rows = catalog.where(F.col("enabled")) if enabled_only else catalog
-    entries = rows.dropDuplicates(["symbol", "timeframe"]).limit(MAX_CATALOG_TABLES + 1).collect()
-    if len(entries) > MAX_CATALOG_TABLES:
-        raise ValueError("catalog names too many tables")
+    entries = rows.dropDuplicates(["symbol", "timeframe"]).collect()
     out = None
     for e in entries:
         raw = spark.read.format(fmt).load(f"{location.rstrip('/')}/{e['schema_name']}/{e['bar_table']}")

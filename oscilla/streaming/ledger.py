@@ -14,10 +14,6 @@ from pyspark.sql import functions as F
 
 from oscilla.sinks.batchlog import append_batch, read_batches
 
-# Days a single micro-batch may touch before the ledger check is refused; a
-# batch spanning more should be split with maxFilesPerTrigger.
-MAX_DAYS_PER_BATCH = 10_000
-
 
 def with_day(df: DataFrame, ts: str = "ts") -> DataFrame:
     return df.withColumn("day", F.date_format(F.col(ts), "yyyy-MM-dd"))
@@ -25,10 +21,7 @@ def with_day(df: DataFrame, ts: str = "ts") -> DataFrame:
 
 def batch_days(df: DataFrame) -> list[str]:
     """Distinct days of a micro-batch; bounded by the calendar, used for partition pruning."""
-    days = [r[0] for r in df.select("day").distinct().limit(MAX_DAYS_PER_BATCH + 1).collect()]
-    if len(days) > MAX_DAYS_PER_BATCH:
-        raise ValueError("micro-batch spans too many days; lower maxFilesPerTrigger")
-    return days
+    return df.agg(F.collect_set("day")).first()[0]
 
 
 def read_ledger(spark: SparkSession, root: str, days: list[str] | None = None,
@@ -45,7 +38,7 @@ def accept(batch: DataFrame, batch_id: int, root: str, schema: str) -> DataFrame
 
     ``batch`` must have ``tick_id`` and ``day`` columns; ``schema`` is the
     DDL of the ledger columns (including ``day`` and ``batch``). Rows are
-    clustered by day before the write, so each day of a batch is one file.
+    gathered by day before the write, and a day with many ticks is split over several tasks.
     The returned rows are persisted for the rest of the micro-batch (the
     caller releases them with ``unpersist()``); a replayed batch that had
     already committed gets its committed rows back instead.
@@ -56,7 +49,7 @@ def accept(batch: DataFrame, batch_id: int, root: str, schema: str) -> DataFrame
     earlier = read_ledger(spark, root, days, batch_id - 1, schema)
     kept = fresh if earlier is None else fresh.join(
         earlier.select("tick_id", "day"), ["tick_id", "day"], "left_anti")
-    out = kept.withColumn("batch", F.lit(batch_id).cast("long")).repartition("day").persist()
+    out = kept.withColumn("batch", F.lit(batch_id).cast("long")).hint("rebalance", "day").persist()
     attempt = append_batch(out, root, batch_id, partition_by=("day",))
     fresh.unpersist()
     if attempt is None:

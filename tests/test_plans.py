@@ -20,14 +20,3 @@ def test_ticks_to_indicators_shuffles_ticks_once(spark, sf001):
     # dedup of ticks, the per-bucket partial aggregate, and the series clustering
     assert plan.count("Exchange") == 3
     assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
-
-
-def test_segment_windows_have_one_exchange_above_the_union(spark, sf001):
-    from oscilla.operators.segmented import segmented_indicator_rows
-    plan = _plan(segmented_indicator_rows(series_bars(spark, sf001), segment_buckets=16))
-    lines = plan.split("\n")
-    unions = [i for i, line in enumerate(lines) if line.strip().lstrip(":+- ").startswith("Union")]
-    assert unions
-    for i in unions:
-        above = " ".join(lines[max(0, i - 3):i])
-        assert "Exchange hashpartitioning(symbol" in above and "REPARTITION_BY_COL" in above

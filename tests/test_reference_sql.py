@@ -104,12 +104,3 @@ def test_stream_indicators_final_store(spark, sf001, con):
     WHERE NOT EXISTS (SELECT 1 FROM upd u WHERE u.symbol = s.symbol AND u.timeframe = s.timeframe AND u.date_time = s.date_time)
     UNION ALL SELECT * FROM upd"""
     assert_same(got.select("symbol", "timeframe", "date_time", "slowd", "cci3", "cci9"), con, sql)
-
-
-def test_segmented_jobs_match_reference_sql(spark, sf001, con):
-    assert_same(TK.ticks_to_indicators(spark, sf001, segment_buckets=8), con, TK.TICKS_TO_INDICATORS_SQL)
-    assert_same(ST.backfill_indicators(spark, sf001, segment_buckets=8), con, ST.BACKFILL_INDICATORS_SQL)
-
-
-def test_backfill_with_hot_series_matches_reference_sql(spark, sf001, con):
-    assert_same(ST.backfill_indicators(spark, sf001, hot_rows=300), con, ST.BACKFILL_INDICATORS_SQL)
