@@ -17,7 +17,7 @@ import pyarrow as pa
 
 BASE = 0x9E3779B97F4A7C15 | 1
 MASK = (1 << 64) - 1
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 18
 
 _powers = np.ones(1, np.uint64)
 _inverse = np.ones(1, np.uint64)

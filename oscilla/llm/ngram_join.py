@@ -85,7 +85,7 @@ def frequency_ranks(texts: DataFrame, size: int) -> np.ndarray:
                 grams, _ = shingle_sets(data, offsets, size)
                 waiting.append((grams & np.uint64(cells - 1)).astype(np.int32))
                 held += len(grams)
-                if held > 2_000_000:
+                if held > 500_000:
                     add()
                     waiting, held = [], 0
         add()
