@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from oscilla.llm.bytehash import BLANK, LOWER, mix, range_hash, running_hash, text_chunks, word_ranges
 from oscilla.llm.components import connected_components
-from oscilla.llm.steps import Steps, if_few, without
+from oscilla.llm.steps import Steps, if_few, small_batches, without
 
 SKETCH_BITS = 22
 BLOCK_BITS = 16
@@ -100,7 +100,9 @@ def frequency_ranks(texts: DataFrame, size: int) -> np.ndarray:
     kind = "block int, part int, counts binary"
     parts = texts.select("text").mapInArrow(count, kind).groupBy("block", "part").applyInPandas(add_up, kind)
     total = np.zeros(cells, np.int64)
-    for row in parts.groupBy("block").applyInPandas(add_up, kind).collect():
+    with small_batches(texts.sparkSession):
+        counted = parts.groupBy("block").applyInPandas(add_up, kind).collect()
+    for row in counted:
         total[row["block"] * block:(row["block"] + 1) * block] = np.frombuffer(row["counts"], "<u4")
     return np.minimum(255, 8 * np.log2(total + 1)).astype(np.uint8)
 

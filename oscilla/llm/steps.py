@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +13,21 @@ from oscilla.session import run_dir
 #: Rows of a few numbers each that may be sent to every executor; at most some tens of megabytes.
 FEW_ROWS = 1_000_000
 
+#: Bytes of rows that reach a Python task at a time. Texts vary in length, so a number of rows would not bound memory.
+BATCH_BYTES = "4m"
+
+
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """While open, jobs hand rows to Python tasks in batches of about ``BATCH_BYTES``."""
+    key = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(key)
+    spark.conf.set(key, BATCH_BYTES)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
 
 class Steps:
     """A fresh shared folder for one run of a job. What is saved there survives a lost executor."""
@@ -19,7 +37,8 @@ class Steps:
 
     def save(self, rows: DataFrame, name: str) -> DataFrame:
         """Write ``rows`` and read them back."""
-        rows.write.parquet(f"{self.folder}/{name}")
+        with small_batches(self.spark):
+            rows.write.parquet(f"{self.folder}/{name}")
         return self.spark.read.parquet(f"{self.folder}/{name}")
 
 
