@@ -90,11 +90,13 @@ def frequency_ranks(texts: DataFrame, size: int) -> np.ndarray:
                     waiting, held = [], 0
         add()
         if seen.any():
-            yield pa.RecordBatch.from_arrays([pa.array(range(cells // block), pa.int32()), pa.array([TaskContext.get().partitionId() % 64] * (cells // block), pa.int32()),
-                                              pa.array([seen[i:i + block].astype("<u4").tobytes() for i in range(0, cells, block)])], ["block", "part", "counts"])
+            part = pa.array([TaskContext.get().partitionId() % 64], pa.int32())
+            for i in range(0, cells, block):
+                yield pa.RecordBatch.from_arrays([pa.array([i // block], pa.int32()), part, pa.array([seen[i:i + block].tobytes()])], ["block", "part", "counts"])
 
     def add_up(rows: pd.DataFrame) -> pd.DataFrame:
-        total = sum(np.frombuffer(c, "<u4").astype(np.int64) for c in rows["counts"])
+        # A task's own counts take one byte each, sums take four.
+        total = sum(np.frombuffer(c, np.uint8 if len(c) == block else "<u4").astype(np.int64) for c in rows["counts"])
         return pd.DataFrame({"block": rows["block"][:1], "part": 0, "counts": [np.minimum(total, 0xFFFFFFFF).astype("<u4").tobytes()]})
 
     kind = "block int, part int, counts binary"
