@@ -19,8 +19,9 @@ import pyarrow as pa
 
 from oscilla.llm.bytehash import range_hash, running_hash, text_chunks
 
-#: Slots of a worker's table of pieces. It starts anew when half full, which bounds its memory.
-SLOTS = 1 << 23
+#: Slots of a worker's table of pieces. It starts anew when half full, which bounds its memory;
+#: only a text that has more pieces by itself gets a larger table.
+SLOTS = 1 << 21
 
 #: One bit for each kind of byte that decides where a text can be cut.
 _BLANK, _VISIBLE, _LEAD, _TAIL, _LETTER, _PUNCTUATION = (1 << i for i in range(6))
@@ -73,22 +74,23 @@ class PieceEncoder:
         self.tokenizer.encode_special_tokens = True  # the names of special tokens are ordinary text
         self._forget()
 
-    def _forget(self) -> None:
-        self.keys = np.zeros(SLOTS, np.uint64)
-        self.at = np.zeros(SLOTS, np.int32)
-        self.count = np.zeros(SLOTS, np.int32)
+    def _forget(self, pieces: int = 0) -> None:
+        self.slots = max(SLOTS, 1 << (2 * pieces).bit_length())
+        self.keys = np.zeros(self.slots, np.uint64)
+        self.at = np.zeros(self.slots, np.int32)
+        self.count = np.zeros(self.slots, np.int32)
         self.flat = np.zeros(1 << 20, np.uint32)
         self.used = self.known = 0
 
     def _find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The slot of each key, and the indexes of the keys that have none yet."""
-        slot = (keys & np.uint64(SLOTS - 1)).astype(np.int64)
+        slot = (keys & np.uint64(self.slots - 1)).astype(np.int64)
         held = self.keys[slot]
         open_ = np.flatnonzero(held != keys)
         missing = [open_[held[open_] == 0]]
         open_ = open_[held[open_] != 0]
         while len(open_):
-            slot[open_] = (slot[open_] + 1) & (SLOTS - 1)
+            slot[open_] = (slot[open_] + 1) & (self.slots - 1)
             held = self.keys[slot[open_]]
             missing.append(open_[held == 0])
             open_ = open_[(held != keys[open_]) & (held != 0)]
@@ -114,7 +116,7 @@ class PieceEncoder:
         at = self.used + np.cumsum(count) - count
         self.used += total
         self.known += len(keys)
-        slot, left = (keys & np.uint64(SLOTS - 1)).astype(np.int64), np.arange(len(keys))
+        slot, left = (keys & np.uint64(self.slots - 1)).astype(np.int64), np.arange(len(keys))
         while len(left):
             free = left[self.keys[slot[left]] == 0]
             self.keys[slot[free]] = keys[free]  # of several that want one slot, one gets it
@@ -122,7 +124,7 @@ class PieceEncoder:
             self.at[slot[left[won]]] = at[left[won]]
             self.count[slot[left[won]]] = count[left[won]]
             left = left[~won]
-            slot[left] = (slot[left] + 1) & (SLOTS - 1)
+            slot[left] = (slot[left] + 1) & (self.slots - 1)
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts end to end, and where each text's ids start (one more than texts)."""
@@ -131,8 +133,8 @@ class PieceEncoder:
         cuts = piece_starts(data, offsets)
         start, end = cuts[:-1], cuts[1:]
         key = range_hash(running_hash(data), start, end) | np.uint64(1 << 63)  # never 0, which marks a free slot
-        if self.known + len(key) > SLOTS // 2:
-            self._forget()
+        if self.known + len(key) > self.slots // 2:
+            self._forget(len(key))
         slot, missing = self._find(key)
         if len(missing):
             new, first = np.unique(key[missing], return_index=True)

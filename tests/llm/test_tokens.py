@@ -7,11 +7,12 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
+from oscilla.llm import tokens
 from oscilla.llm.packing import best_fit_decreasing, pack_documents
 from oscilla.llm.token_store import token_digests, write_token_store
 from oscilla.llm.tokens import encode_column, tokenizer_file
 from oscilla.session import run_dir
-from tests.llm.texts import DOCS, documents
+from tests.llm.texts import DOCS, documents, words
 
 
 def _encode(text: str, end: int) -> list[int]:
@@ -34,6 +35,14 @@ def test_pieces_encode_like_whole_texts():
     assert [found[i] for i in range(len(texts))] == [[*tokenizer.encode(t, add_special_tokens=False).ids, 2] for t in texts]
 
 
+def test_a_text_with_more_pieces_than_the_table_is_encoded_whole(monkeypatch):
+    monkeypatch.setattr(tokens, "SLOTS", 64)
+    own, tokenizer = tokens.PieceEncoder(tokenizer_file()), Tokenizer.from_file(tokenizer_file())
+    for text in (" ".join(words(7, 500)), "a few more", " ".join(words(8, 90))):
+        data = np.frombuffer(text.encode(), np.uint8)
+        assert own.encode(data, np.array([0, len(data)]))[0].tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_store_round_trip(spark):
     path = f"{run_dir(spark, 'test')}/ids"
     rows = documents()
