@@ -11,6 +11,10 @@ with the smallest hash. So the sort is confined to anchors, about one position i
 3. Members that differ are refined position by position: positions equal over 50 bytes share a
    bucket, buckets are split by the bucket of the position 50 bytes later, and the new buckets
    by those 100 bytes later. Positions left alone are settled on the way.
+
+One task refines all members of a bucket of up to ``TOGETHER``. The members of a larger one, such as
+the anchor at the edge of a passage that many documents share, stay where they are: each gives its
+strings as rows, and Spark counts those.
 """
 
 from __future__ import annotations
@@ -30,6 +34,9 @@ LENGTH, GRAM = 200, 100
 SIDE = LENGTH - GRAM
 WIDTH = GRAM + 2 * SIDE
 
+#: Members of one bucket that a task refines at once, at some 10 KB each.
+TOGETHER = 5000
+
 
 def _least_of(values: np.ndarray, n: int) -> np.ndarray:
     """Smallest of every ``n`` neighbouring values."""
@@ -67,20 +74,25 @@ def _buckets(keys: np.ndarray, open_: np.ndarray) -> np.ndarray:
     return out
 
 
+def _aligned(around: list[bytes], before: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Running hash of all members, padded to ``WIDTH`` bytes with the anchor at ``SIDE``; start of every string of ``length`` bytes, and whether it is text."""
+    size = np.fromiter(map(len, around), np.int64, len(around))
+    shift = SIDE - before
+    data = np.frombuffer(b"".join(b"\0" * s + a + b"\0" * (WIDTH - s - len(a)) for s, a in zip(shift.tolist(), around)), np.uint8)
+    column = np.arange(WIDTH - length + 1)
+    inside = (column >= shift[:, None]) & (column + length <= (shift + size)[:, None])
+    return running_hash(data), np.arange(len(around))[:, None] * WIDTH + column, inside
+
+
 def refine(anchor: np.ndarray, around: list[bytes], before: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """First and last position, from each anchor on, of a ``LENGTH``-byte string that another member of its bucket has.
 
     ``around`` is the text from ``before`` bytes ahead of the anchor on. Without such a string both are 0.
     """
     quarter, n = LENGTH // 4, len(around)
-    size = np.fromiter(map(len, around), np.int64, n)
-    shift = SIDE - before
-    data = np.frombuffer(b"".join(b"\0" * s + a + b"\0" * (WIDTH - s - len(a)) for s, a in zip(shift.tolist(), around)), np.uint8)
-    column = np.arange(WIDTH - quarter + 1)
-    at = np.arange(n)[:, None] * WIDTH + column
-    inside = (column >= shift[:, None]) & (column + quarter <= (shift + size)[:, None])
-    own = mix(anchor.view(np.uint64))[:, None] + mix(column.astype(np.uint64))
-    bucket = _buckets(range_hash(running_hash(data), at, at + quarter) ^ own, inside)
+    h, at, inside = _aligned(around, before, quarter)
+    own = mix(anchor.view(np.uint64))[:, None] + mix(np.arange(at.shape[1], dtype=np.uint64))
+    bucket = _buckets(range_hash(h, at, at + quarter) ^ own, inside)
     for step in (quarter, 2 * quarter):
         here, later = bucket[:, :-step], bucket[:, step:]
         bucket = _buckets(here * np.int64(n * WIDTH) + later, (here >= 0) & (later >= 0))
@@ -137,7 +149,28 @@ def _refined(members: DataFrame, run: int = 3000) -> DataFrame:
     return members.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(work, "anchor long, around long, low long, high long")
 
 
-def repeated_spans(texts: DataFrame, steps: Steps) -> DataFrame:
+def _counted(members: DataFrame, steps: Steps, run: int = 1000) -> DataFrame:
+    """The same as ``_refined`` gives, without bringing the members of a bucket together."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(0, len(batch), run):
+                rows = batch.slice(i, run)
+                h, at, inside = _aligned(rows.column(2).to_pylist(), rows.column(3).to_numpy().astype(np.int64), LENGTH)
+                member, column = np.nonzero(inside)
+                start = at[member, column]
+                string = range_hash(h, start, start + LENGTH) ^ mix(column.astype(np.uint64))
+                of = pa.array(member)
+                yield pa.RecordBatch.from_arrays([rows.column(0).take(of), rows.column(1).take(of), pa.array(string.view(np.int64)),
+                                                  pa.array((column - SIDE).astype(np.int16))], ["anchor", "around", "string", "low"])
+
+    strings = members.mapInArrow(cut, "anchor long, around long, string long, low short")
+    repeated = steps.save(strings.groupBy("anchor", "string").agg(F.count("*").alias("held")).where("held > 1").drop("held"), "strings")
+    return strings.join(if_few(repeated), ["anchor", "string"], "left_semi").groupBy("anchor", "around").agg(
+        F.min("low").cast("long").alias("low"), (F.max("low") + LENGTH).cast("long").alias("high"))
+
+
+def repeated_spans(texts: DataFrame, steps: Steps, together: int = TOGETHER) -> DataFrame:
     """``doc_id`` and ``spans`` (start and end bytes, overlapping ones included) of repeated text."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -153,9 +186,11 @@ def repeated_spans(texts: DataFrame, steps: Steps) -> DataFrame:
     places = steps.save(places.join(shared, "anchor", "left_semi"), "open")
     kinds = steps.save(places.groupBy("anchor", "around").agg(F.count("*").alias("copies"), F.min(F.struct("doc_id", "at")).alias("one"),
                                                          F.min("before").alias("before"), F.min("after").alias("after")), "kinds")
-    split = kinds.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1").select("anchor")
-    wanted = steps.save(kinds.join(split, "anchor", "left_semi").select("one.doc_id", "one.at", "anchor", "around"), "wanted")
-    refined = _refined(_members(texts, wanted))
+    split = steps.save(kinds.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1"), "split")
+    wanted = steps.save(kinds.join(split.select("anchor"), "anchor", "left_semi").select("one.doc_id", "one.at", "anchor", "around"), "wanted")
+    large = if_few(split.where(F.col("kinds") > together).select("anchor"))
+    members = steps.save(_members(texts, wanted), "members")
+    refined = _refined(members.join(large, "anchor", "left_anti")).union(_counted(members.join(large, "anchor", "left_semi"), steps))
     whole = kinds.where("copies > 1 AND before + after >= %d" % LENGTH).select(
         "anchor", "around", F.negative("before").cast("long").alias("low"), F.col("after").cast("long").alias("high"))
     reach = steps.save(whole.union(refined.join(whole, ["anchor", "around"], "left_anti")), "reach")
@@ -163,7 +198,8 @@ def repeated_spans(texts: DataFrame, steps: Steps) -> DataFrame:
         F.collect_set(F.struct((F.col("at") + F.col("low")).alias("start"), (F.col("at") + F.col("high")).alias("end"))).alias("spans"))
 
 
-def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", work_dir: str | None = None) -> DataFrame:
+def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", work_dir: str | None = None,
+                    together: int = TOGETHER) -> DataFrame:
     """Remove every byte that a 200-byte string covers which also starts anywhere else in ``docs``.
 
     One row for each input row: ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (maximal removed runs),
@@ -173,7 +209,7 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     steps = Steps(docs.sparkSession, "repeated_spans", work_dir)
-    spans = steps.save(repeated_spans(texts, steps), "spans")
+    spans = steps.save(repeated_spans(texts, steps, together), "spans")
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

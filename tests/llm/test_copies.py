@@ -60,8 +60,9 @@ def test_repeated_strings_match_brute_force(spark):
                 gone[i:i + 200] = b"\1" * 200
         kept = bytes(b for b, g in zip(text, gone) if not g)
         expected.append((doc_id, len(text), sum(gone), len(re.findall(b"\1+", gone)), kept))
-    found = without_repeats(spark.createDataFrame(rows, DOCS)).drop("kept_sha256").collect()
-    assert sorted((*r[:4], bytes(r["kept"])) for r in found) == sorted(expected)
+    for options in ({}, {"together": 2}):  # a bucket refined by one task, and one whose members stay apart
+        found = without_repeats(spark.createDataFrame(rows, DOCS), **options).drop("kept_sha256").collect()
+        assert sorted((*r[:4], bytes(r["kept"])) for r in found) == sorted(expected)
 
 
 def test_empty_tables_give_no_rows(spark):
