@@ -4,6 +4,7 @@ Pages of one host share a template, so the container that holds the article has
 path of tags and classes on most of them. Every page scores its own containers and votes
 for one generalised path; the votes are added up per host in Spark; then every page is
 extracted again with its host's winning path. A page that lacks it uses its own container.
+Titles and leads often stand outside that container, so every page widens it to its whole article.
 """
 
 from __future__ import annotations
@@ -49,6 +50,7 @@ class Page:
     def __init__(self, source: str):
         self.paths = ["html"]
         self.parents = [-1]
+        self.tags = ["html"]
         self.blocks: list[tuple[int, str, int]] = []  # container, text, characters inside links
         self._text: list[str] = []
         self._linked = 0
@@ -107,6 +109,7 @@ class Page:
         if tag in CONTAINERS and not skip:
             words = _WORDS.findall(names)
             self.parents.append(container)
+            self.tags.append(tag)
             self.paths.append(f"{self.paths[container]}>{tag}{'.' + '-'.join(words) if words else ''}")
             container = len(self.paths) - 1
         if tag in CONTAINERS or tag in SKIPPED or skip and not skipped or tag == self._open[-1][0]:
@@ -131,10 +134,26 @@ class Page:
                 at = i
         return at, score[at]
 
+    def _whole(self, at: int, plain: list[int]) -> int:
+        """The outermost article or main around ``at``; without one, the outermost container that adds more than links."""
+        named, prose = None, at
+        while at >= 0:
+            if self.tags[at] in ("article", "main"):
+                named = at
+            if plain[at] > plain[prose]:
+                prose = at
+            at = self.parents[at]
+        return prose if named is None else named
+
     def text(self, path: str | None) -> str:
-        """Text of all containers at ``path``, in page order; of the page's own best one if it has none."""
+        """Text of the articles around all containers at ``path``, in page order; around the page's own best one if it has none."""
+        plain = [0] * len(self.paths)
+        for container, text, linked in self.blocks:
+            plain[container] += len(text) - 2 * linked
+        for i in range(len(plain) - 1, 0, -1):
+            plain[self.parents[i]] += plain[i]
         inside = [False] * len(self.paths)
-        chosen = {i for i, p in enumerate(self.paths) if p == path} or {self.best()[0]}
+        chosen = {self._whole(i, plain) for i in [i for i, p in enumerate(self.paths) if p == path] or [self.best()[0]]}
         for i in range(len(inside)):
             inside[i] = i in chosen or i > 0 and inside[self.parents[i]]
         return " ".join(text for container, text, _ in self.blocks if inside[container])

@@ -29,3 +29,13 @@ def test_main_text_leaves_furniture_out(spark):
     found = {r["page_id"]: (r["text"], r["n_chars"]) for r in main_text(spark.createDataFrame(rows, PAGES)).collect()}
     text = "Tom & Ann First line goes on. one two"
     assert found == {**{i: (text, len(text)) for i in range(4)}, 10: ("", 0), 11: ("", 0), 12: ("just a < b text", 15)}
+
+
+def test_main_text_keeps_title_and_lead_outside_the_body_container(spark):
+    body = "A long body. " * 40
+    inner = f'<h1>Title</h1><p>Lead</p><div class="entry-content">{body}</div>'
+    links = '<div><a href="/a">One of many links</a></div>'
+    rows = [(1, "http://a.example/1", f"<body>{links}<article>{inner}</article></body>"), (2, "http://b.example/1", f'<body>{links}<div class="post">{inner}</div></body>'),
+            *((i, f"http://b.example/{i}", f'<body><div class="post"><div class="entry-content">{body}</div></div></body>') for i in (3, 4))]
+    found = {r["page_id"]: r["text"] for r in main_text(spark.createDataFrame(rows, PAGES)).collect()}
+    assert found == {1: "Title Lead " + body.strip(), 2: "Title Lead " + body.strip(), 3: body.strip(), 4: body.strip()}
