@@ -35,12 +35,14 @@ INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "dat
           "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
 #: Elements without an end tag.
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
-#: Words in a class, id or role that mark page furniture.
+#: Words in a class, id or role that mark page furniture, or a layout element that has room for some.
 FURNITURE = {"ad", "ads", "advert", "advertisement", "advertising", "adverts", "alert", "banner", "breadcrumb", "breadcrumbs", "comment",
              "comments", "consent", "cookie", "cookies", "disqus", "footer", "gdpr", "masthead", "menu", "modal", "nav", "navbar",
              "navigation", "newsletter", "notice", "notices", "notification", "pagination", "popup", "promo", "promotion", "recommended",
              "related", "replies", "respond", "share", "sharing", "sidebar", "signup", "social", "sponsor", "sponsored", "subscribe",
              "toolbar", "topbar", "widget"}
+#: Those that mark readers' replies, which can be longer than the article.
+REPLIES = {"comment", "comments", "disqus", "replies", "respond"}
 _WORDS = re.compile(r"[a-z]+")
 
 
@@ -51,11 +53,14 @@ class Page:
         self.paths = ["html"]
         self.parents = [-1]
         self.tags = ["html"]
+        self._marked: dict[int, bool] = {}  # containers named like furniture, and whether like replies
         self.blocks: list[tuple[int, str, int]] = []  # container, text, characters inside links
         self._text: list[str] = []
         self._linked = 0
         self._open: list[tuple[str, int, bool]] = [("html", 0, False)]  # tag, container, skipped
         self._read(source)
+        if self._marked:
+            self._drop_furniture()
 
     def _flush(self) -> None:
         text = " ".join(entities.unescape("".join(self._text)).split())
@@ -98,7 +103,8 @@ class Page:
         _, container, skipped = self._open[-1]
         names = " ".join(a or b or c for a, b, c in _CLASS.findall(attributes)).lower() if attributes else ""
         own = tag not in ("html", "body", "main", "article")
-        skip = skipped or tag in SKIPPED or own and bool(names) and not FURNITURE.isdisjoint(_WORDS.findall(names)) or bool(
+        marked = own and bool(names) and not FURNITURE.isdisjoint(_WORDS.findall(names))
+        skip = skipped or tag in SKIPPED or marked and tag in INLINE or bool(
             attributes and own and _HIDDEN.search(attributes)) or tag == "header" and not any(t in ("article", "main") for t, _, _ in self._open)
         if tag in INLINE and not skip:
             return
@@ -106,13 +112,15 @@ class Page:
             self._flush()
         if tag in VOID:
             return
-        if tag in CONTAINERS and not skip:
+        if (tag in CONTAINERS or marked) and not skip:
             words = _WORDS.findall(names)
             self.parents.append(container)
             self.tags.append(tag)
             self.paths.append(f"{self.paths[container]}>{tag}{'.' + '-'.join(words) if words else ''}")
             container = len(self.paths) - 1
-        if tag in CONTAINERS or tag in SKIPPED or skip and not skipped or tag == self._open[-1][0]:
+            if marked:
+                self._marked[container] = not REPLIES.isdisjoint(words)
+        if tag in CONTAINERS or tag in SKIPPED or marked or skip and not skipped or tag == self._open[-1][0]:
             self._open.append((tag, container, skip))
 
     def _close(self, tag: str) -> None:
@@ -121,6 +129,35 @@ class Page:
                 del self._open[i:]
                 break
 
+    def _drop_furniture(self) -> None:
+        """Drop the text of marked containers, except those that are the page's layout.
+
+        Layout holds most of the running text, is not named like replies, and no article or main stands
+        beside it. If hardly any text would be left, all marked containers without one beside them are layout.
+        """
+        n = len(self.paths)
+        score, named = [0] * n, [int(t in ("article", "main")) for t in self.tags]
+        for container, text, linked in self.blocks:
+            score[container] += max(0, len(text) - 2 * linked)
+        total, around = sum(score), [0] * n
+        for i in range(n - 1, 0, -1):
+            named[self.parents[i]] += named[i]
+        for i in range(1, n):
+            around[i] = around[self.parents[i]] + (self.tags[i] in ("article", "main"))
+        beside = {i for i in self._marked if named[i] + around[i] < named[0]}
+        furniture = set()
+        for i in range(n - 1, 0, -1):
+            if i in self._marked and (i in beside or self._marked[i] or 2 * score[i] <= total):
+                furniture.add(i)
+            else:
+                score[self.parents[i]] += score[i]
+        if 10 * score[0] < total:
+            furniture &= beside
+        inside = [False] * n
+        for i in range(1, n):
+            inside[i] = i in furniture or inside[self.parents[i]]
+        self.blocks = [b for b in self.blocks if not inside[b[0]]]
+
     def best(self) -> tuple[int, float]:
         """The innermost container that still holds nearly all running text, and how much text it holds."""
         score = [0.0] * len(self.paths)

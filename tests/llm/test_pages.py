@@ -39,3 +39,15 @@ def test_main_text_keeps_title_and_lead_outside_the_body_container(spark):
             *((i, f"http://b.example/{i}", f'<body><div class="post"><div class="entry-content">{body}</div></div></body>') for i in (3, 4))]
     found = {r["page_id"]: r["text"] for r in main_text(spark.createDataFrame(rows, PAGES)).collect()}
     assert found == {1: "Title Lead " + body.strip(), 2: "Title Lead " + body.strip(), 3: body.strip(), 4: body.strip()}
+
+
+def test_main_text_stays_in_layout_named_like_furniture(spark):
+    part = "Some running text. " * 20
+    side = '<div class="sidebar"><p>Latest news</p></div>'
+    rows = [(1, "http://a.example/1", f'<body><div class="content has-sidebar"><p>{part}</p>{side}</div></body>'),
+            (2, "http://b.example/1", "<body>" + f'<div class="widget-container"><p>{part}</p></div>' * 3 + "</body>"),
+            (3, "http://c.example/1", f'<body><div class="ad">{part}</div><article><p>Short</p></article></body>'),
+            (4, "http://d.example/1", f'<body><div class="has-sidebar"><article><p>{part}</p></article></div>{side}</body>'),
+            (5, "http://e.example/1", f'<body><article><p>{part}</p><div class="comments"><p>{part * 3}</p></div></article></body>')]
+    found = {r["page_id"]: r["text"] for r in main_text(spark.createDataFrame(rows, PAGES)).collect()}
+    assert found == {1: part.strip(), 2: " ".join([part.strip()] * 3), 3: "Short", 4: part.strip(), 5: part.strip()}
