@@ -1,10 +1,10 @@
 """Exact deduplication with an extendible-hash index kept in shared files.
 
 Every text is reduced to one index entry: the 64-bit hash that places it (``slot``), the
-SHA-256 of its normalised bytes and what ranks it within its group. A directory divides the
-slots into buckets: it starts as one bucket and doubles, splitting only the buckets that hold
-more than ``capacity`` distinct texts. Each bucket is a range of slots that one owner task
-resolves; texts whose slots collide are chained in it and told apart by their digest bytes.
+SHA-256 of its normalised bytes and what ranks it within its group. Grouping the entries by slot
+and digest finds the copies; texts whose slots collide are told apart by their digest bytes. A
+directory then lays the groups out in buckets, each a range of slots: it starts as one bucket and
+doubles, splitting only the buckets that hold more than ``capacity`` distinct texts.
 
 Copies are collapsed before the first shuffle, so a text repeated in a third of all rows
 costs its bucket one entry for each task that read it. Nothing here leaves the JVM.
