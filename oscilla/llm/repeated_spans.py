@@ -103,7 +103,7 @@ def refine(anchor: np.ndarray, around: list[bytes], before: np.ndarray) -> tuple
 
 
 def _members(texts: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Text around each wanted anchor (``doc_id``, ``at``, ``anchor``, ``around``)."""
+    """Text around each wanted anchor (``key``, ``named``, ``at``, ``anchor``, ``around``)."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -116,8 +116,9 @@ def _members(texts: DataFrame, wanted: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.binary(), pa.int32()))],
                                              ["anchor", "around", "bytes", "before"])
 
-    places = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("at", "anchor", "around")).alias("places"))
-    return texts.join(if_few(wanted.select("doc_id").distinct()), "doc_id", "left_semi").dropDuplicates(["doc_id"]).join(places, "doc_id").select(
+    row = ["key", "named"]
+    places = wanted.groupBy(row).agg(F.collect_list(F.struct("at", "anchor", "around")).alias("places"))
+    return texts.join(if_few(wanted.select(row).distinct()), row, "left_semi").dropDuplicates(row).join(places, row).select(
         "text", "places").mapInArrow(cut, "anchor long, around long, bytes binary, before int")
 
 
@@ -172,29 +173,33 @@ def _counted(members: DataFrame, steps: Steps, run: int = 1000) -> DataFrame:
 
 def repeated_spans(texts: DataFrame, steps: Steps, together: int = TOGETHER) -> DataFrame:
     """``doc_id`` and ``spans`` (start and end bytes, overlapping ones included) of repeated text."""
+    # A text without an id is found again by its hash.
+    texts = texts.select(F.coalesce("doc_id", F.xxhash64("text")).alias("key"), F.col("doc_id").isNotNull().alias("named"), "text")
+
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, offsets, data in text_chunks(batch.column(1), 1 << 18):
+            for row, offsets, data in text_chunks(batch.column(2), 1 << 18):
                 text, at, anchor, around = anchors(data, offsets)
                 size = np.diff(offsets)[text]
-                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(row + text)), pa.array(at.astype(np.int32)), pa.array(anchor), pa.array(around),
+                of = pa.array(row + text)
+                yield pa.RecordBatch.from_arrays([batch.column(0).take(of), batch.column(1).take(of), pa.array(at.astype(np.int32)), pa.array(anchor), pa.array(around),
                                                   pa.array(np.minimum(at, SIDE).astype(np.int32)), pa.array(np.minimum(size - at, LENGTH).astype(np.int32))],
-                                                 ["doc_id", "at", "anchor", "around", "before", "after"])
+                                                 ["key", "named", "at", "anchor", "around", "before", "after"])
 
-    places = steps.save(texts.mapInArrow(find, "doc_id long, at int, anchor long, around long, before int, after int"), "anchors")
+    places = steps.save(texts.mapInArrow(find, "key long, named boolean, at int, anchor long, around long, before int, after int"), "anchors")
     shared = steps.save(places.groupBy("anchor").agg(F.count("*").alias("held")).where("held > 1").select("anchor"), "shared")
     places = steps.save(places.join(shared, "anchor", "left_semi"), "open")
-    kinds = steps.save(places.groupBy("anchor", "around").agg(F.count("*").alias("copies"), F.min(F.struct("doc_id", "at")).alias("one"),
+    kinds = steps.save(places.groupBy("anchor", "around").agg(F.count("*").alias("copies"), F.min(F.struct("key", "named", "at")).alias("one"),
                                                          F.min("before").alias("before"), F.min("after").alias("after")), "kinds")
     split = steps.save(kinds.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1"), "split")
-    wanted = steps.save(kinds.join(split.select("anchor"), "anchor", "left_semi").select("one.doc_id", "one.at", "anchor", "around"), "wanted")
+    wanted = steps.save(kinds.join(split.select("anchor"), "anchor", "left_semi").select("one.key", "one.named", "one.at", "anchor", "around"), "wanted")
     large = if_few(split.where(F.col("kinds") > together).select("anchor"))
     members = steps.save(_members(texts, wanted), "members")
     refined = _refined(members.join(large, "anchor", "left_anti")).union(_counted(members.join(large, "anchor", "left_semi"), steps))
     whole = kinds.where("copies > 1 AND before + after >= %d" % LENGTH).select(
         "anchor", "around", F.negative("before").cast("long").alias("low"), F.col("after").cast("long").alias("high"))
     reach = steps.save(whole.union(refined.join(whole, ["anchor", "around"], "left_anti")), "reach")
-    return places.join(reach, ["anchor", "around"]).groupBy("doc_id").agg(
+    return places.where("named").join(reach, ["anchor", "around"]).groupBy(F.col("key").alias("doc_id")).agg(
         F.collect_set(F.struct((F.col("at") + F.col("low")).alias("start"), (F.col("at") + F.col("high")).alias("end"))).alias("spans"))
 
 

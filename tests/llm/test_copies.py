@@ -6,7 +6,7 @@ import re
 from oscilla.llm.exact_dedup import drop_exact_copies, exact_groups
 from oscilla.llm.ngram_join import drop_near_copies, similar_groups
 from oscilla.llm.repeated_spans import without_repeats
-from tests.llm.texts import DOCS, documents
+from tests.llm.texts import DOCS, documents, words
 
 
 def test_exact_groups_match_brute_force(spark):
@@ -65,6 +65,13 @@ def test_repeated_strings_match_brute_force(spark):
         assert sorted((*r[:4], bytes(r["kept"])) for r in found) == sorted(expected)
 
 
+def test_text_without_an_id_counts_as_elsewhere(spark):
+    passage, ends = " ".join(words(2, 60)), [" ".join(words(i, 30)) for i in range(4)]
+    rows = [(None, f"{ends[0]} {passage} {ends[1]}"), (7, f"{ends[2]} {passage} {ends[3]}")]
+    found = {r["doc_id"]: bytes(r["kept"]).decode() for r in without_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found[None] == rows[0][1] and passage not in found[7] and len(found[7]) <= len(ends[2] + ends[3]) + 2
+
+
 def test_empty_tables_give_no_rows(spark):
     none = spark.createDataFrame([], DOCS)
     for job in (exact_groups, similar_groups, without_repeats, drop_exact_copies, drop_near_copies):
