@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from oscilla.llm import decontamination, exact_dedup, html_text, ngram_join, packing, quality, repeated_spans, token_store, toxicity, warc
+from oscilla.llm import bpe, decontamination, exact_dedup, hard_negatives, html_text, lexical_search, ngram_join, packing, quality, repeated_spans, token_store, toxicity, warc
 from oscilla.session import run_dir
 
 
@@ -76,3 +76,21 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document once repeated strings of 200 bytes are removed."""
     return repeated_spans.without_repeats(_table(spark, folder, "documents")).drop("kept")
+
+
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode every document with a byte-pair vocabulary and decode its ids again; digests of both."""
+    texts = bpe.decode_ids(bpe.encode_texts(_table(spark, folder, "documents")))
+    return texts.select("doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+                        F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def documents_for_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return lexical_search.rank_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def hard_negative_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives of every hundredth vector. A seventh of the labels is wrong on purpose, as in noisy data."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.mine_negatives(_table(spark, folder, "embeddings").withColumn("label", label), F.col("vec_id") % 100 == 0)

@@ -35,7 +35,7 @@ _KINDS = bytes(
 _WORD = re.compile(rb" ?(?:[A-Za-z]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])+")
 #: Byte-level BPE spells printable bytes as themselves and the others as the characters from 256 on.
 _PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
-_SPELLING = {b: b for b in _PRINTABLE} | {b: 256 + i for i, b in enumerate(sorted({*range(256)} - {*_PRINTABLE}))}
+SPELLING = {b: b for b in _PRINTABLE} | {b: 256 + i for i, b in enumerate(sorted({*range(256)} - {*_PRINTABLE}))}
 
 
 def tokenizer_file(path: str | None = None) -> str:
@@ -98,7 +98,7 @@ class PieceEncoder:
 
     def _ids(self, pieces: list[bytes]) -> list[list[int]]:
         model = self.tokenizer.model
-        ids = [[t.id for t in model.tokenize(p.decode("latin-1").translate(_SPELLING))] if _WORD.fullmatch(p) else None
+        ids = [[t.id for t in model.tokenize(p.decode("latin-1").translate(SPELLING))] if _WORD.fullmatch(p) else None
                for p in pieces]
         rest = [i for i, x in enumerate(ids) if x is None]
         for i, e in zip(rest, self.tokenizer.encode_batch_fast([pieces[i].decode() for i in rest], add_special_tokens=False)):
