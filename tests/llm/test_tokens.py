@@ -1,5 +1,6 @@
 """Token ids, the token store and packing against the tokenizer itself."""
 
+import hashlib
 import random
 import zlib
 
@@ -7,7 +8,8 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from oscilla.llm import tokens
+from oscilla.llm import bpe, tokens
+from oscilla.llm.bpe import BytePairs, decode_ids, encode_texts
 from oscilla.llm.packing import best_fit_decreasing, pack_documents
 from oscilla.llm.token_store import token_digests, write_token_store
 from oscilla.llm.tokens import encode_column, tokenizer_file
@@ -73,3 +75,35 @@ def test_packing_places_every_id_once(spark):
 def test_best_fit_takes_the_tightest_window():
     window, offset = best_fit_decreasing(np.array([6, 7, 3, 4, 10]), 10)
     assert window.tolist() == [2, 1, 1, 2, 0] and offset.tolist() == [0, 0, 7, 6, 0]
+
+
+def test_merge_rounds_give_the_ids_of_the_library():
+    rng = random.Random(4)
+    odd = ["a", "aa", "b", " ", "\n", "\x1c", "\x85", "　", "'s", "'", "!", "1", "²", "é", "😀", "ՠ", "\U000107a5", "<|endoftext|>", "\x00"]
+    texts = ["", "a" * 4097, "acgt" * 999, "".join(words(5, 3000)), *("".join(rng.choices(odd, k=rng.randint(0, 40))) for _ in range(1500))]
+    pairs, tokenizer = BytePairs(tokenizer_file()), Tokenizer.from_file(tokenizer_file())
+    ids, bounds = pairs.encode(texts)
+    for text, a, b in zip(texts, bounds[:-1], bounds[1:]):
+        assert ids[a:b].tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    for _ in range(50):  # ids in any order, unknown ones too, make broken characters
+        some = np.array(rng.choices(range(len(pairs.token_ends) + 40), k=30))
+        assert pairs.decode(some) == tokenizer.decode(some.tolist(), skip_special_tokens=False)
+
+
+def test_known_words_may_be_forgotten(monkeypatch):
+    monkeypatch.setattr(bpe, "KNOWN_LETTERS", 50)
+    monkeypatch.setattr(bpe, "BLOCK_WORDS", 10)
+    pairs, text = BytePairs(tokenizer_file()), " ".join(words(6, 200))
+    assert pairs.encode([text, "", text])[0].tolist() == 2 * _encode(text, 0)[:-1]
+
+
+def test_encoded_documents_decode_to_themselves(spark):
+    rows = documents()
+    found = decode_ids(encode_texts(spark.createDataFrame(rows, DOCS))).collect()
+    assert sorted((r["doc_id"], r["text"]) for r in found) == sorted((r[0], r[1] or "") for r in rows)
+    tokenizer = Tokenizer.from_file(tokenizer_file())
+    texts = {r[0]: r[1] or "" for r in rows}
+    for r in found:
+        ids = np.array(tokenizer.encode(texts[r["doc_id"]], add_special_tokens=False).ids, "<u4")
+        assert hashlib.sha256(r["ids"]).digest() == hashlib.sha256(ids.tobytes()).digest()
+    assert not encode_texts(spark.createDataFrame([], DOCS)).count()
