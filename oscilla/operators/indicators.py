@@ -113,11 +113,11 @@ def project_indicators(df: DataFrame, keys: Sequence[str] = SERIES_KEYS,
 
 
 def indicator_rows(bars: DataFrame, k: int = 9, d: int = 3, cci_short: int = 3, cci_long: int = 9,
-                   keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
-    """``(keys, date_time, slowd, cci3, cci9)`` for every bar of every series."""
+                   keys: Sequence[str] = SERIES_KEYS, extra: Sequence[str] = ()) -> DataFrame:
+    """``(keys, date_time, extra, slowd, cci3, cci9)`` for every bar of every series."""
     computed = with_indicators(bars, k, d, (cci_short, cci_long), keys,
                                cci_names=("__cci_short", "__cci_long"))
-    return project_indicators(computed, keys, ("__cci_short", "__cci_long"))
+    return project_indicators(computed, keys, ("__cci_short", "__cci_long"), extra)
 
 
 def align_indicators(bars: DataFrame, stored: DataFrame,

@@ -259,22 +259,19 @@ FROM bars GROUP BY symbol, timeframe"""
 def bar_gap_report(spark: SparkSession, folder: str) -> DataFrame:
     """Buckets missing inside each series, between its first and last bar.
 
-    Each bar looks back at the previous one; only the buckets strictly
-    between two consecutive bars are generated, so the work grows with the
-    bars and the gaps, not with a full calendar per series.
+    The grid starts at a series' first bar. Each bar looks back at the previous one, and only the
+    grid points between the two are generated, so the work grows with the bars and the gaps. A bar
+    off the grid fills no slot.
     """
     bars = series_bars(spark, folder).select(*KEY)
     w = Window.partitionBy(*SERIES_KEYS).orderBy("date_time")
-    width = timeframe_width("timeframe")
-    us = epoch_micros("date_time")
-    prev = F.lag(us).over(w)
-    gaps = (bars.withColumn("__cur", us).withColumn("__prev", prev).withColumn("__w", width)
-            .where(F.col("__cur") - F.col("__prev") > F.col("__w")))
-    missing = gaps.select(
-        *SERIES_KEYS,
-        F.explode(F.sequence(F.col("__prev") + F.col("__w"), F.col("__cur") - F.col("__w"), F.col("__w")))
-        .alias("__m"))
-    return missing.select(*SERIES_KEYS, from_epoch_micros(F.col("__m")).alias("missing_start"))
+    us, width = epoch_micros("date_time"), timeframe_width("timeframe")
+    first = F.first(us).over(w.rowsBetween(Window.unboundedPreceding, 0))
+    placed = bars.select(*SERIES_KEYS, width.alias("__w"), first.alias("__first"), (us - first).alias("__at"), (F.lag(us).over(w) - first).alias("__prev"))
+    slot = F.floor(F.col("__prev") / F.col("__w")) + 1  # the first grid point after the previous bar
+    end = F.ceil(F.col("__at") / F.col("__w")) - 1      # the last one before this bar
+    missing = placed.where(slot <= end).select(*SERIES_KEYS, "__first", "__w", F.explode(F.sequence(slot, end)).alias("__slot"))
+    return missing.select(*SERIES_KEYS, from_epoch_micros(F.col("__first") + F.col("__slot") * F.col("__w")).alias("missing_start"))
 
 
 BAR_GAP_REPORT_SQL = f"""WITH {DISTINCT_BARS_CTE},

@@ -20,6 +20,15 @@ TICKS_SCHEMA = T.StructType([
     T.StructField("conditions", T.StringType()),
 ])
 
+BACKUP_TICKS_SCHEMA = T.StructType([
+    T.StructField("quote_id", T.LongType()),
+    T.StructField("symbol", T.StringType()),
+    T.StructField("ts", T.TimestampNTZType()),
+    T.StructField("bid", T.DoubleType()),
+    T.StructField("ask", T.DoubleType()),
+    T.StructField("received_at", T.TimestampType()),
+])
+
 OHLC_BARS_SCHEMA = T.StructType([
     T.StructField("symbol", T.StringType()),
     T.StructField("timeframe", T.StringType()),
@@ -88,6 +97,7 @@ INDICATOR_SETTINGS_SCHEMA = T.StructType([
 
 SCHEMAS = {
     "ticks": TICKS_SCHEMA,
+    "backup_ticks": BACKUP_TICKS_SCHEMA,
     "ohlc_bars": OHLC_BARS_SCHEMA,
     "bar_revisions": BAR_REVISIONS_SCHEMA,
     "indicator_store": INDICATOR_STORE_SCHEMA,

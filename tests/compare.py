@@ -9,7 +9,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ["ticks", "ohlc_bars", "bar_revisions", "indicator_store", "instruments",
+TABLES = ["ticks", "backup_ticks", "ohlc_bars", "bar_revisions", "indicator_store", "instruments",
           "series_catalog", "indicator_settings"]
 
 

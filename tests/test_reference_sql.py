@@ -3,6 +3,7 @@
 import pytest
 
 from oscilla.plans import bars as B
+from oscilla.plans import feeds as FD
 from oscilla.plans import revisions as R
 from oscilla.plans import screens as S
 from oscilla.plans import store as ST
@@ -69,6 +70,10 @@ CASES = {
     "heal_late_bars": (ST.heal_late_bars, ST.HEAL_LATE_BARS_SQL),
     "publish_indicator_table": (ST.publish_indicator_table, ST.PUBLISH_INDICATOR_TABLE_SQL),
     "export_indicator_csv": (ST.export_indicator_csv, ST.EXPORT_INDICATOR_CSV_SQL),
+    "reconcile_tick_feeds": (FD.reconcile_tick_feeds, FD.RECONCILE_TICK_FEEDS_SQL),
+    "quarantine_price_spikes": (FD.quarantine_price_spikes, FD.QUARANTINE_PRICE_SPIKES_SQL),
+    "failover_indicators": (FD.failover_indicators, FD.FAILOVER_INDICATORS_SQL),
+    "feed_outages": (FD.feed_outages, FD.FEED_OUTAGES_SQL),
     "stream_tick_dedup": (STK.stream_tick_dedup, STK.STREAM_TICK_DEDUP_SQL),
     "stream_late_tick_quarantine": (STK.stream_late_tick_quarantine, STK.STREAM_LATE_TICK_QUARANTINE_SQL),
     "stream_latest_quote": (STK.stream_latest_quote, STK.STREAM_LATEST_QUOTE_SQL),
