@@ -127,60 +127,30 @@ def align_indicators(bars: DataFrame, stored: DataFrame,
     return bars.join(right, [*keys, "date_time"], "left")
 
 
-def indicators_by_parameter_columns(df: DataFrame, keys: Sequence[str], k: str, d: str, cci_short: str,
-                                    cci_long: str, max_k: int, max_d: int, max_cci: int,
-                                    order: str = "date_time") -> DataFrame:
-    """slowd and two CCIs where the window lengths and the span are columns of each row.
-
-    Used when one job evaluates several parameter sets at once: each bar is
-    tagged with a set, ``keys`` include the set's name, and every window
-    length is constant within a partition of ``keys``. Frames are spelled out
-    as lag columns up to the largest length and masked per row, so all sets
-    run through one window pass with the same arithmetic (and summation
-    order) as the fixed-length operators.
+def with_indicators_of_settings(df: DataFrame, settings: Sequence[tuple[int, int, int, int]], keys: Sequence[str] = SERIES_KEYS,
+                                order: str = "date_time") -> DataFrame:
+    """Add ``slowd_<k>_<d>`` and ``cci_<n>`` for every length that ``settings`` (k, d and two CCI periods each) name.
+
+    Each distinct length is computed once, over one partitioning and ordering, so settings that share lengths share the
+    work and a long window costs only itself.
     """
-    from oscilla.operators.rolling import series_window
-    w = series_window(keys, order)
-    tp = "__tp"
-    out = df.withColumn(tp, typical_price())
-    lag_cols = {}
-    for name, src, depth in (("h", "high", max_k), ("l", "low", max_k), ("t", tp, max_cci)):
-        for j in range(depth):
-            lag_cols[f"__{name}{j}"] = F.col(src) if j == 0 else F.lag(src, j).over(w)
-    out = out.withColumns(lag_cols)
-
-    def masked(name, depth, n_col):
-        return [F.when(F.lit(j) < F.col(n_col), F.col(f"__{name}{j}")) for j in range(depth)]
-
-    def complete(name, depth, n_col):
-        cond = None
-        for j in range(depth):
-            c = (F.lit(j) >= F.col(n_col)) | F.col(f"__{name}{j}").isNotNull()
-            cond = c if cond is None else (cond & c)
-        return cond
-
-    hh = F.when(complete("h", max_k, k), F.greatest(*masked("h", max_k, k)) if max_k > 1 else F.col("__h0"))
-    ll = F.when(complete("l", max_k, k), F.least(*masked("l", max_k, k)) if max_k > 1 else F.col("__l0"))
-    out = out.withColumns({"__hh": hh, "__ll": ll})
-    out = out.withColumn("fastk", F.try_divide(F.col("close") - F.col("__ll"),
-                                               F.col("__hh") - F.col("__ll")) * F.lit(100.0))
-    for n_col, name in ((cci_short, "cci_short"), (cci_long, "cci_long")):
-        vals = list(reversed(masked("t", max_cci, n_col)))  # oldest first
-        ok = complete("t", max_cci, n_col)
-        total = None
-        for v in vals:
-            term = F.coalesce(v, F.lit(0.0))
-            total = term if total is None else total + term
-        n = F.col(n_col).cast("double")
-        m = f"__m_{name}"
-        out = out.withColumn(m, F.when(ok, total / n))
-        dev = None
-        for v in vals:
-            term = F.coalesce(F.abs(v - F.col(m)), F.lit(0.0))
-            dev = term if dev is None else dev + term
-        flat = F.greatest(*vals) == F.least(*vals) if max_cci > 1 else F.lit(True)
-        value = F.when(F.col(m).isNotNull() & ~flat,
-                       F.try_divide(F.col(tp) - F.col(m), F.lit(CCI_CONSTANT) * (dev / n)))
-        out = out.withColumn(name, value).drop(m)
-    out = out.drop(*lag_cols, "__hh", "__ll", tp)
-    return with_ema(out, "fastk", d, "slowd", keys, order, max_span=max_d)
+    from oscilla.operators.rolling import LAG_EXPANSION_LIMIT, series_window, stats_from_lags
+    w, tp = series_window(keys, order), typical_price()
+    periods = sorted({n for s in settings for n in s[2:]})
+    spelled = [n for n in periods if n <= LAG_EXPANSION_LIMIT]
+    lags = {f"__tp{j}": tp if j == 0 else F.lag(tp, j).over(w) for j in range(max(spelled, default=0))}
+    ranges = {}
+    for k in {s[0] for s in settings}:
+        ranges |= {f"__high{k}": rolling_max("high", k, keys, order), f"__low{k}": rolling_min("low", k, keys, order)}
+    out = df.withColumns({"typical_price": tp, "__pos": F.row_number().over(w), **ranges, **lags})
+    fast = {f"__fast{k}": F.try_divide(F.col("close") - F.col(f"__low{k}"), F.col(f"__high{k}") - F.col(f"__low{k}")) * F.lit(100.0)
+            for k in {s[0] for s in settings}}
+    ccis = {}
+    for n in spelled:
+        mean, dev, flat = stats_from_lags([F.col(f"__tp{j}") for j in reversed(range(n))], n)
+        ccis[f"cci_{n}"] = F.when(~flat, F.try_divide(F.col("typical_price") - mean, F.lit(CCI_CONSTANT) * dev))
+    out = out.withColumns(fast | ccis).drop(*lags, *ranges)
+    out = with_cci(out, [n for n in periods if n > LAG_EXPANSION_LIMIT], keys, order, [f"cci_{n}" for n in periods if n > LAG_EXPANSION_LIMIT])
+    for k, d in sorted({s[:2] for s in settings}):
+        out = with_ema(out, f"__fast{k}", d, f"slowd_{k}_{d}", keys, order, row_number_col="__pos")
+    return out.drop("__pos", "typical_price", *fast)

@@ -14,14 +14,15 @@ from oscilla.functions.lookback import cutoff_buckets
 from oscilla.functions.prices import nan_to_null
 from oscilla.functions.time import instant_lit
 from oscilla.operators.indicators import align_indicators as attach_stored, indicator_rows
-from oscilla.operators.rolling import series_tail
+from oscilla.operators.rolling import position_from_end, series_tail
 from oscilla.plans import defaults as P
 from oscilla.plans.bars import CLEAN_BARS_CTE, clean, raw_bars
 from oscilla.plans.revisions import MERGED_COLUMNS, current_bars, merged_sql_cte
 from oscilla.plans.sqlparts import DISTINCT_BARS_CTE, indicator_ctes
 from oscilla.session import run_dir
 from oscilla.sinks.csv_export import export_series_csv, read_series_csv
-from oscilla.sinks.versioned import upsert_version, write_version
+from oscilla.sinks.history import current_table, log_changes
+from oscilla.sinks.versioned import write_version
 from oscilla.sources.bars import distinct_bars, enabled_series, scan_lookback
 from oscilla.sources.tables import INDICATOR_STORE_SCHEMA, read_named
 
@@ -38,10 +39,9 @@ def _stamp(rows: DataFrame, when: datetime | str) -> DataFrame:
 
 
 def upsert_store(spark: SparkSession, root: str, updates: DataFrame, seed: DataFrame) -> DataFrame:
-    """One atomic upsert of ``updates`` into the store at ``root`` (seeded on first use)."""
-    written = upsert_version(spark, root, updates.select(*INDICATOR_STORE_SCHEMA.fieldNames()), KEY,
-                             INDICATOR_STORE_SCHEMA, seed=seed)
-    return written.select(*STORE_COLUMNS)
+    """One atomic upsert of ``updates`` into the store at ``root`` (``seed`` and a log of changes); only changed rows are written."""
+    log_changes(updates.select(*seed.columns), root, seed, KEY)
+    return current_table(spark, root, seed, KEY).select(*STORE_COLUMNS)
 
 
 # --- computations shared by the store jobs -------------------------------------------
@@ -57,6 +57,12 @@ def refresh_rows(bars_raw: DataFrame, as_of: datetime | str, k: int = P.K_LEN, d
     """
     if heal + 1 > cutoff_buckets(k, d, cci_long, tol):
         raise ValueError("heal window does not fit in the lookback")
+    return newest_rows(bars_raw, as_of, k, d, cci_short, cci_long, heal, tol, series, time_col)
+
+
+def newest_rows(bars_raw: DataFrame, as_of: datetime | str, k: int, d: int, cci_short: int, cci_long: int, heal: int, tol: float,
+                series: DataFrame | None = None, time_col: str = "bucket_start") -> DataFrame:
+    """``refresh_rows`` with any heal window: all bars of the lookback if it is longer."""
     bars = bars_raw.withColumnRenamed(time_col, "date_time") if time_col != "date_time" else bars_raw
     if series is not None:
         bars = bars.join(series.select(*SERIES_KEYS), list(SERIES_KEYS), "left_semi")
@@ -72,9 +78,10 @@ def backfill_rows(raw: DataFrame, run_time: datetime | str) -> DataFrame:
     return _stamp(full_history_rows(clean(distinct_bars(raw, cluster_by_series=True))), run_time)
 
 
-def full_history_rows(bars: DataFrame) -> DataFrame:
+def full_history_rows(bars: DataFrame, k: int = P.K_LEN, d: int = P.D_LEN, cci_short: int = P.CCI_SHORT,
+                      cci_long: int = P.CCI_LONG) -> DataFrame:
     """slowd, cci3, cci9 of every bar over full history."""
-    return indicator_rows(bars, P.K_LEN, P.D_LEN, P.CCI_SHORT, P.CCI_LONG)
+    return indicator_rows(bars, k, d, cci_short, cci_long)
 
 
 # --- backfill, refresh and repair --------------------------------------------
@@ -110,11 +117,14 @@ SELECT symbol, timeframe, date_time, TIMESTAMPTZ '{P.RUN_TIME.isoformat(sep=" ")
 
 
 def refresh_indicators(spark: SparkSession, folder: str, as_of: datetime | str = P.AS_OF,
-                       out: str | None = None) -> DataFrame:
-    """Scheduled refresh of every enabled series, upserted into the store in one write."""
+                       out: str | None = None, **settings: float) -> DataFrame:
+    """Scheduled refresh of every enabled series, upserted into the store in one write.
+
+    ``settings`` are those of ``refresh_rows``: ``k``, ``d``, ``cci_short``, ``cci_long``, ``heal``, ``tol``.
+    """
     root = out or run_dir(spark, "refresh_indicators")
     series = enabled_series(read_named(spark, folder, "series_catalog"))
-    updates = refresh_rows(raw_bars(spark, folder), as_of, series=series)
+    updates = refresh_rows(raw_bars(spark, folder), as_of, series=series, **settings)
     return upsert_store(spark, root, updates, stored(spark, folder))
 
 
@@ -179,12 +189,14 @@ UPSERT_BACKFILL_INTO_STORE_SQL = (
 
 
 def catchup_after_outage(spark: SparkSession, folder: str, as_of: datetime | str = P.AS_OF,
-                         heal: int = P.HEAL_BUCKETS, out: str | None = None) -> DataFrame:
-    """Write every bar not yet stored plus the newest heal + 1 of each series, in one upsert."""
+                         heal: int = P.HEAL_BUCKETS, out: str | None = None, **settings: int) -> DataFrame:
+    """Write every bar not yet stored plus the newest heal + 1 of each series, in one upsert.
+
+    ``settings`` are those of ``full_history_rows``: ``k``, ``d``, ``cci_short``, ``cci_long``.
+    """
     root = out or run_dir(spark, "catchup_after_outage")
     store = stored(spark, folder)
-    ind = full_history_rows(distinct_bars(raw_bars(spark, folder), cluster_by_series=True))
-    from oscilla.operators.rolling import position_from_end
+    ind = full_history_rows(distinct_bars(raw_bars(spark, folder), cluster_by_series=True), **settings)
     ranked = ind.withColumn("__pos", position_from_end())
     have = store.select(*KEY).withColumn("__stored", F.lit(True))
     todo = (ranked.join(have, KEY, "left")
@@ -202,8 +214,8 @@ CATCHUP_AFTER_OUTAGE_SQL = (
 
 
 def heal_late_bars(spark: SparkSession, folder: str, as_of: datetime | str = P.AS_OF,
-                   out: str | None = None) -> DataFrame:
-    """Apply corrections published by ``as_of``, write the merged bars, then refresh on them.
+                   out: str | None = None, **settings: float) -> DataFrame:
+    """Apply corrections published by ``as_of``, write the merged bars, then refresh on them (``settings`` as in ``refresh_indicators``).
 
     The merged bar table and the store are separate versioned tables; the
     store sees one write for all series.
@@ -213,7 +225,7 @@ def heal_late_bars(spark: SparkSession, folder: str, as_of: datetime | str = P.A
     bars_path = write_version(merged, f"{root}/bars")
     bars = spark.read.parquet(bars_path).drop("revision_id")
     series = enabled_series(read_named(spark, folder, "series_catalog"))
-    updates = refresh_rows(bars, as_of, series=series, time_col="date_time")
+    updates = refresh_rows(bars, as_of, series=series, time_col="date_time", **settings)
     return upsert_store(spark, f"{root}/store", updates, stored(spark, folder))
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from oscilla import SERIES_KEYS
-from oscilla.sinks.versioned import attempts, committed_path, latest_path
+from oscilla.sinks.versioned import attempts, committed_path, latest_path, partition_folder
 
 CSV_COLUMNS = ["date_time", "updated_at", "slowd", "cci3", "cci9"]
 NTZ_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
@@ -73,10 +73,9 @@ def _write_header_only(spark: SparkSession, path: str, keys: Sequence[str], empt
     """
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     header = ",".join(CSV_COLUMNS) + "\n"
-    subdirs = empty.select(F.concat_ws("/", *[F.concat(F.lit(f"{k}="), F.col(k)) for k in keys]).alias("sub"))
     jvm = spark.sparkContext._jvm
-    for row in subdirs.toLocalIterator():
-        p = jvm.org.apache.hadoop.fs.Path(f"{path}/{row['sub']}/part-00000-header-only.csv")
+    for row in empty.select(*keys).toLocalIterator():
+        p = jvm.org.apache.hadoop.fs.Path(f"{path}/{partition_folder(row.asDict())}/part-00000-header-only.csv")
         stream = p.getFileSystem(conf).create(p, False)
         stream.write(bytearray(header, "utf-8"))
         stream.close()

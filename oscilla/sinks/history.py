@@ -45,7 +45,7 @@ def _same(columns: Sequence[str]) -> Column:
 
 def log_changes(updates: DataFrame, root: str, seed: DataFrame, keys: Sequence[str], commit: int | None = None,
                 carried: Sequence[str] = ()) -> str:
-    """Append ``updates`` (the columns of ``seed`` and ``version``) to the log in one atomic write; returns its path.
+    """Append ``updates`` (the columns of ``seed``, and ``version`` if they are of several) to the log in one atomic write; returns its path.
 
     Each row also gets ``is_new`` and the replaced row's values as ``old_*``: those of the version before it in ``updates``, of the
     log, or of the seed. A run that can be repeated passes its number as ``commit``, as a stream does with its batches: one that
@@ -55,6 +55,8 @@ def log_changes(updates: DataFrame, root: str, seed: DataFrame, keys: Sequence[s
     values = [c for c in seed.columns if c not in keys]
     spark = updates.sparkSession
     history = read_history(spark, root, commit)
+    if "version" not in updates.columns:
+        updates = updates.withColumn("version", F.lit(commit or max(committed(spark, root), default=0) + 1))
     touched = updates.select(*keys).distinct()
     before = seed.join(touched, [*keys], "left_semi").withColumn("version", F.lit(0))
     if history is not None:

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -100,10 +100,21 @@ def read_before(spark: SparkSession, root: str, version: int, schema: T.StructTy
     return spark.read.schema(schema).parquet(done[max(older)])
 
 
+#: Characters that Spark spells as % and two hexadecimal digits in the folder names of partitions.
+_ESCAPED = re.compile(r"""[\x00-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
+
+
+def partition_folder(values: dict[str, str]) -> str:
+    """The folder, relative to its table, in which Spark keeps a partition."""
+    return "/".join(f"{k}=" + _ESCAPED.sub(lambda m: f"%{ord(m.group()):02X}", v) for k, v in values.items())
+
+
 def write_version(df: DataFrame, root: str, version: int | None = None,
-                  partition_by: Sequence[str] = ()) -> str:
+                  partition_by: Sequence[str] = (), empty: Iterable[str] = ()) -> str:
     """Write ``df`` as a new version of the table at ``root``; returns its committed path.
 
+    ``empty`` names partition folders that shall exist even if ``df`` has no rows for them.
+
     Without ``version`` the next number after every existing attempt is used.
     With an explicit ``version`` that has already committed, nothing is
     written and the committed path is returned.
@@ -117,7 +128,10 @@ def write_version(df: DataFrame, root: str, version: int | None = None,
         if done:
             return done[0]
     path = f"{root.rstrip('/')}/v{version:08d}_{uuid.uuid4().hex[:12]}"
-    writer = df.write.mode("errorifexists")
+    for folder in empty:
+        fs, p = _fs(spark, f"{path}/{folder}")
+        fs.mkdirs(p)
+    writer = df.write.mode("append")  # the folder is new: its name is a fresh attempt's
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

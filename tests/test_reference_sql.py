@@ -6,6 +6,7 @@ from oscilla.plans import bars as B
 from oscilla.plans import feeds as FD
 from oscilla.plans import revisions as R
 from oscilla.plans import screens as S
+from oscilla.plans import settings as SET
 from oscilla.plans import store as ST
 from oscilla.plans import ticks as TK
 from oscilla.streaming import bars as SB
@@ -74,6 +75,7 @@ CASES = {
     "quarantine_price_spikes": (FD.quarantine_price_spikes, FD.QUARANTINE_PRICE_SPIKES_SQL),
     "failover_indicators": (FD.failover_indicators, FD.FAILOVER_INDICATORS_SQL),
     "feed_outages": (FD.feed_outages, FD.FEED_OUTAGES_SQL),
+    "setting_predictive_power": (SET.setting_predictive_power, SET.SETTING_PREDICTIVE_POWER_SQL),
     "stream_tick_dedup": (STK.stream_tick_dedup, STK.STREAM_TICK_DEDUP_SQL),
     "stream_late_tick_quarantine": (STK.stream_late_tick_quarantine, STK.STREAM_LATE_TICK_QUARANTINE_SQL),
     "stream_latest_quote": (STK.stream_latest_quote, STK.STREAM_LATEST_QUOTE_SQL),
