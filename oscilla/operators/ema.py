@@ -25,12 +25,11 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from oscilla import SERIES_KEYS
 from oscilla.functions.prices import is_finite
-from oscilla.operators.rolling import series_window
 
 # Relative weight below which older inputs no longer move a double.
 DOUBLE_RESOLUTION = 1e-16
@@ -44,48 +43,42 @@ def ema_horizon(span: float, resolution: float = DOUBLE_RESOLUTION) -> int:
     return int(math.ceil(math.log(resolution) / math.log(1.0 - alpha))) + 1
 
 
-def with_ema(df: DataFrame, x: str, span: int | str, out: str, keys: Sequence[str] = SERIES_KEYS,
-             order: str = "date_time", max_span: int | None = None,
-             row_number_col: str | None = None) -> DataFrame:
-    """Add ``out`` = EMA of column ``x`` over each series' history.
+def with_emas(df: DataFrame, averages: Sequence[tuple[str, int, str]], keys: Sequence[str] = SERIES_KEYS,
+              order: str = "date_time", row_number_col: str | None = None) -> DataFrame:
+    """Add several averages, each given as (input column, span, output column), in the passes of the longest.
 
-    ``span`` is a number, or the name of a column holding each row's span
-    (constant within a partition of ``keys``), in which case ``max_span``
-    bounds it. ``row_number_col`` names an existing 1-based position column
-    of the series, saving a window pass. Infinite and NaN inputs count as
-    missing.
+    ``row_number_col`` names an existing 1-based position column of the series, saving a window pass. Infinite and NaN
+    inputs count as missing.
     """
-    if isinstance(span, str):
-        if max_span is None:
-            raise ValueError("a span column needs max_span")
-        alpha: Column = F.lit(2.0) / (F.col(span).cast("double") + F.lit(1.0))
-        n = ema_horizon(max_span)
-    else:
-        if span < 1:
-            raise ValueError("EMA span must be at least 1")
-        alpha = F.lit(2.0 / (span + 1.0))
-        n = ema_horizon(span)
-    levels = max(0, math.ceil(math.log2(n)))
-    tag = f"__ema_{out}"
-    rn, prev, old = f"{tag}_rn", f"{tag}_prev", f"{tag}_old"
-    w = series_window(keys, order)
-    present = is_finite(x)
-    staged = df.withColumn(rn, F.col(row_number_col) if row_number_col else F.row_number().over(w))
-    staged = staged.withColumn(prev, F.last(F.when(present, F.col(rn)), ignorenulls=True).over(
-        w.rowsBetween(Window.unboundedPreceding, -1)))
-    decay = F.pow(F.lit(1.0) - alpha, (F.col(rn) - F.col(prev)).cast("double"))
-    seed = F.col(prev).isNull()
-    a = F.when(seed, F.lit(0.0)).otherwise(decay / (decay + alpha))
-    b = F.when(seed, F.col(x).cast("double")).otherwise(alpha * F.col(x) / (decay + alpha))
-    cur = f"{tag}_m0"
-    staged = staged.withColumn(cur, F.when(present, F.struct(a.alias("a"), b.alias("b"))))
-    for level in range(1, levels + 1):
-        nxt = f"{tag}_m{level}"
-        staged = staged.withColumn(old, F.expr(f"lag(`{cur}`, {2 ** (level - 1)}) IGNORE NULLS").over(w))
-        q, p = F.col(cur), F.col(old)
-        composed = F.when(p.isNull(), q).otherwise(
-            F.struct((q["a"] * p["a"]).alias("a"), (q["a"] * p["b"] + q["b"]).alias("b")))
-        staged = staged.withColumn(nxt, F.when(q.isNotNull(), composed)).drop(old, cur)
-        cur = nxt
-    carried = F.last(F.col(cur)["b"], ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0))
-    return staged.withColumn(out, carried).drop(cur, rn, prev)
+    if any(span < 1 for _, span, _ in averages):
+        raise ValueError("EMA span must be at least 1")
+    # Written as SQL text: a column takes one call to the JVM, however many terms it has.
+    w = f"(PARTITION BY {', '.join(keys)} ORDER BY {order})"
+    rows = f"(PARTITION BY {', '.join(keys)} ORDER BY {order} ROWS BETWEEN UNBOUNDED PRECEDING AND"
+    rn = row_number_col or "__ema_rn"
+    out = df if row_number_col else df.withColumn(rn, F.expr(f"row_number() OVER {w}"))
+    inputs, maps = {}, {}
+    for i, (x, span, _) in enumerate(averages):
+        alpha = 2.0 / (span + 1.0)
+        inputs[f"__ema_x{i}"] = F.when(is_finite(x), F.col(x).cast("double"))
+        decay = f"pow({1.0 - alpha!r}D, {rn} - __ema_prev{i})"
+        maps[f"__ema_{i}"] = F.expr(f"""CASE WHEN __ema_x{i} IS NULL THEN NULL
+            WHEN __ema_prev{i} IS NULL THEN struct(0D AS a, __ema_x{i} AS b)
+            ELSE struct({decay} / ({decay} + {alpha!r}D) AS a, {alpha!r}D * __ema_x{i} / ({decay} + {alpha!r}D) AS b) END""")
+    prev = {f"__ema_prev{i}": F.expr(f"last(if(__ema_x{i} IS NULL, NULL, {rn}), true) OVER {rows} 1 PRECEDING)") for i in range(len(averages))}
+    out = out.withColumns(inputs).withColumns(prev).withColumns(maps).drop(*inputs, *prev)
+    levels = [math.ceil(math.log2(ema_horizon(span))) for _, span, _ in averages]
+    for level in range(max(levels, default=0)):
+        open_ = [i for i, n in enumerate(levels) if level < n]
+        out = out.withColumns({f"__ema_old{i}": F.expr(f"lag(__ema_{i}, {2 ** level}) IGNORE NULLS OVER {w}") for i in open_})
+        out = out.withColumns({f"__ema_{i}": F.expr(f"""CASE WHEN __ema_{i} IS NULL OR __ema_old{i} IS NULL THEN __ema_{i}
+            ELSE struct(__ema_{i}.a * __ema_old{i}.a AS a, __ema_{i}.a * __ema_old{i}.b + __ema_{i}.b AS b) END""") for i in open_})
+        out = out.drop(*(f"__ema_old{i}" for i in open_))
+    out = out.withColumns({name: F.expr(f"last(__ema_{i}.b, true) OVER {rows} CURRENT ROW)") for i, (*_, name) in enumerate(averages)})
+    return out.drop("__ema_rn", *maps)
+
+
+def with_ema(df: DataFrame, x: str, span: int, out: str, keys: Sequence[str] = SERIES_KEYS,
+             order: str = "date_time", row_number_col: str | None = None) -> DataFrame:
+    """Add ``out`` = EMA of column ``x`` over each series' history."""
+    return with_emas(df, [(x, span, out)], keys, order, row_number_col)

@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from oscilla import SERIES_KEYS
 from oscilla.functions.prices import typical_price
-from oscilla.operators.ema import with_ema
-from oscilla.operators.rolling import rolling_max, rolling_min, with_window_stats
+from oscilla.operators.ema import with_ema, with_emas
+from oscilla.operators.rolling import LAG_EXPANSION_LIMIT, rolling_max, rolling_min, with_window_stats
 
 CCI_CONSTANT = 0.015
 
@@ -71,7 +71,7 @@ def with_indicators(df: DataFrame, k: int = 9, d: int = 3, cci_periods: Sequence
     projections, and the EMA adds its own passes over the same partitioning
     and ordering. Nothing is shuffled beyond the series partitioning.
     """
-    from oscilla.operators.rolling import LAG_EXPANSION_LIMIT, series_window, stats_from_lags
+    from oscilla.operators.rolling import series_window, stats_from_lags
     names = list(cci_names) if cci_names is not None else [f"cci{n}" for n in cci_periods]
     depth = max(cci_periods) if cci_periods else 0
     if depth > LAG_EXPANSION_LIMIT:
@@ -134,23 +134,29 @@ def with_indicators_of_settings(df: DataFrame, settings: Sequence[tuple[int, int
     Each distinct length is computed once, over one partitioning and ordering, so settings that share lengths share the
     work and a long window costs only itself.
     """
-    from oscilla.operators.rolling import LAG_EXPANSION_LIMIT, series_window, stats_from_lags
-    w, tp = series_window(keys, order), typical_price()
-    periods = sorted({n for s in settings for n in s[2:]})
+    # Written as SQL text: a column takes one call to the JVM, however many terms it has.
+    series = f"PARTITION BY {', '.join(keys)} ORDER BY {order}"
+    periods, ks = sorted({n for s in settings for n in s[2:]}), sorted({s[0] for s in settings})
     spelled = [n for n in periods if n <= LAG_EXPANSION_LIMIT]
-    lags = {f"__tp{j}": tp if j == 0 else F.lag(tp, j).over(w) for j in range(max(spelled, default=0))}
-    ranges = {}
-    for k in {s[0] for s in settings}:
-        ranges |= {f"__high{k}": rolling_max("high", k, keys, order), f"__low{k}": rolling_min("low", k, keys, order)}
-    out = df.withColumns({"typical_price": tp, "__pos": F.row_number().over(w), **ranges, **lags})
-    fast = {f"__fast{k}": F.try_divide(F.col("close") - F.col(f"__low{k}"), F.col(f"__high{k}") - F.col(f"__low{k}")) * F.lit(100.0)
-            for k in {s[0] for s in settings}}
+    first = {"__pos": f"row_number() OVER ({series})"}
+    for k in ks:
+        frame = f"OVER ({series} ROWS BETWEEN {k - 1} PRECEDING AND CURRENT ROW)"
+        first[f"__high{k}"] = f"if(count(high) {frame} = {k}, max(high) {frame}, NULL)"
+        first[f"__low{k}"] = f"if(count(low) {frame} = {k}, min(low) {frame}, NULL)"
+    first |= {f"__tp{j}": f"lag(typical_price, {j}) OVER ({series})" for j in range(max(spelled, default=0))}
+    second = {f"__fast{k}": f"try_divide(close - __low{k}, __high{k} - __low{k}) * 100D" for k in ks}
     ccis = {}
-    for n in spelled:
-        mean, dev, flat = stats_from_lags([F.col(f"__tp{j}") for j in reversed(range(n))], n)
-        ccis[f"cci_{n}"] = F.when(~flat, F.try_divide(F.col("typical_price") - mean, F.lit(CCI_CONSTANT) * dev))
-    out = out.withColumns(fast | ccis).drop(*lags, *ranges)
+    for n in spelled:  # a sum over a frame is NULL if any of its values is, so it needs no check of its own
+        tps = [f"__tp{j}" for j in reversed(range(n))]
+        second[f"__mean{n}"] = f"({' + '.join(tps)}) / {n}D"
+        dev = " + ".join(f"abs({t} - __mean{n})" for t in tps)
+        varies = f"greatest({', '.join(tps)}) != least({', '.join(tps)})" if n > 1 else "false"
+        ccis[f"cci_{n}"] = f"if({varies}, try_divide(typical_price - __mean{n}, {CCI_CONSTANT}D * (({dev}) / {n}D)), NULL)"
+    out = with_typical_price(df)
+    for columns in (first, second, ccis):
+        out = out.withColumns({name: F.expr(sql) for name, sql in columns.items()})
+    out = out.drop(*(c for c in [*first, *second] if c != "__pos" and not c.startswith("__fast")))
     out = with_cci(out, [n for n in periods if n > LAG_EXPANSION_LIMIT], keys, order, [f"cci_{n}" for n in periods if n > LAG_EXPANSION_LIMIT])
-    for k, d in sorted({s[:2] for s in settings}):
-        out = with_ema(out, f"__fast{k}", d, f"slowd_{k}_{d}", keys, order, row_number_col="__pos")
-    return out.drop("__pos", "typical_price", *fast)
+    averages = [(f"__fast{k}", d, f"slowd_{k}_{d}") for k, d in sorted({s[:2] for s in settings})]
+    out = with_emas(out, averages, keys, order, row_number_col="__pos")
+    return out.drop("__pos", "typical_price", *(f"__fast{k}" for k in ks))

@@ -57,12 +57,6 @@ def refresh_rows(bars_raw: DataFrame, as_of: datetime | str, k: int = P.K_LEN, d
     """
     if heal + 1 > cutoff_buckets(k, d, cci_long, tol):
         raise ValueError("heal window does not fit in the lookback")
-    return newest_rows(bars_raw, as_of, k, d, cci_short, cci_long, heal, tol, series, time_col)
-
-
-def newest_rows(bars_raw: DataFrame, as_of: datetime | str, k: int, d: int, cci_short: int, cci_long: int, heal: int, tol: float,
-                series: DataFrame | None = None, time_col: str = "bucket_start") -> DataFrame:
-    """``refresh_rows`` with any heal window: all bars of the lookback if it is longer."""
     bars = bars_raw.withColumnRenamed(time_col, "date_time") if time_col != "date_time" else bars_raw
     if series is not None:
         bars = bars.join(series.select(*SERIES_KEYS), list(SERIES_KEYS), "left_semi")

@@ -57,6 +57,7 @@ def log_changes(updates: DataFrame, root: str, seed: DataFrame, keys: Sequence[s
     history = read_history(spark, root, commit)
     if "version" not in updates.columns:
         updates = updates.withColumn("version", F.lit(commit or max(committed(spark, root), default=0) + 1))
+    updates = updates.persist()  # read three times: for its keys, for the rows they replace, and to be written
     touched = updates.select(*keys).distinct()
     before = seed.join(touched, [*keys], "left_semi").withColumn("version", F.lit(0))
     if history is not None:
@@ -71,4 +72,6 @@ def log_changes(updates: DataFrame, root: str, seed: DataFrame, keys: Sequence[s
         "version", *keys, *values, *carried, F.col("__old").isNull().alias("is_new"), *(F.col("__old")[c].alias(f"old_{c}") for c in values))
     if commit is None:
         changes = changes.where(F.col("is_new") | ~_same(values))
-    return write_version(changes, root, commit)
+    path = write_version(changes, root, commit)
+    updates.unpersist()
+    return path
