@@ -8,13 +8,12 @@ with the smallest hash. So the sort is confined to anchors, about one position i
    bucket cannot lie in a repeated string and is settled.
 2. A bucket is refined by the identifiers of the text before and after each anchor. Where both
    agree, everything around the anchor is repeated, and the copies go on as one member.
-3. Members that differ are refined position by position: positions equal over 50 bytes share a
-   bucket, buckets are split by the bucket of the position 50 bytes later, and the new buckets
-   by those 100 bytes later. Positions left alone are settled on the way.
+3. Members that differ are refined by ranges. A repeated string starts 0 to 100 bytes ahead of its anchor. For a range
+   of starts, what all its strings have in common is one bucket identifier, what they cover together is another. A member that
+   shares the first with no other has nothing repeated in the range; members that share the second have all of it repeated, and
+   one of them stays to be compared. All who are left split the range in four and go on.
 
-One task refines all members of a bucket of up to ``TOGETHER``. The members of a larger one, such as
-the anchor at the edge of a passage that many documents share, stay where they are: each gives its
-strings as rows, and Spark counts those.
+Spark counts identifiers; no task ever holds the members of a bucket together, however many there are.
 """
 
 from __future__ import annotations
@@ -34,8 +33,8 @@ LENGTH, GRAM = 200, 100
 SIDE = LENGTH - GRAM
 WIDTH = GRAM + 2 * SIDE
 
-#: Members of one bucket that a task refines at once, at some 10 KB each.
-TOGETHER = 5000
+#: Starts in a range, from pass to pass.
+RANGES = (26, 7, 2, 1)
 
 
 def _least_of(values: np.ndarray, n: int) -> np.ndarray:
@@ -66,40 +65,19 @@ def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return text, at - first, gram[at].view(np.int64), mix(around).view(np.int64)
 
 
-def _buckets(keys: np.ndarray, open_: np.ndarray) -> np.ndarray:
-    """Bucket number of every position, -1 where it is settled: closed before, or alone with its key."""
-    out = np.full(keys.shape, -1, np.int64)
-    _, bucket, held = np.unique(keys[open_], return_inverse=True, return_counts=True)
-    out[open_] = np.where(held[bucket] > 1, bucket, -1)
-    return out
-
-
-def _aligned(around: list[bytes], before: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Running hash of all members, padded to ``WIDTH`` bytes with the anchor at ``SIDE``; start of every string of ``length`` bytes, and whether it is text."""
+def _identifiers(around: list[bytes], before: np.ndarray, member: np.ndarray, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For ranges of starts (``first`` to ``last`` bytes ahead of the anchor of ``member``): which hold a string that is text, the
+    identifier of what all their strings have in common, and that of all they cover (0 where the text ends before)."""
     size = np.fromiter(map(len, around), np.int64, len(around))
-    shift = SIDE - before
-    data = np.frombuffer(b"".join(b"\0" * s + a + b"\0" * (WIDTH - s - len(a)) for s, a in zip(shift.tolist(), around)), np.uint8)
-    column = np.arange(WIDTH - length + 1)
-    inside = (column >= shift[:, None]) & (column + length <= (shift + size)[:, None])
-    return running_hash(data), np.arange(len(around))[:, None] * WIDTH + column, inside
-
-
-def refine(anchor: np.ndarray, around: list[bytes], before: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """First and last position, from each anchor on, of a ``LENGTH``-byte string that another member of its bucket has.
-
-    ``around`` is the text from ``before`` bytes ahead of the anchor on. Without such a string both are 0.
-    """
-    quarter, n = LENGTH // 4, len(around)
-    h, at, inside = _aligned(around, before, quarter)
-    own = mix(anchor.view(np.uint64))[:, None] + mix(np.arange(at.shape[1], dtype=np.uint64))
-    bucket = _buckets(range_hash(h, at, at + quarter) ^ own, inside)
-    for step in (quarter, 2 * quarter):
-        here, later = bucket[:, :-step], bucket[:, step:]
-        bucket = _buckets(here * np.int64(n * WIDTH) + later, (here >= 0) & (later >= 0))
-    repeated = bucket >= 0
-    found = repeated.any(axis=1)
-    first, last = repeated.argmax(axis=1) - SIDE, repeated.shape[1] - 1 - repeated[:, ::-1].argmax(axis=1) - SIDE
-    return np.where(found, first, 0), np.where(found, last + LENGTH, 0)
+    ends = np.cumsum(size)
+    h, anchor = running_hash(np.frombuffer(b"".join(around), np.uint8)), (ends - size + before)[member]
+    low, high = (ends - size)[member], ends[member]
+    some = (anchor - first >= low) & (anchor - last + LENGTH <= high)
+    whole = (anchor - last >= low) & (anchor - first + LENGTH <= high)
+    place = mix((first * WIDTH + last).astype(np.uint64))
+    common = range_hash(h, np.where(some, anchor - first, 0), np.where(some, anchor - last + LENGTH, 0)) ^ place
+    cover = range_hash(h, np.where(whole, anchor - last, 0), np.where(whole, anchor - first + LENGTH, 0)) ^ mix(place)
+    return some, common, np.where(whole, cover, np.uint64(0))
 
 
 def _members(texts: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -122,56 +100,44 @@ def _members(texts: DataFrame, wanted: DataFrame) -> DataFrame:
         "text", "places").mapInArrow(cut, "anchor long, around long, bytes binary, before int")
 
 
-def _refined(members: DataFrame, run: int = 3000) -> DataFrame:
+def _refined(members: DataFrame, steps: Steps) -> DataFrame:
     """``low`` and ``high`` of the repeated text around each member, from its anchor on."""
-
-    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[pa.RecordBatch] = []
-
-        def done(rows: pa.Table) -> pa.RecordBatch:
-            low, high = refine(rows["anchor"].to_numpy(), rows["bytes"].to_pylist(), rows["before"].to_numpy().astype(np.int64))
-            keep = high > low
-            return pa.RecordBatch.from_arrays([pa.array(rows["anchor"].to_numpy()[keep]), pa.array(rows["around"].to_numpy()[keep]),
-                                               pa.array(low[keep], pa.int64()), pa.array(high[keep], pa.int64())], ["anchor", "around", "low", "high"])
-
-        rest = None
-        for batch in batches:
-            for i in range(0, len(batch), run):
-                piece = pa.Table.from_batches([batch.slice(i, run)])
-                rest = pa.concat_tables([rest, piece]) if rest is not None else piece
-                anchor = rest["anchor"].to_numpy()
-                whole = int(np.searchsorted(anchor, anchor[-1]))  # the last bucket may go on
-                if whole >= run // 2:
-                    yield done(rest.slice(0, whole))
-                    rest = rest.slice(whole)
-        if rest is not None and len(rest):
-            yield done(rest)
-
-    return members.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(work, "anchor long, around long, low long, high long")
-
-
-def _counted(members: DataFrame, steps: Steps, run: int = 1000) -> DataFrame:
-    """The same as ``_refined`` gives, without bringing the members of a bucket together."""
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(0, len(batch), run):
-                rows = batch.slice(i, run)
-                h, at, inside = _aligned(rows.column(2).to_pylist(), rows.column(3).to_numpy().astype(np.int64), LENGTH)
-                member, column = np.nonzero(inside)
-                start = at[member, column]
-                string = range_hash(h, start, start + LENGTH) ^ mix(column.astype(np.uint64))
-                of = pa.array(member)
-                yield pa.RecordBatch.from_arrays([rows.column(0).take(of), rows.column(1).take(of), pa.array(string.view(np.int64)),
-                                                  pa.array((column - SIDE).astype(np.int16))], ["anchor", "around", "string", "low"])
-
-    strings = members.mapInArrow(cut, "anchor long, around long, string long, low short")
-    repeated = steps.save(strings.groupBy("anchor", "string").agg(F.count("*").alias("held")).where("held > 1").drop("held"), "strings")
-    return strings.join(if_few(repeated), ["anchor", "string"], "left_semi").groupBy("anchor", "around").agg(
-        F.min("low").cast("long").alias("low"), (F.max("low") + LENGTH).cast("long").alias("high"))
-
-
-def repeated_spans(texts: DataFrame, steps: Steps, together: int = TOGETHER) -> DataFrame:
+    ranges, found = members.withColumn("starts", F.array(F.struct(F.lit(0).alias("first"), F.lit(SIDE).alias("last")))), None
+    for turn, size in enumerate(RANGES):
+
+        def split(batches: Iterator[pa.RecordBatch], size: int = size) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for i in range(0, len(batch), 10_000):
+                    rows = batch.slice(i, 10_000)
+                    starts = rows.column(4)
+                    held = np.repeat(np.arange(len(rows)), starts.value_lengths().to_numpy())
+                    low, high = (c.to_numpy().astype(np.int64) for c in starts.flatten().flatten())
+                    parts = -(-(high - low + 1) // size)
+                    nth = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
+                    member, first = np.repeat(held, parts), np.repeat(low, parts) + nth * size
+                    last = np.minimum(first + size - 1, np.repeat(high, parts))
+                    some, common, cover = _identifiers(rows.column(2).to_pylist(), rows.column(3).to_numpy().astype(np.int64), member, first, last)
+                    of, columns = pa.array(member[some]), (first.astype(np.int16), last.astype(np.int16), common.view(np.int64), cover.view(np.int64))
+                    yield pa.RecordBatch.from_arrays([rows.column(0).take(of), rows.column(1).take(of), *(pa.array(c[some]) for c in columns)],
+                                                     ["anchor", "around", "first", "last", "common", "cover"])
+
+        parts = steps.save(ranges.select("anchor", "around", "bytes", "before", "starts").mapInArrow(
+            split, "anchor long, around long, first short, last short, common long, cover long"), f"ranges{turn}")
+        common = parts.groupBy("anchor", "common").agg(F.count("*").alias("n")).where("n > 1").drop("n")
+        parts = parts.join(if_few(steps.save(common, f"common{turn}")), ["anchor", "common"], "left_semi")
+        cover = parts.where("cover != 0").groupBy("anchor", "cover").agg(F.count("*").alias("n"), F.min("around").alias("one")).where("n > 1").drop("n")
+        parts = steps.save(parts.join(if_few(steps.save(cover, f"cover{turn}")), ["anchor", "cover"], "left").drop("common", "cover"), f"parts{turn}")
+        whole = parts.where("one IS NOT NULL").select("anchor", "around", F.negative("last").alias("low"), (LENGTH - F.col("first")).alias("high"))
+        found = whole if found is None else found.union(whole)
+        if size == 1:
+            break
+        left = parts.where("first < last AND (one IS NULL OR one = around)").groupBy("anchor", "around").agg(
+            F.collect_list(F.struct(F.col("first").cast("int").alias("first"), F.col("last").cast("int").alias("last"))).alias("starts"))
+        ranges = members.join(if_few(steps.save(left, f"left{turn}")), ["anchor", "around"])
+    return found.groupBy("anchor", "around").agg(F.min("low").cast("long").alias("low"), F.max("high").cast("long").alias("high"))
+
+
+def repeated_spans(texts: DataFrame, steps: Steps) -> DataFrame:
     """``doc_id`` and ``spans`` (start and end bytes, overlapping ones included) of repeated text."""
     # A text without an id is found again by its hash.
     texts = texts.select(F.coalesce("doc_id", F.xxhash64("text")).alias("key"), F.col("doc_id").isNotNull().alias("named"), "text")
@@ -193,9 +159,7 @@ def repeated_spans(texts: DataFrame, steps: Steps, together: int = TOGETHER) ->
                                                          F.min("before").alias("before"), F.min("after").alias("after")), "kinds")
     split = steps.save(kinds.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1"), "split")
     wanted = steps.save(kinds.join(split.select("anchor"), "anchor", "left_semi").select("one.key", "one.named", "one.at", "anchor", "around"), "wanted")
-    large = if_few(split.where(F.col("kinds") > together).select("anchor"))
-    members = steps.save(_members(texts, wanted), "members")
-    refined = _refined(members.join(large, "anchor", "left_anti")).union(_counted(members.join(large, "anchor", "left_semi"), steps))
+    refined = _refined(steps.save(_members(texts, wanted), "members"), steps)
     whole = kinds.where("copies > 1 AND before + after >= %d" % LENGTH).select(
         "anchor", "around", F.negative("before").cast("long").alias("low"), F.col("after").cast("long").alias("high"))
     reach = steps.save(whole.union(refined.join(whole, ["anchor", "around"], "left_anti")), "reach")
@@ -203,8 +167,7 @@ def repeated_spans(texts: DataFrame, steps: Steps, together: int = TOGETHER) ->
         F.collect_set(F.struct((F.col("at") + F.col("low")).alias("start"), (F.col("at") + F.col("high")).alias("end"))).alias("spans"))
 
 
-def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", work_dir: str | None = None,
-                    together: int = TOGETHER) -> DataFrame:
+def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", work_dir: str | None = None) -> DataFrame:
     """Remove every byte that a 200-byte string covers which also starts anywhere else in ``docs``.
 
     One row for each input row: ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (maximal removed runs),
@@ -214,7 +177,7 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     steps = Steps(docs.sparkSession, "repeated_spans", work_dir)
-    spans = steps.save(repeated_spans(texts, steps, together), "spans")
+    spans = steps.save(repeated_spans(texts, steps), "spans")
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

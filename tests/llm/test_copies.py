@@ -1,8 +1,11 @@
 """Exact copies, near copies and repeated strings against brute force."""
 
 import hashlib
+import random
 import re
 
+import pytest
+
 from oscilla.llm.exact_dedup import drop_exact_copies, exact_groups
 from oscilla.llm.ngram_join import drop_near_copies, similar_groups
 from oscilla.llm.repeated_spans import without_repeats
@@ -45,8 +48,18 @@ def test_similar_groups_match_brute_force(spark):
     assert {r["doc_id"] for r in drop_near_copies(docs).collect()} == set(group.values())
 
 
-def test_repeated_strings_match_brute_force(spark):
-    rows = documents()
+def _slices() -> list[tuple]:
+    """Documents around slices of one passage, so that most strings are shared with some documents only."""
+    rng, passage = random.Random(8), " ".join(words(70, 90))
+    rows = []
+    for i in range(150):
+        a = rng.randrange(len(passage) - 150)
+        rows.append((i, " ".join(words(100 + i, i % 9)) + passage[a:a + rng.randrange(150, 400)] + " ".join(words(300 + i, i % 7)), "s", 1, 0))
+    return rows
+
+
+@pytest.mark.parametrize("rows", [documents(), _slices()], ids=["documents", "slices"])
+def test_repeated_strings_match_brute_force(spark, rows):
     texts = [(r[0], (r[1] or "").encode()) for r in rows]
     count = {}
     for _, text in texts:
@@ -60,9 +73,8 @@ def test_repeated_strings_match_brute_force(spark):
                 gone[i:i + 200] = b"\1" * 200
         kept = bytes(b for b, g in zip(text, gone) if not g)
         expected.append((doc_id, len(text), sum(gone), len(re.findall(b"\1+", gone)), kept))
-    for options in ({}, {"together": 2}):  # a bucket refined by one task, and one whose members stay apart
-        found = without_repeats(spark.createDataFrame(rows, DOCS), **options).drop("kept_sha256").collect()
-        assert sorted((*r[:4], bytes(r["kept"])) for r in found) == sorted(expected)
+    found = without_repeats(spark.createDataFrame(rows, DOCS)).drop("kept_sha256").collect()
+    assert sorted((*r[:4], bytes(r["kept"])) for r in found) == sorted(expected)
 
 
 def test_text_without_an_id_counts_as_elsewhere(spark):
