@@ -2,13 +2,14 @@
 
 Pages of one host share a template, so the container that holds the article has the same
 path of tags and classes on most of them. Every page scores its own containers and votes
-for one generalised path; the votes are added up per host in Spark; then every page is
+for one generalised path (known by its digest); the votes are added up per host in Spark; then every page is
 extracted again with its host's winning path. A page that lacks it uses its own container.
 Titles and leads often stand outside that container, so every page widens it to its whole article.
 """
 
 from __future__ import annotations
 
+import hashlib
 import html as entities
 import re
 from collections.abc import Iterator
@@ -22,7 +23,7 @@ from oscilla.llm.steps import Steps, if_few
 #: A comment, a declaration, or a tag with its name and attributes (quoted values may hold ">").
 _MARKUP = re.compile(r"""<!--.*?(?:--!?>|\Z)|<[!?][^>]*+(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']|"[^"]*+"|'[^']*+')*+|[^>]*+)(?:>|\Z)""", re.S)
 _CLASS = re.compile(r"""(?<![\w-])(?:class|id|role)\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|([^\s"'>]++))""", re.I)
-_HIDDEN = re.compile(r"""(?<![\w-])(?:hidden(?=[\s/]|$)|aria-hidden\s*+=\s*+["']?true)""", re.I)
+_ATTRIBUTE = re.compile(r"""([^\s"'>/=]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|([^\s"'>]++)))?""")
 
 #: Elements whose content is not markup.
 RAW = {"script", "style", "textarea", "title", "noscript", "iframe", "xmp", "noembed", "noframes"}
@@ -46,6 +47,14 @@ REPLIES = {"comment", "comments", "disqus", "replies", "respond"}
 _WORDS = re.compile(r"[a-z]+")
 
 
+def _is_hidden(attributes: str) -> bool:
+    """Whether an element is hidden by an attribute of its own; the word inside a value says nothing."""
+    if "hidden" not in attributes.lower():
+        return False
+    values = {name.lower(): a or b or c for name, a, b, c in _ATTRIBUTE.findall(attributes)}
+    return "hidden" in values or values.get("aria-hidden", "").lower() == "true"
+
+
 class Page:
     """Text blocks of one page, each with the containers around it."""
 
@@ -103,9 +112,9 @@ class Page:
         _, container, skipped = self._open[-1]
         names = " ".join(a or b or c for a, b, c in _CLASS.findall(attributes)).lower() if attributes else ""
         own = tag not in ("html", "body", "main", "article")
-        marked = own and bool(names) and not FURNITURE.isdisjoint(_WORDS.findall(names))
-        skip = skipped or tag in SKIPPED or marked and tag in INLINE or bool(
-            attributes and own and _HIDDEN.search(attributes)) or tag == "header" and not any(t in ("article", "main") for t, _, _ in self._open)
+        # Inline elements are words of a sentence, whatever their class says.
+        marked = own and tag not in INLINE and bool(names) and not FURNITURE.isdisjoint(_WORDS.findall(names))
+        skip = skipped or tag in SKIPPED or own and _is_hidden(attributes or "") or tag == "header" and not any(t in ("article", "main") for t, _, _ in self._open)
         if tag in INLINE and not skip:
             return
         if tag not in INLINE:
@@ -116,7 +125,9 @@ class Page:
             words = _WORDS.findall(names)
             self.parents.append(container)
             self.tags.append(tag)
-            self.paths.append(f"{self.paths[container]}>{tag}{'.' + '-'.join(words) if words else ''}")
+            # A digest, since the full path of a deeply nested container would be as long as it is deep.
+            step = f"{self.paths[container]}>{tag}.{'-'.join(words)}"
+            self.paths.append(hashlib.blake2b(step.encode("utf-8", "replace"), digest_size=12).hexdigest())
             container = len(self.paths) - 1
             if marked:
                 self._marked[container] = not REPLIES.isdisjoint(words)

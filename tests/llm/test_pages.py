@@ -1,8 +1,9 @@
 """Archives and main text of made-up pages."""
 
 import hashlib
+import tracemalloc
 
-from oscilla.llm.html_text import main_text
+from oscilla.llm.html_text import Page, main_text
 from oscilla.llm.warc import archive_round_trip
 
 PAGES = "page_id long, url string, html string"
@@ -51,3 +52,19 @@ def test_main_text_stays_in_layout_named_like_furniture(spark):
             (5, "http://e.example/1", f'<body><article><p>{part}</p><div class="comments"><p>{part * 3}</p></div></article></body>')]
     found = {r["page_id"]: r["text"] for r in main_text(spark.createDataFrame(rows, PAGES)).collect()}
     assert found == {1: part.strip(), 2: " ".join([part.strip()] * 3), 3: "Short", 4: part.strip(), 5: part.strip()}
+
+
+def test_words_that_look_like_furniture_stay_in_sentences(spark):
+    part = "Some running text. " * 20
+    kept = ['<section title="The hidden costs">A b.</section>', '<div class="hidden md:block">A b.</div>', '<p><span class="hljs-comment">A</span> b.</p>',
+            '<p>A <em class="notice">b.</em></p>', '<p><span class="ad-free">A</span> b.</p>', '<p>A b.<span hidden>No</span><b aria-hidden=true>no</b></p>']
+    rows = [(i, f"http://{i}.example/", f"<body><article><p>{part}</p>{more}</article></body>") for i, more in enumerate(kept)]
+    found = main_text(spark.createDataFrame([*rows, rows[0]], PAGES)).collect()
+    assert [r["text"] for r in found] == [part + "A b."] * (len(kept) + 1)
+
+
+def test_deep_nesting_takes_memory_in_proportion():
+    tracemalloc.start()
+    assert Page("<div>" * 50_000 + "x").text(None) == "x"
+    assert tracemalloc.get_traced_memory()[1] < 60 << 20
+    tracemalloc.stop()
