@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from oscilla.functions.time import TIMEFRAME_WIDTHS, time_bucket
@@ -41,6 +41,34 @@ def ohlc_from_ticks(ticks: DataFrame, timeframes: Sequence[str] = ("6h", "1d"),
             .select(*BAR_OUTPUT))
 
 
+#: What a bar keeps beside its prices so that later ticks, of any time, can be merged into it.
+EDGES = ["open_ts", "open_id", "close_ts", "close_id"]
+
+
+def mergeable_bars(ticks: DataFrame, timeframes: Sequence[str] = ("6h", "1d")) -> DataFrame:
+    """Bars of distinct ticks that also name the ticks which gave their open and close."""
+    tick = F.struct("ts", "tick_id", "bid")
+    bars = with_buckets(ticks, timeframes).groupBy(*BAR_OUTPUT[:3]).agg(
+        F.min(tick).alias("first"), F.max(tick).alias("last"), F.max("bid").alias("high"), F.min("bid").alias("low"), F.count("bid").alias("n_ticks"))
+    return _spread(bars)
+
+
+def _spread(bars: DataFrame) -> DataFrame:
+    return bars.select(*BAR_OUTPUT[:3], F.col("first.bid").alias("open"), "high", "low", F.col("last.bid").alias("close"), "n_ticks",
+                       F.col("first.ts").alias("open_ts"), F.col("first.tick_id").alias("open_id"),
+                       F.col("last.ts").alias("close_ts"), F.col("last.tick_id").alias("close_id"))
+
+
+def merge_bars(bars: DataFrame) -> DataFrame:
+    """One bar for each key from mergeable bars of different ticks."""
+    def tick(edge: str) -> Column:
+        return F.struct(F.col(f"{edge}_ts").alias("ts"), F.col(f"{edge}_id").alias("tick_id"), F.col(edge).alias("bid"))
+
+    return _spread(bars.groupBy(*BAR_OUTPUT[:3]).agg(
+        F.min(tick("open")).alias("first"), F.max(tick("close")).alias("last"), F.max("high").alias("high"), F.min("low").alias("low"),
+        F.sum("n_ticks").alias("n_ticks")))
+
+
 def resample_bars(bars: DataFrame, width_us: int, keys: Sequence[str] = ("symbol",),
                   count_col: str = "n_bars") -> DataFrame:
     """Roll bars up into coarser buckets of ``width_us`` microseconds."""

@@ -27,6 +27,12 @@ def _newest(history: DataFrame, columns: Sequence[str], keys: Sequence[str]) ->
     return history.groupBy(*keys).agg(row).select(*keys, *(F.col("r")[c].alias(c) for c in columns if c not in keys))
 
 
+def current_rows(spark: SparkSession, root: str, wanted: DataFrame, columns: Sequence[str], keys: Sequence[str], before: int | None = None) -> DataFrame | None:
+    """The newest logged row of each key in ``wanted``, from commits numbered below ``before``; None when nothing is logged."""
+    history = read_history(spark, root, before)
+    return None if history is None else _newest(history.join(wanted.select(*keys), [*keys], "left_semi"), columns, keys)
+
+
 def current_table(spark: SparkSession, root: str, seed: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The seed with every logged change applied."""
     history = read_history(spark, root)

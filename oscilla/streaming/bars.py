@@ -8,15 +8,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from oscilla.functions.prices import PRICE_COLUMNS
-from oscilla.operators.ohlc import BAR_OUTPUT, with_buckets
+from oscilla.operators.ohlc import BAR_OUTPUT, merge_bars, mergeable_bars
 from oscilla.plans.revisions import MERGED_COLUMNS, MERGED_SCHEMA, current_revisions, merged_sql_cte
 from oscilla.plans.ticks import BUILD_BARS_FROM_TICKS_SQL
 from oscilla.session import run_dir
-from oscilla.sinks.versioned import committed_path, read_before, read_latest, upsert, write_version
+from oscilla.sinks.history import current_rows, current_table
+from oscilla.sinks.versioned import read_before, read_latest, write_version
 from oscilla.sources.bars import distinct_bars
 from oscilla.sources.tables import BAR_REVISIONS_SCHEMA, read_named, table_path
 from oscilla.sources.ticks import normalize_symbol, valid_bid
-from oscilla.streaming.ledger import accept, batch_days, read_ledger, with_day
+from oscilla.streaming.ledger import accept, with_day
 from oscilla.streaming.ticks import read_tick_stream, run_to_end, tick_source_glob
 
 BAR_KEY = ["symbol", "timeframe", "date_time"]
@@ -25,49 +26,39 @@ BAR_DDL = ("symbol string, timeframe string, date_time timestamp_ntz, open doubl
            "close double, n_ticks bigint")
 
 
-def apply_tick_batch(batch: DataFrame, batch_id: int, root: str) -> tuple[DataFrame, DataFrame]:
-    """Fold one micro-batch of raw ticks into the bar table at ``root/bars``.
+def apply_tick_batch(batch: DataFrame, batch_id: int, root: str) -> DataFrame:
+    """Fold one micro-batch of raw ticks into the bar table at ``root/bars``; returns the bars it changed.
 
-    First-seen valid ticks enter the ledger; every bar they touch is rebuilt
-    from all ledger ticks of its bucket (so a tick of any lateness lands in
-    its bar and copies never count twice), and the rebuilt bars are upserted
-    as bar version ``batch_id + 1``. Returns the rebuilt bars and the
-    batch's accepted ticks, which the caller releases with ``unpersist()``.
+    First-seen valid ticks enter the ledger, so copies never count twice. Their bars are merged with the stored
+    bars of the same keys, which know the time and id of their open and close: a tick of any lateness lands in its bar,
+    and earlier prices are not read again. Only changed bars are written, as log entry ``batch_id + 1``.
     """
     spark = batch.sparkSession
     valid = (batch.where(valid_bid("bid"))
              .select("tick_id", normalize_symbol("symbol").alias("symbol"), "ts", "bid"))
     fresh = accept(with_day(valid), batch_id, f"{root}/ledger", LEDGER_DDL)
-    touched = with_buckets(fresh).select(*BAR_KEY).distinct()
-    days = batch_days(fresh)
-    earlier = read_ledger(spark, f"{root}/ledger", days, batch_id - 1, LEDGER_DDL)
-    ticks = fresh if earlier is None else earlier.unionByName(fresh)
-    scoped = with_buckets(ticks).join(touched, BAR_KEY, "left_semi")
-    order_key = F.struct(F.col("ts"), F.col("tick_id"))
-    rebuilt = (scoped.groupBy(*BAR_KEY)
-               .agg(F.min_by("bid", order_key).alias("open"), F.max("bid").alias("high"),
-                    F.min("bid").alias("low"), F.max_by("bid", order_key).alias("close"),
-                    F.count(F.lit(1)).alias("n_ticks"))
-               .select(*BAR_OUTPUT))
-    schema = T.StructType.fromDDL(BAR_DDL)
-    prev = read_before(spark, f"{root}/bars", batch_id + 1, schema)
-    write_version(upsert(prev, rebuilt, BAR_KEY), f"{root}/bars", batch_id + 1, partition_by=("timeframe",))
-    written = spark.read.schema(schema).parquet(committed_path(spark, f"{root}/bars", batch_id + 1))
-    return written.join(touched, BAR_KEY, "left_semi").select(*BAR_OUTPUT), fresh
+    bars = mergeable_bars(fresh).persist()
+    before = current_rows(spark, f"{root}/bars", bars, bars.columns, BAR_KEY, batch_id + 1)
+    merged = bars if before is None else merge_bars(bars.unionByName(before))
+    path = write_version(merged.withColumn("version", F.lit(batch_id + 1)), f"{root}/bars", batch_id + 1)
+    bars.unpersist()
+    fresh.unpersist()
+    return spark.read.parquet(path)
 
 
 def ohlc_stream(spark: SparkSession, source: str, root: str, max_files_per_trigger: int | None = None,
                 available_now: bool = True):
     """Keep 6h and daily bars current from a tick stream (bar table at ``root/bars``)."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        apply_tick_batch(batch, batch_id, root)[1].unpersist()
+        apply_tick_batch(batch, batch_id, root)
 
     return run_to_end(read_tick_stream(spark, source, max_files_per_trigger), handle, f"{root}/checkpoint",
                       available_now)
 
 
 def read_bar_table(spark: SparkSession, root: str) -> DataFrame:
-    return read_latest(spark, f"{root}/bars", T.StructType.fromDDL(BAR_DDL)).select(*BAR_OUTPUT)
+    """The bars of a tick stream as of its last batch."""
+    return current_table(spark, f"{root}/bars", spark.createDataFrame([], BAR_DDL), BAR_KEY).select(*BAR_OUTPUT)
 
 
 def stream_ohlc_bars(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:

@@ -15,10 +15,11 @@ from oscilla.plans import defaults as P
 from oscilla.plans.revisions import MERGED_COLUMNS, MERGED_SCHEMA
 from oscilla.plans.store import STORE_COLUMNS, refresh_rows
 from oscilla.session import run_dir
-from oscilla.sinks.versioned import committed_path, read_before, read_latest, upsert, write_version
+from oscilla.sinks.history import current_table, log_changes
+from oscilla.sinks.versioned import committed_path, read_latest, upsert, write_version
 from oscilla.sources.bars import distinct_bars, enabled_series
 from oscilla.sources.tables import INDICATOR_STORE_SCHEMA, read_named
-from oscilla.streaming.bars import BAR_DDL, apply_revision_batch, apply_tick_batch, revision_source_glob
+from oscilla.streaming.bars import apply_revision_batch, apply_tick_batch, read_bar_table, revision_source_glob
 from oscilla.streaming.ticks import read_tick_stream, run_to_end, tick_source_glob
 
 KEY = ["symbol", "timeframe", "date_time"]
@@ -42,24 +43,14 @@ def indicator_stream(spark: SparkSession, source: str, root: str, seed_store: Da
                      max_files_per_trigger: int | None = None, available_now: bool = True):
     """Ticks -> bars (``root/bars``) -> indicator store (``root/store``), per micro-batch.
 
-    Each batch stamps its rows with its own processing time and writes store
-    version ``batch_id + 1`` from version ``batch_id``, so a replayed batch
-    rebuilds the same version instead of applying itself twice.
+    Each batch stamps its rows with its own processing time and logs the bars and indicator rows it changed, with what they
+    replaced, as entry ``batch_id + 1``. A replayed batch finds its entry committed and writes nothing.
     """
-    store_schema = INDICATOR_STORE_SCHEMA
-    bar_schema = T.StructType.fromDDL(BAR_DDL)
-
     def handle(batch: DataFrame, batch_id: int) -> None:
         stamp = datetime.now(timezone.utc)
-        changed, accepted = apply_tick_batch(batch, batch_id, root)
-        bars = spark.read.schema(bar_schema).parquet(committed_path(spark, f"{root}/bars", batch_id + 1)).select(
-            "symbol", "timeframe", "date_time", "open", "high", "low", "close")
-        updates = indicator_updates(bars, changed.select(*KEY), stamp)
-        prev = read_before(spark, f"{root}/store", batch_id + 1, store_schema, seed_store)
-        merged = upsert(prev.select(*store_schema.fieldNames()),
-                        updates.select(*store_schema.fieldNames()), KEY)
-        write_version(merged, f"{root}/store", batch_id + 1)
-        accepted.unpersist()
+        changed = apply_tick_batch(batch, batch_id, root)
+        updates = indicator_updates(read_bar_table(spark, root).drop("n_ticks"), changed.select(*KEY), stamp)
+        log_changes(updates.select(*seed_store.columns), f"{root}/store", seed_store, KEY, commit=batch_id + 1)
 
     return run_to_end(read_tick_stream(spark, source, max_files_per_trigger), handle, f"{root}/checkpoint",
                       available_now)
@@ -70,7 +61,7 @@ def stream_indicators(spark: SparkSession, folder: str, out: str | None = None)
     root = out or run_dir(spark, "stream_indicators")
     seed = read_named(spark, folder, "indicator_store")
     indicator_stream(spark, tick_source_glob(folder), root, seed)
-    return read_latest(spark, f"{root}/store", INDICATOR_STORE_SCHEMA, seed).select(*STORE_COLUMNS)
+    return current_table(spark, f"{root}/store", seed, KEY).select(*STORE_COLUMNS)
 
 
 def heal_stream(spark: SparkSession, source: str, root: str, bars_seed: DataFrame, store_seed: DataFrame,

@@ -13,6 +13,7 @@ from oscilla.streaming.indicators import indicator_stream
 from oscilla.streaming.ticks import (
     QUARANTINE_DDL, TICK_DDL, dedup_stream, latest_quote_stream, quarantine_stream,
 )
+from oscilla.sinks.history import current_table, read_history
 from oscilla.sinks.versioned import read_latest
 from oscilla.streaming.ledger import read_ledger
 
@@ -80,7 +81,14 @@ def test_indicator_stream_equals_batch_recomputation(spark, sf0001, tmp_path):
     root = str(tmp_path / "out")
     seed = spark.createDataFrame([], INDICATOR_STORE_SCHEMA)
     indicator_stream(spark, src, root, seed, max_files_per_trigger=1)
-    got = read_latest(spark, f"{root}/store", INDICATOR_STORE_SCHEMA)
+    indicator_stream(spark, src, root, seed, max_files_per_trigger=1)  # a restart without new files changes nothing
+    history = read_history(spark, f"{root}/store")
+    assert {r[0] for r in history.select("version").distinct().collect()} == {1, 2, 3}
+    replaced = history.where("NOT is_new").select("symbol", "timeframe", "date_time", "version", "old_updated_at")
+    written = history.select("symbol", "timeframe", "date_time", F.col("version").alias("earlier"), "updated_at")
+    found = replaced.join(written, ["symbol", "timeframe", "date_time"]).where("earlier < version AND updated_at = old_updated_at")
+    assert replaced.count() == found.count() > 0
+    got = current_table(spark, f"{root}/store", seed, ["symbol", "timeframe", "date_time"])
     bars = bars_from_ticks(read_named(spark, sf0001, "ticks"))
     want = indicator_rows(bars.repartition("symbol", "timeframe"))
     cols = ["symbol", "timeframe", "date_time"]
