@@ -49,5 +49,6 @@ def if_few(saved: DataFrame, limit: int = FEW_ROWS) -> DataFrame:
 
 def without(docs: DataFrame, ids: DataFrame, steps: Steps, id_col: str = "doc_id") -> DataFrame:
     """``docs`` without the rows whose id is in ``ids`` (one column ``doc_id``); rows without an id stay."""
-    dropped = steps.save(ids.select(F.col("doc_id").alias("_dropped")).where("_dropped IS NOT NULL").distinct(), "dropped")
-    return docs.join(if_few(dropped), F.col(id_col) == F.col("_dropped"), "left_anti")
+    own = "_" + max((c.lower() for c in docs.columns), key=len)  # longer than any name in docs
+    dropped = steps.save(ids.select(F.col("doc_id").alias(own)).where(F.col(own).isNotNull()).distinct(), "dropped")
+    return docs.join(if_few(dropped), F.col(id_col) == F.col(own), "left_anti")

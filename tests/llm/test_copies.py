@@ -88,3 +88,9 @@ def test_empty_tables_give_no_rows(spark):
     none = spark.createDataFrame([], DOCS)
     for job in (exact_groups, similar_groups, without_repeats, drop_exact_copies, drop_near_copies):
         assert job(none).collect() == []
+
+
+def test_dropped_rows_leave_columns_of_any_name(spark):
+    docs = spark.createDataFrame([(1, "a b", "x"), (2, "ab", "y"), (3, None, "z")], "doc_id long, text string, _dropped string")
+    kept = drop_exact_copies(docs)
+    assert kept.columns == docs.columns and sorted(r["_dropped"] for r in kept.collect()) == ["x", "z"]
