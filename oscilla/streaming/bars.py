@@ -3,6 +3,8 @@ from the revision stream."""
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -12,7 +14,7 @@ from oscilla.operators.ohlc import BAR_OUTPUT, merge_bars, mergeable_bars
 from oscilla.plans.revisions import MERGED_COLUMNS, MERGED_SCHEMA, current_revisions, merged_sql_cte
 from oscilla.plans.ticks import BUILD_BARS_FROM_TICKS_SQL
 from oscilla.session import run_dir
-from oscilla.sinks.history import current_rows, current_table
+from oscilla.sinks.history import current_rows, current_table, day_number
 from oscilla.sinks.versioned import read_before, read_latest, write_version
 from oscilla.sources.bars import distinct_bars
 from oscilla.sources.tables import BAR_REVISIONS_SCHEMA, read_named, table_path
@@ -38,9 +40,10 @@ def apply_tick_batch(batch: DataFrame, batch_id: int, root: str) -> DataFrame:
              .select("tick_id", normalize_symbol("symbol").alias("symbol"), "ts", "bid"))
     fresh = accept(with_day(valid), batch_id, f"{root}/ledger", LEDGER_DDL)
     bars = mergeable_bars(fresh).persist()
-    before = current_rows(spark, f"{root}/bars", bars, bars.columns, BAR_KEY, batch_id + 1)
+    earliest = bars.agg(F.min("date_time").cast("date")).first()[0]
+    before = current_rows(spark, f"{root}/bars", bars, bars.columns, BAR_KEY, batch_id + 1, earliest)
     merged = bars if before is None else merge_bars(bars.unionByName(before))
-    path = write_version(merged.withColumn("version", F.lit(batch_id + 1)), f"{root}/bars", batch_id + 1)
+    path = write_version(merged.withColumns({"version": F.lit(batch_id + 1), "day": day_number("date_time")}), f"{root}/bars", batch_id + 1)
     bars.unpersist()
     fresh.unpersist()
     return spark.read.parquet(path)
@@ -56,9 +59,9 @@ def ohlc_stream(spark: SparkSession, source: str, root: str, max_files_per_trigg
                       available_now)
 
 
-def read_bar_table(spark: SparkSession, root: str) -> DataFrame:
-    """The bars of a tick stream as of its last batch."""
-    return current_table(spark, f"{root}/bars", spark.createDataFrame([], BAR_DDL), BAR_KEY).select(*BAR_OUTPUT)
+def read_bar_table(spark: SparkSession, root: str, since: date | None = None) -> DataFrame:
+    """The bars of a tick stream as of its last batch, or those from the day ``since`` on."""
+    return current_table(spark, f"{root}/bars", spark.createDataFrame([], BAR_DDL), BAR_KEY, since).select(*BAR_OUTPUT)
 
 
 def stream_ohlc_bars(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
