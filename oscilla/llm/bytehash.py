@@ -4,13 +4,16 @@ Texts reach Python tasks as Arrow columns, whose bytes already lie end to end in
 buffer. Every helper here works on such a run of bytes with numpy, so the cost is a few
 arithmetic passes per byte and no Python object per word or substring.
 
-Hashes are polynomials modulo 2**64 with a fixed odd base, finished with a bit mixer.
-``window_hash`` of any byte range is then two subtractions of running sums.
+There are two kinds of 64-bit hashes. ``run_hash`` tells words and other pieces apart. ``range_hash``
+serves overlapping windows: it is a polynomial modulo 2**64 with a fixed odd base, so the hash of any
+range is a subtraction of running sums. Long strings that collide under such a polynomial are known
+for every base, so use it only for windows of a few hundred bytes.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +21,7 @@ import pyarrow as pa
 BASE = 0x9E3779B97F4A7C15 | 1
 MASK = (1 << 64) - 1
 CHUNK_BYTES = 1 << 18
+LONG_RUN = 64
 
 _powers = np.ones(1, np.uint64)
 _inverse = np.ones(1, np.uint64)
@@ -62,6 +66,29 @@ def range_hash(h: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     return mix((h[end] - h[start]) * inv[start])
 
 
+def run_hash(data: np.ndarray, start: np.ndarray, end: np.ndarray, key: int = 0) -> np.ndarray:
+    """Hash of the bytes from ``start`` to ``end`` (not empty), equal for equal bytes wherever they lie.
+
+    Runs of up to eight bytes never collide with others of their length. Longer ones are mixed eight bytes at a time, and those
+    over ``LONG_RUN`` bytes get a BLAKE2 digest. ``key`` selects one of many such functions.
+    """
+    size = end - start
+    padded = np.concatenate((data, np.zeros(8, np.uint8)))
+    lanes = np.ndarray(len(data) + 1, "<u8", padded, strides=(1,))  # the eight bytes from each position on
+    out = mix(size.astype(np.uint64) + np.uint64(key))
+    live = slice(None)
+    for done in range(0, LONG_RUN, 8):
+        left = np.minimum(size[live] - done, 8).astype(np.uint64)
+        out[live] = mix(out[live] ^ (lanes[start[live] + done] << (np.uint64(64) - np.uint64(8) * left)))
+        live = np.flatnonzero((size > done + 8) & (size <= LONG_RUN))
+        if not len(live):
+            break
+    secret = key.to_bytes(8, "little")
+    for i in np.flatnonzero(size > LONG_RUN).tolist():
+        out[i] = int.from_bytes(blake2b(data[start[i]:end[i]], digest_size=8, key=secret).digest(), "little")
+    return out
+
+
 def text_chunks(column: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Split a column of non-null strings into runs of whole texts of about ``limit`` bytes.
 

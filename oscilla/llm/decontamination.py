@@ -20,7 +20,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from oscilla.llm.bytehash import LOWER, byte_flags, range_hash, running_hash, text_chunks, word_ranges
+from oscilla.llm.bytehash import LOWER, byte_flags, run_hash, text_chunks, word_ranges
 from oscilla.llm.steps import Steps, without
 
 #: ASCII digits and letters and every byte of a non-ASCII character.
@@ -32,7 +32,7 @@ def hashed_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
     """Hash and text index of every word, A-Z lower-cased."""
     data = LOWER[data]
     start, end, text = word_ranges(data, offsets, WORD_BYTES)
-    return range_hash(running_hash(data), start, end), text
+    return run_hash(data, start, end), text
 
 
 class ItemAutomaton:

@@ -26,7 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from oscilla.llm.bytehash import BLANK, LOWER, mix, range_hash, running_hash, text_chunks, word_ranges
+from oscilla.llm.bytehash import BLANK, LOWER, mix, run_hash, text_chunks, word_ranges
 from oscilla.llm.components import connected_components
 from oscilla.llm.steps import Steps, if_few, small_batches, without
 
@@ -46,7 +46,7 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.n
     texts = len(offsets) - 1
     if not len(start):
         return np.zeros(0, np.uint64), np.zeros(texts + 1, np.int64)
-    word = range_hash(running_hash(data), start, end)
+    word = run_hash(data, start, end)
     count = np.bincount(text, minlength=texts)
     first = np.cumsum(count) - count
     total = np.zeros(max(0, len(word) - size + 1), np.uint64)

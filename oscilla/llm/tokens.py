@@ -17,7 +17,7 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 
-from oscilla.llm.bytehash import range_hash, running_hash, text_chunks
+from oscilla.llm.bytehash import run_hash, text_chunks
 
 #: Slots of a worker's table of pieces. It starts anew when half full, which bounds its memory;
 #: only a text that has more pieces by itself gets a larger table.
@@ -72,6 +72,7 @@ class PieceEncoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # the names of special tokens are ordinary text
+        self.secret = int.from_bytes(os.urandom(8), "little")  # nobody can write pieces that collide
         self._forget()
 
     def _forget(self, pieces: int = 0) -> None:
@@ -132,7 +133,7 @@ class PieceEncoder:
             return np.zeros(0, np.uint32), np.zeros(len(offsets), np.int64)
         cuts = piece_starts(data, offsets)
         start, end = cuts[:-1], cuts[1:]
-        key = range_hash(running_hash(data), start, end) | np.uint64(1 << 63)  # never 0, which marks a free slot
+        key = run_hash(data, start, end, self.secret) | np.uint64(1 << 63)  # never 0, which marks a free slot
         if self.known + len(key) > self.slots // 2:
             self._forget(len(key))
         slot, missing = self._find(key)
