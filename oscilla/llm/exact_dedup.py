@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from oscilla.llm.steps import Steps, without
+from oscilla.llm.steps import Steps, match_ids, without
 
 BLANKS = " \t\n\x0b\x0c\r"
 
@@ -67,7 +67,23 @@ def exact_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         F.lower(F.hex("digest")).alias("text_sha256"))
 
 
-def drop_exact_copies(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
-    """``docs`` with one document left of each group of equal texts; columns unchanged. Rows without an id stay."""
-    groups = exact_groups(docs, id_col=id_col, **options)
-    return without(docs, groups.where("NOT kept"), Steps(docs.sparkSession, "exact_dedup"), id_col)
+def drop_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", work_dir: str | None = None, **options) -> DataFrame:
+    """``docs`` with one row left of each group of equal texts; columns unchanged.
+
+    Rows without an id stay. Rows that share an id are told apart by their texts; of those that share both, as repeated rows do,
+    the one with the longest original text stays.
+    """
+    steps = Steps(docs.sparkSession, "exact_dedup", work_dir)
+    groups = steps.save(exact_groups(docs, id_col, text_col, work_dir=work_dir, **options)
+                        .where("doc_id IS NOT NULL").select("doc_id", "kept", "text_sha256"), "groups")
+    shared = steps.save(groups.groupBy("doc_id").count().where("count > 1").select("doc_id"), "shared")
+    copies = groups.where("NOT kept").select("doc_id")
+    if shared.isEmpty():
+        return without(docs, copies, steps, id_col)
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    rows = match_ids(docs, shared, "left_semi", id_col).select(
+        F.col(id_col).cast("long").alias("doc_id"), F.sha2(F.translate(text, BLANKS, ""), 256).alias("text_sha256"),
+        F.length(text).alias("points"), F.struct("*").alias("row"))
+    single = rows.groupBy("doc_id", "text_sha256").agg(F.max_by("row", "points").alias("row")).join(
+        groups.where("kept"), ["doc_id", "text_sha256"], "left_semi")
+    return without(docs, copies.union(shared), steps, id_col).unionByName(single.select("row.*"))

@@ -47,8 +47,12 @@ def if_few(saved: DataFrame, limit: int = FEW_ROWS) -> DataFrame:
     return F.broadcast(saved) if saved.count() <= limit else saved
 
 
+def match_ids(docs: DataFrame, saved: DataFrame, how: str, id_col: str = "doc_id") -> DataFrame:
+    """``docs`` joined by ``how`` (left_semi or left_anti) with saved ids in a column ``doc_id``."""
+    own = "_" + max((c.lower() for c in docs.columns), key=len)  # longer than any name in docs
+    return docs.join(if_few(saved.select(F.col("doc_id").alias(own))), F.col(id_col) == F.col(own), how)
+
+
 def without(docs: DataFrame, ids: DataFrame, steps: Steps, id_col: str = "doc_id") -> DataFrame:
     """``docs`` without the rows whose id is in ``ids`` (one column ``doc_id``); rows without an id stay."""
-    own = "_" + max((c.lower() for c in docs.columns), key=len)  # longer than any name in docs
-    dropped = steps.save(ids.select(F.col("doc_id").alias(own)).where(F.col(own).isNotNull()).distinct(), "dropped")
-    return docs.join(if_few(dropped), F.col(id_col) == F.col(own), "left_anti")
+    return match_ids(docs, steps.save(ids.select("doc_id").where("doc_id IS NOT NULL").distinct(), "dropped"), "left_anti", id_col)

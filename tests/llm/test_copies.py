@@ -24,10 +24,17 @@ def test_exact_groups_match_brute_force(spark):
         expected.append((doc_id, keep, len(groups[normal]), keep == doc_id, hashlib.sha256(normal.encode()).hexdigest()))
     docs = spark.createDataFrame(rows, DOCS)
     assert sorted(map(tuple, exact_groups(docs, capacity=3).collect())) == sorted(expected)
-    assert {r["doc_id"] for r in drop_exact_copies(docs).collect()} == {e[0] for e in expected if e[3]}
+    assert sorted(r["doc_id"] for r in drop_exact_copies(docs).collect()) == sorted({e[0] for e in expected if e[3]})
     assert drop_exact_copies(docs).columns == docs.columns
 
 
+def test_rows_that_share_an_id_are_told_apart_by_text(spark):
+    rows = [(1, "a b"), (1, "a  b"), (2, "ab"), (2, "other"), (2, "other"), (3, "alone"), (None, "x"), (None, "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(map(str, map(tuple, drop_exact_copies(docs).collect()))) == sorted(
+        map(str, [(1, "a  b"), (2, "other"), (3, "alone"), (None, "x"), (None, "x")]))
+
+
 def _grams(text):
     found = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     return {tuple(found[i:i + 5]) for i in range(max(len(found) - 4, 1))} if found else set()

@@ -10,6 +10,7 @@ from tokenizers import Tokenizer
 
 from oscilla.llm import bpe, tokens
 from oscilla.llm.bpe import BytePairs, decode_ids, encode_texts
+from oscilla.llm.bytehash import run_hash
 from oscilla.llm.packing import best_fit_decreasing, pack_documents
 from oscilla.llm.token_store import token_digests, write_token_store
 from oscilla.llm.tokens import encode_column, tokenizer_file
@@ -37,6 +38,26 @@ def test_pieces_encode_like_whole_texts():
     assert [found[i] for i in range(len(texts))] == [[*tokenizer.encode(t, add_special_tokens=False).ids, 2] for t in texts]
 
 
+def test_texts_that_collide_under_polynomial_hashes_keep_their_own_ids():
+    text = "a"
+    for _ in range(10):
+        text += text.translate({97: 98, 98: 97})
+    twins = [text, text.translate({97: 98, 98: 97})]
+    tokenizer = Tokenizer.from_file(tokenizer_file())
+    found = [ids[a:b].tolist() for _, ids, bounds in encode_column(pa.array(twins), tokenizer_file(), 2) for a, b in zip(bounds[:-1], bounds[1:])]
+    assert found == [[*tokenizer.encode(t, add_special_tokens=False).ids, 2] for t in twins] and found[0] != found[1]
+    data = np.frombuffer("".join(twins).encode(), np.uint8)
+    assert len({*run_hash(data, np.array([0, 1024]), np.array([1024, 2048])).tolist()}) == 2
+
+
+def test_run_hashes_are_equal_only_for_equal_runs():
+    rng = random.Random(5)
+    runs = ["".join(rng.choices("ab", k=n)) for n in range(1, 80) for _ in range(40)] * 2
+    ends = np.cumsum([len(r) for r in runs])
+    found = run_hash(np.frombuffer("".join(runs).encode(), np.uint8), ends - [len(r) for r in runs], ends).tolist()
+    assert len({*zip(runs, found)}) == len({*runs}) == len({*found})
+
+
 def test_a_text_with_more_pieces_than_the_table_is_encoded_whole(monkeypatch):
     monkeypatch.setattr(tokens, "SLOTS", 64)
     own, tokenizer = tokens.PieceEncoder(tokenizer_file()), Tokenizer.from_file(tokenizer_file())
