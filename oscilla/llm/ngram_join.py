@@ -174,6 +174,37 @@ def verified(pairs: DataFrame, texts: DataFrame, size: int, similarity: float) -
     return pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "text_a", "text_b").mapInArrow(verify, "a long, b long")
 
 
+def _early(similarity: float) -> Column:
+    """Whether a set can share its n-gram ``at`` as the first one with a set of its own size or larger."""
+    return _within_reach(similarity, F.col("n"), F.col("n"), F.col("n") - F.col("at"))
+
+
+def apart(entries: DataFrame, similarity: float) -> DataFrame:
+    """Prefix entries (``doc_id``, ``n``, ``at``, ``gram``, ``part``) of n-grams at which sets of different parts may still match.
+
+    Texts that share a template have its n-grams behind their own, rarer ones. Where they are too far behind in all of them,
+    the n-gram pairs nothing, however many texts have it.
+    """
+    open_ = entries.groupBy("gram").agg(F.min("part").alias("low"), F.max("part").alias("high"), F.max(_early(similarity)).alias("early"))
+    return entries.join(open_.where("low < high AND early").select("gram"), "gram", "left_semi")
+
+
+def candidates(entries: DataFrame, similarity: float) -> DataFrame:
+    """Pairs of sets of different parts that pass the length and positional filters at a shared n-gram.
+
+    The smaller set of a pair takes part with the start of its prefix only, the larger one with all of it.
+    """
+    most = entries.groupBy("gram", "part").count().groupBy("gram").agg(F.max_by("part", F.struct("count", "part")).alias("main"))
+    others = entries.join(most, "gram").where("part != main").drop("main")
+    # A pair passes at the first n-gram it shares, behind which both sets must hold all the others.
+    left = F.least(F.col("n_x") - F.col("at_x"), F.col("n") - F.col("at"))
+    fits = (F.col("part_x") != F.col("part")) & (F.col("n_x") <= F.col("n")) & (F.col("n_x") >= F.col("n") * similarity - 1e-6) & _within_reach(
+        similarity, F.col("n_x"), F.col("n"), left)
+    smaller = lambda rows: rows.where(_early(similarity)).select("gram", *(F.col(c).alias(f"{c}_x") for c in ("doc_id", "n", "part", "at")))
+    return smaller(others).join(entries, "gram").where(fits).select("doc_id_x", "doc_id").union(
+        smaller(entries).join(others, "gram").where(fits).select("doc_id_x", "doc_id"))
+
+
 def similar_groups(docs: DataFrame, size: int = 5, similarity: float = 0.8, id_col: str = "doc_id", text_col: str = "text",
                    work_dir: str | None = None) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` of every row of ``docs``.
@@ -204,15 +235,7 @@ def similar_groups(docs: DataFrame, size: int = 5, similarity: float = 0.8, id_c
     # Pairs that the hubs have left apart.
     entries = entries.select("doc_id", "n", "at", "gram").join(if_few(grouped), F.col("doc_id") == F.col("node"), "left").select(
         "doc_id", "n", "at", "gram", F.coalesce("component", "doc_id").alias("part"))
-    mixed = entries.groupBy("gram").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high").select("gram")
-    entries = saved(entries.join(mixed, "gram", "left_semi"), "mixed")
-    most = entries.groupBy("gram", "part").count().groupBy("gram").agg(F.max_by("part", F.struct("count", "part")).alias("main"))
-    x = entries.join(most, "gram").where("part != main").select("gram", *(F.col(c).alias(f"{c}_x") for c in ("doc_id", "n", "part", "at")))
-    # A pair passes at the first n-gram it shares, behind which both sets must hold all the others.
-    left = F.least(F.col("n_x") - F.col("at_x"), F.col("n") - F.col("at"))
-    near = x.join(entries, "gram").where(
-        (F.col("part_x") != F.col("part")) & (F.least("n_x", "n") >= F.greatest("n_x", "n") * similarity - 1e-6)
-        & _within_reach(similarity, F.col("n_x"), F.col("n"), left))
+    near = candidates(saved(apart(entries, similarity), "mixed"), similarity)
     pairs = near.select(F.greatest("doc_id_x", "doc_id").alias("a"), F.least("doc_id_x", "doc_id").alias("b")).distinct()
     crossed = saved(verified(saved(_may_match(pairs, unique, similarity), "cross_pairs"), texts, size, similarity), "crossed")
     linked = connected_components(grouped.select(F.col("node").alias("a"), F.col("component").alias("b")).union(crossed), f"{folder}/links")

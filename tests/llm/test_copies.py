@@ -5,9 +5,10 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from oscilla.llm.exact_dedup import drop_exact_copies, exact_groups
-from oscilla.llm.ngram_join import drop_near_copies, similar_groups
+from oscilla.llm.ngram_join import apart, candidates, drop_near_copies, signatures, similar_groups
 from oscilla.llm.repeated_spans import without_repeats
 from tests.llm.texts import DOCS, documents, words
 
@@ -55,6 +56,29 @@ def test_similar_groups_match_brute_force(spark):
     assert {r["doc_id"] for r in drop_near_copies(docs).collect()} == set(group.values())
 
 
+def test_a_shared_template_pairs_nothing(spark):
+    template = " ".join(words(5, 160))
+    texts = spark.createDataFrame([(i, f"{' '.join(words(1000 + i, 28))} {template}") for i in range(50)], "doc_id long, text string")
+    entries = signatures(texts, 5, 0.8).select("doc_id", "n", F.posexplode("prefix").alias("at", "gram"), F.col("doc_id").alias("part"))
+    assert entries.select("gram").distinct().count() < entries.count()  # prefixes reach into the template
+    assert apart(entries, 0.8).count() == 0
+
+
+def test_candidates_hold_every_similar_pair(spark):
+    rng, base = random.Random(4), words(6, 80)
+    rows = []
+    for i in range(40):  # cut and edited by different amounts, so that sizes differ and similarities lie around the limit
+        own = base[:rng.randint(60, 80)]
+        own[rng.randrange(60)] = f"edit{i}"
+        rows.append((i, " ".join(own)))
+    entries = signatures(spark.createDataFrame(rows, "doc_id long, text string"), 5, 0.8).select(
+        "doc_id", "n", F.posexplode("prefix").alias("at", "gram"), F.col("doc_id").alias("part"))
+    found = {frozenset(r) for r in candidates(apart(entries, 0.8), 0.8).collect()}
+    sets = {i: _grams(text) for i, text in rows}
+    similar = {frozenset((a, b)) for a in sets for b in sets if a < b and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])}
+    assert similar and similar <= found
+
+
 def _slices() -> list[tuple]:
     """Documents around slices of one passage, so that most strings are shared with some documents only."""
     rng, passage = random.Random(8), " ".join(words(70, 90))
