@@ -43,6 +43,16 @@ def _feed_dir(spark, folder, tmp_path, parts=4):
     return src, files
 
 
+def _link_newest_first(files):
+    """Deliver the newest file first: every later file is late relative to what was seen.
+
+    A stream reads files by the time they were last changed, so that is set here, too.
+    """
+    for i, ((a, _), (_, b)) in enumerate(zip(reversed(files), files)):
+        os.link(a, b)
+        os.utime(b, (1_700_000_000 + 60 * i,) * 2)
+
+
 def _rows(df, cols):
     return sorted(tuple(r) for r in df.select(*cols).collect())
 
@@ -74,6 +84,20 @@ def test_dedup_stream_emits_each_tick_once(spark, sf0001, tmp_path):
     assert out.count() == n and out.select("tick_id").distinct().count() == n
 
 
+def _check_indicators(spark, folder, got):
+    """``got`` holds the indicators of all bars of the feed, computed over whole series."""
+    bars = bars_from_ticks(read_named(spark, folder, "ticks"))
+    want = indicator_rows(bars.repartition("symbol", "timeframe"))
+    cols = ["symbol", "timeframe", "date_time"]
+    g = {tuple(r[:3]): r for r in got.select(*cols, "slowd", "cci3", "cci9").collect()}
+    w = {tuple(r[:3]): r for r in want.collect()}
+    assert set(g) == set(w)
+    for k, r in w.items():
+        for c in ("slowd", "cci3", "cci9"):
+            a, b = g[k][c], r[c]
+            assert (a is None and b is None) or abs(a - b) <= 1e-9 * max(1, abs(b)), (k, c)
+
+
 def test_indicator_stream_equals_batch_recomputation(spark, sf0001, tmp_path):
     src, files = _feed_dir(spark, sf0001, tmp_path, parts=3)
     for a, b in files:
@@ -89,16 +113,16 @@ def test_indicator_stream_equals_batch_recomputation(spark, sf0001, tmp_path):
     found = replaced.join(written, ["symbol", "timeframe", "date_time"]).where("earlier < version AND updated_at = old_updated_at")
     assert replaced.count() == found.count() > 0
     got = current_table(spark, f"{root}/store", seed, ["symbol", "timeframe", "date_time"])
-    bars = bars_from_ticks(read_named(spark, sf0001, "ticks"))
-    want = indicator_rows(bars.repartition("symbol", "timeframe"))
-    cols = ["symbol", "timeframe", "date_time"]
-    g = {tuple(r[:3]): r for r in got.select(*cols, "slowd", "cci3", "cci9").collect()}
-    w = {tuple(r[:3]): r for r in want.collect()}
-    assert set(g) == set(w)
-    for k, r in w.items():
-        for c in ("slowd", "cci3", "cci9"):
-            a, b = g[k][c], r[c]
-            assert (a is None and b is None) or abs(a - b) <= 1e-9 * max(1, abs(b)), (k, c)
+    _check_indicators(spark, sf0001, got)
+
+
+def test_indicator_stream_with_files_in_reverse_order(spark, sf0001, tmp_path):
+    src, files = _feed_dir(spark, sf0001, tmp_path, parts=3)
+    _link_newest_first(files)
+    root = str(tmp_path / "out")
+    seed = spark.createDataFrame([], INDICATOR_STORE_SCHEMA)
+    indicator_stream(spark, src, root, seed, max_files_per_trigger=1)
+    _check_indicators(spark, sf0001, current_table(spark, f"{root}/store", seed, ["symbol", "timeframe", "date_time"]))
 
 
 def test_quarantine_and_quote_streams(spark, sf0001, tmp_path):
@@ -122,9 +146,7 @@ def test_quarantine_and_quote_streams(spark, sf0001, tmp_path):
 
 def test_bars_stream_with_files_in_reverse_order(spark, sf0001, tmp_path):
     src, files = _feed_dir(spark, sf0001, tmp_path, parts=4)
-    # Deliver the newest file first: every later file is late relative to what was seen.
-    for (a, _), (_, b) in zip(reversed(files), files):
-        os.link(a, b)
+    _link_newest_first(files)
     root = str(tmp_path / "out")
     ohlc_stream(spark, src, root, max_files_per_trigger=1)
     cols = ["symbol", "timeframe", "date_time", "open", "high", "low", "close", "n_ticks"]
