@@ -127,6 +127,7 @@ def _refined(members: DataFrame, steps: Steps) -> DataFrame:
         parts = parts.join(if_few(steps.save(common, f"common{turn}")), ["anchor", "common"], "left_semi")
         cover = parts.where("cover != 0").groupBy("anchor", "cover").agg(F.count("*").alias("n"), F.min("around").alias("one")).where("n > 1").drop("n")
         parts = steps.save(parts.join(if_few(steps.save(cover, f"cover{turn}")), ["anchor", "cover"], "left").drop("common", "cover"), f"parts{turn}")
+        steps.drop(f"ranges{turn}", f"common{turn}", f"cover{turn}")
         whole = parts.where("one IS NOT NULL").select("anchor", "around", F.negative("last").alias("low"), (LENGTH - F.col("first")).alias("high"))
         found = whole if found is None else found.union(whole)
         if size == 1:
@@ -134,6 +135,7 @@ def _refined(members: DataFrame, steps: Steps) -> DataFrame:
         left = parts.where("first < last AND (one IS NULL OR one = around)").groupBy("anchor", "around").agg(
             F.collect_list(F.struct(F.col("first").cast("int").alias("first"), F.col("last").cast("int").alias("last"))).alias("starts"))
         ranges = members.join(if_few(steps.save(left, f"left{turn}")), ["anchor", "around"])
+    steps.drop("members")
     return found.groupBy("anchor", "around").agg(F.min("low").cast("long").alias("low"), F.max("high").cast("long").alias("high"))
 
 
@@ -155,6 +157,7 @@ def repeated_spans(texts: DataFrame, steps: Steps) -> DataFrame:
     places = steps.save(texts.mapInArrow(find, "key long, named boolean, at int, anchor long, around long, before int, after int"), "anchors")
     shared = steps.save(places.groupBy("anchor").agg(F.count("*").alias("held")).where("held > 1").select("anchor"), "shared")
     places = steps.save(places.join(shared, "anchor", "left_semi"), "open")
+    steps.drop("anchors", "shared")
     kinds = steps.save(places.groupBy("anchor", "around").agg(F.count("*").alias("copies"), F.min(F.struct("key", "named", "at")).alias("one"),
                                                          F.min("before").alias("before"), F.min("after").alias("after")), "kinds")
     split = steps.save(kinds.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1"), "split")

@@ -18,29 +18,47 @@ BATCH_BYTES = "4m"
 
 
 @contextmanager
-def small_batches(spark: SparkSession) -> Iterator[None]:
-    """While open, jobs hand rows to Python tasks in batches of about ``BATCH_BYTES``."""
-    key = "spark.sql.execution.arrow.maxBytesPerBatch"
+def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """While open, the session's ``key`` is ``value``."""
     before = spark.conf.get(key)
-    spark.conf.set(key, BATCH_BYTES)
+    spark.conf.set(key, value)
     try:
         yield
     finally:
         spark.conf.set(key, before)
 
 
+def small_batches(spark: SparkSession):
+    """While open, jobs hand rows to Python tasks in batches of about ``BATCH_BYTES``."""
+    return setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+
+
+def brief_shuffles(spark: SparkSession):
+    """While open, shuffle files are removed when the query that wrote them ends, not when their plan is forgotten."""
+    return setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
+
+
 class Steps:
     """A fresh shared folder for one run of a job. What is saved there survives a lost executor."""
 
     def __init__(self, spark: SparkSession, job: str, work_dir: str | None = None):
-        self.spark, self.folder = spark, run_dir(spark, job, work_dir)
+        self.spark, self.folder, self.saved = spark, run_dir(spark, job, work_dir), set()
 
     def save(self, rows: DataFrame, name: str) -> DataFrame:
         """Write ``rows`` and read them back."""
-        with small_batches(self.spark):
+        with small_batches(self.spark), brief_shuffles(self.spark):
             rows.write.parquet(f"{self.folder}/{name}")
+        self.saved.add(name)
         return self.spark.read.parquet(f"{self.folder}/{name}")
 
+    def drop(self, *names: str) -> None:
+        """Delete tables saved here that no later step reads."""
+        context = self.spark.sparkContext
+        for name in self.saved.intersection(names):
+            path = context._jvm.org.apache.hadoop.fs.Path(f"{self.folder}/{name}")
+            path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
+            self.saved.remove(name)
+
 
 def if_few(saved: DataFrame, limit: int = FEW_ROWS) -> DataFrame:
     """``saved`` marked for broadcasting if it has at most ``limit`` rows; otherwise both sides are shuffled."""

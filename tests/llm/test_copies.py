@@ -115,6 +115,13 @@ def test_text_without_an_id_counts_as_elsewhere(spark):
     assert found[None] == rows[0][1] and passage not in found[7] and len(found[7]) <= len(ends[2] + ends[3]) + 2
 
 
+def test_tables_that_are_used_up_leave_the_disk(spark, tmp_path):
+    found = without_repeats(spark.createDataFrame(_slices(), DOCS), work_dir=str(tmp_path))
+    left = {p.name for p in tmp_path.glob("oscilla/repeated_spans/*/*")}
+    assert found.count() == 150 and "spans" in left
+    assert not {n for n in left if n.startswith(("anchors", "members", "ranges"))}
+
+
 def test_empty_tables_give_no_rows(spark):
     none = spark.createDataFrame([], DOCS)
     for job in (exact_groups, similar_groups, without_repeats, drop_exact_copies, drop_near_copies):
