@@ -22,17 +22,19 @@ def with_buckets(ticks: DataFrame, timeframes: Sequence[str] = ("6h", "1d"),
 
 
 def ohlc_from_ticks(ticks: DataFrame, timeframes: Sequence[str] = ("6h", "1d"),
-                    price: str = "bid", time_col: str = "ts", seq: str = "tick_id") -> DataFrame:
+                    price: str = "bid", time_col: str = "ts", seq: str = "tick_id", within: Sequence[str] = ()) -> DataFrame:
     """Aggregate clean ticks into bars per symbol, timeframe and bucket.
 
     open is the price of the earliest tick (ties by lowest ``seq``), close of
     the latest (ties by highest ``seq``); empty buckets give no row. The
     aggregation combines partially on the map side, so a heavily quoted
     instrument is reduced to one row per bucket and task before the shuffle.
+    Ticks already dealt out by symbol and the columns ``within``, which no
+    bucket crosses, are not shuffled again.
     """
     order_key = F.struct(F.col(time_col), F.col(seq))
     return (with_buckets(ticks, timeframes, time_col)
-            .groupBy("symbol", "timeframe", "date_time")
+            .groupBy("symbol", "timeframe", "date_time", *within)
             .agg(F.min_by(price, order_key).alias("open"),
                  F.max(price).alias("high"),
                  F.min(price).alias("low"),

@@ -14,13 +14,14 @@ from oscilla.functions.time import (
     ntz_lit, time_bucket, utc_micros,
 )
 from oscilla.operators.indicators import indicator_rows
-from oscilla.operators.ohlc import BAR_OUTPUT, ohlc_from_ticks
+from oscilla.operators.ohlc import BAR_OUTPUT, ohlc_from_ticks, with_buckets
+from oscilla.operators.slices import in_slices
 from oscilla.plans import defaults as P
 from oscilla.plans.sqlparts import CLEAN_TICKS_CTE, indicator_ctes
 from oscilla.session import run_dir
 from oscilla.sinks.versioned import upsert_version, write_version
 from oscilla.sources.tables import TICKS_SCHEMA, read_named
-from oscilla.sources.ticks import clean_ticks, dedup_ticks, normalize_symbol
+from oscilla.sources.ticks import clean_ticks, dedup_ticks, normalize_symbol, valid_bid
 
 BAR_KEY = ["symbol", "timeframe", "date_time"]
 
@@ -201,8 +202,9 @@ def heavy_quoting_symbols(spark: SparkSession, folder: str, min_share: float = 0
 # --- bars from ticks -----------------------------------------------------------
 
 def bars_from_ticks(ticks: DataFrame) -> DataFrame:
-    """6-hour and daily bid bars of distinct valid ticks."""
-    return ohlc_from_ticks(clean_ticks(ticks))
+    """6-hour and daily bid bars of distinct valid ticks, which are shuffled once, by symbol and day."""
+    valid = ticks.where(valid_bid("bid")).select("tick_id", normalize_symbol("symbol").alias("symbol"), "ts", "bid")
+    return ohlc_from_ticks(in_slices(valid), within=["slice"])
 
 
 BARS_FROM_TICKS_CTE = CLEAN_TICKS_CTE + """,
@@ -240,22 +242,23 @@ SELECT symbol, timeframe, date_time, open, high, low, close, n_ticks FROM tbars"
 def incremental_bars(ticks: DataFrame, since: datetime | str) -> DataFrame:
     """Bars touched by valid ticks received after ``since``, rebuilt from all their ticks.
 
-    The keys touched are found from the late ticks alone; a semi-join then
-    restricts the full tick set to those buckets before the aggregation.
+    The days touched are found from the late ticks alone; a semi-join by
+    symbol and day then restricts the full tick set to them. Deduplication
+    and aggregation share the shuffle of that join.
     ``is_new`` marks bars that had no valid tick by ``since``.
     """
     t0 = instant_lit(since)
-    valid = clean_ticks(ticks, ["tick_id", "symbol", "ts", "bid", "received_at"])
-    from oscilla.operators.ohlc import with_buckets
-    bucketed = with_buckets(valid)
-    touched = bucketed.where(F.col("received_at") > t0).select(*BAR_KEY).distinct()
-    scoped = bucketed.join(touched, BAR_KEY, "left_semi")
+    valid = ticks.where(valid_bid("bid")).select("tick_id", normalize_symbol("symbol").alias("symbol"), day_of("ts").alias("day"), "ts", "bid",
+                                                 "received_at")
+    touched = valid.where(F.col("received_at") > t0).select("symbol", "day").distinct()
+    scoped = with_buckets(valid.join(touched, ["symbol", "day"], "left_semi").distinct())
     order_key = F.struct(F.col("ts"), F.col("tick_id"))
-    return (scoped.groupBy(*BAR_KEY)
+    return (scoped.groupBy(*BAR_KEY, "day")
             .agg(F.min_by("bid", order_key).alias("open"), F.max("bid").alias("high"),
                  F.min("bid").alias("low"), F.max_by("bid", order_key).alias("close"),
                  F.count(F.lit(1)).alias("n_ticks"),
-                 (F.min("received_at") > t0).alias("is_new"))
+                 (F.min("received_at") > t0).alias("is_new"), F.max("received_at").alias("last_received"))
+            .where(F.col("last_received") > t0)
             .select(*BAR_OUTPUT, "is_new"))
 
 
@@ -265,11 +268,12 @@ def incremental_bars_from_late_ticks(spark: SparkSession, folder: str, since: da
 
     The bar table as of the previous run is seeded from the ticks received
     by then; the rebuilt bars are upserted into it by key in one versioned
-    write. The rebuilt rows are returned.
+    write. The rebuilt rows are written first, so that they are computed once, and returned.
     """
     root = out or run_dir(spark, "incremental_bars_from_late_ticks")
     ticks = raw_ticks(spark, folder)
-    changed = incremental_bars(ticks, since)
+    rebuilt = incremental_bars(ticks, since)
+    changed = spark.read.schema(rebuilt.schema).parquet(write_version(rebuilt, f"{root}/rebuilt"))
     seed = bars_from_ticks(ticks.where(F.col("received_at") <= instant_lit(since)))
     schema = seed.schema
     upsert_version(spark, root, changed.drop("is_new"), BAR_KEY, schema, seed=seed)
