@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from oscilla.functions.time import MICROS_PER_DAY, time_bucket
+from oscilla.operators.slices import in_slices
 
 
 def with_nearest(rows: DataFrame, value: Column, order: Sequence[str], before: str | None = None, after: str | None = None,
@@ -24,11 +25,12 @@ def with_nearest(rows: DataFrame, value: Column, order: Sequence[str], before: s
     shuffled once, by key and slice; deduplication and windows share that shuffle.
     """
     place = [*keys, "slice"]
-    sliced = rows.withColumn("slice", time_bucket(order[0], width)).withColumn("__value", value)
+    valued = rows.withColumn("__value", value)
+    sliced = valued.withColumn("slice", time_bucket(order[0], width))
     at = F.when(F.col("__value").isNotNull(), F.struct(*order))
     edges = sliced.groupBy(*place).agg(F.min_by("__value", at).alias("__first"), F.max_by("__value", at).alias("__last"))
     slices, rank = Window.partitionBy(*keys).orderBy("slice"), Window.partitionBy(*place).orderBy(*order)
-    out, found = sliced.repartition(*place).distinct(), {}
+    out, found = in_slices(valued, order[0], keys, width), {}
     for name, edge, look in ((before, "__last", "lag"), (after, "__first", "lead")):
         if name:
             nearest = F.expr(f"{look}(__value) IGNORE NULLS").over(rank)

@@ -3,7 +3,10 @@
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
+from oscilla.operators import slices
+from oscilla.operators.neighbours import with_nearest
 from oscilla.plans.ticks import bars_from_ticks, incremental_bars
 from tests.helpers import START
 
@@ -35,3 +38,15 @@ def test_bars_need_one_shuffle_of_the_ticks(spark, capsys, large_tables):
     assert _shuffles(bars_from_ticks(_ticks(spark)), capsys) == 1
     # The other one is of the days that late ticks touch.
     assert _shuffles(incremental_bars(_ticks(spark), START + timedelta(days=45)), capsys) == 2
+
+
+def _largest_share(frame):
+    return max(r["count"] for r in frame.groupBy(F.spark_partition_id()).count().collect())
+
+
+def test_tasks_stay_small_however_many_rows_there_are(spark, monkeypatch, large_tables):
+    monkeypatch.setattr(slices, "ROWS_PER_TASK", 20)
+    rows = [("A", START + timedelta(hours=3 * i), i, 1.0 * i) for i in range(800)]
+    table = spark.createDataFrame(rows, "symbol string, ts timestamp_ntz, id long, value double")
+    found = with_nearest(table, F.col("value"), ["ts", "id"], before="b")
+    assert found.count() == 800 and _largest_share(found.where("b IS NOT NULL")) <= 100
