@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from oscilla.operators import slices
 from oscilla.operators.neighbours import with_nearest
+from oscilla.plans.feeds import mark_spikes
 from oscilla.plans.ticks import bars_from_ticks, incremental_bars
 from tests.helpers import START
 
@@ -50,3 +51,11 @@ def test_tasks_stay_small_however_many_rows_there_are(spark, monkeypatch, large_
     table = spark.createDataFrame(rows, "symbol string, ts timestamp_ntz, id long, value double")
     found = with_nearest(table, F.col("value"), ["ts", "id"], before="b")
     assert found.count() == 800 and _largest_share(found.where("b IS NOT NULL")) <= 100
+
+
+def test_spikes_are_sought_in_small_tasks(spark, monkeypatch, large_tables):
+    monkeypatch.setattr(slices, "ROWS_PER_TASK", 20)
+    rows = [(i, "A", START + timedelta(hours=3 * i), 50.0 if i % 100 == 7 else 2.0) for i in range(800)]  # made-up spikes
+    marked = mark_spikes(spark.createDataFrame(rows, "tick_id long, symbol string, ts timestamp_ntz, bid double"))
+    assert sorted(r["tick_id"] for r in marked.where("spike").collect()) == list(range(7, 800, 100))
+    assert _largest_share(marked.where("bid > 0")) <= 100
