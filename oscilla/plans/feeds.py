@@ -9,6 +9,7 @@ from oscilla.functions.time import MICROS_PER_HOUR, MICROS_PER_SECOND, epoch_mic
 from oscilla.operators.indicators import indicator_rows
 from oscilla.operators.neighbours import with_nearest
 from oscilla.operators.ohlc import with_buckets
+from oscilla.operators.slices import in_slices
 from oscilla.plans import defaults as P
 from oscilla.plans.sqlparts import CLEAN_TICKS_CTE, indicator_ctes
 from oscilla.session import run_dir
@@ -96,23 +97,23 @@ SELECT * FROM near WHERE bid >= 5 * greatest(previous_bid, next_bid) AND previou
 
 
 def bars_with_failover(quotes: DataFrame) -> DataFrame:
-    """Bars of distinct quotes of both feeds, each from the main feed if that has a quote in its bucket, else from the backup.
+    """Bars of distinct quotes of both feeds, dealt out by symbol and day (``slice``), each from the main feed if that has a quote in its bucket, else from the backup.
 
     One aggregation serves both feeds: main quotes come first and last in the order that gives open and close.
     """
     main = F.col("feed") == "main"
     first, last = F.struct(~main, "ts", "id"), F.struct(main, "ts", "id")
     n_main = F.count(F.when(main, 1))
-    return with_buckets(quotes).groupBy(*KEY).agg(
+    return with_buckets(quotes).groupBy(*KEY, "slice").agg(
         F.when(n_main > 0, "main").otherwise("backup").alias("source"), F.min_by("bid", first).alias("open"),
         F.coalesce(F.max(F.when(main, F.col("bid"))), F.max("bid")).alias("high"),
         F.coalesce(F.min(F.when(main, F.col("bid"))), F.min("bid")).alias("low"), F.max_by("bid", last).alias("close"),
-        F.when(n_main > 0, n_main).otherwise(F.count("bid")).alias("n_ticks"))
+        F.when(n_main > 0, n_main).otherwise(F.count("bid")).alias("n_ticks")).drop("slice")
 
 
 def failover_indicators(spark: SparkSession, folder: str) -> DataFrame:
     """Bars and indicators that stay complete when the main feed falls silent, with the feed each bar comes from."""
-    bars = bars_with_failover(both_feeds(spark, folder).distinct())
+    bars = bars_with_failover(in_slices(both_feeds(spark, folder)))
     prices = ["source", "open", "high", "low", "close", "n_ticks"]
     found = indicator_rows(bars.withColumn("__bar", F.struct(*prices)), P.K_LEN, P.D_LEN, P.CCI_SHORT, P.CCI_LONG, extra=["__bar"])
     return found.select(*KEY, "__bar.*", "slowd", "cci3", "cci9")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from oscilla.operators import slices
 from oscilla.operators.neighbours import with_nearest
-from oscilla.plans.feeds import mark_spikes
+from oscilla.plans.feeds import bars_with_failover, mark_spikes
 from oscilla.plans.ticks import bars_from_ticks, incremental_bars
 from tests.helpers import START
 
@@ -59,3 +59,12 @@ def test_spikes_are_sought_in_small_tasks(spark, monkeypatch, large_tables):
     marked = mark_spikes(spark.createDataFrame(rows, "tick_id long, symbol string, ts timestamp_ntz, bid double"))
     assert sorted(r["tick_id"] for r in marked.where("spike").collect()) == list(range(7, 800, 100))
     assert _largest_share(marked.where("bid > 0")) <= 100
+
+
+def test_failover_bars_need_one_shuffle_of_the_quotes(spark, capsys):
+    rows = [("main", "A", START, 1, 5.0), ("backup", "A", START, 2, 9.0), ("backup", "A", START + timedelta(hours=7), 3, 7.0)]
+    quotes = spark.createDataFrame([*rows, *rows], "feed string, symbol string, ts timestamp_ntz, id long, bid double")
+    bars = bars_with_failover(slices.in_slices(quotes))
+    assert _shuffles(bars, capsys) == 1
+    assert sorted((r["timeframe"], r["source"], r["open"], r["high"], r["n_ticks"]) for r in bars.collect()) == [
+        ("1d", "main", 5.0, 5.0, 1), ("6h", "backup", 7.0, 7.0, 1), ("6h", "main", 5.0, 5.0, 1)]
