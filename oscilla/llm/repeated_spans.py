@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +37,9 @@ WIDTH = GRAM + 2 * SIDE
 #: Starts in a range, from pass to pass.
 RANGES = (26, 7, 2, 1)
 
+#: Members that a Python task works on at a time; their hashes take some 30 times the space of their text.
+MEMBERS_AT_ONCE = 1_000
+
 
 def _least_of(values: np.ndarray, n: int) -> np.ndarray:
     """Smallest of every ``n`` neighbouring values."""
@@ -85,14 +89,11 @@ def _members(texts: DataFrame, wanted: DataFrame) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for text, places in zip(batch.column(0).cast(pa.binary()), batch.column(1).to_pylist()):
-                text = text.as_py()
-                for p in places:
-                    low = max(0, p["at"] - SIDE)
-                    rows.append((p["anchor"], p["around"], text[low:p["at"] + LENGTH], p["at"] - low))
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.binary(), pa.int32()))],
-                                             ["anchor", "around", "bytes", "before"])
+            found = ((text, p.as_py()) for text, places in zip(batch.column(0).cast(pa.binary()), batch.column(1)) for text in (text.as_py(),) for p in places)
+            while some := list(islice(found, MEMBERS_AT_ONCE)):
+                rows = [(p["anchor"], p["around"], text[max(0, p["at"] - SIDE):p["at"] + LENGTH], min(p["at"], SIDE)) for text, p in some]
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.binary(), pa.int32()))],
+                                                 ["anchor", "around", "bytes", "before"])
 
     row = ["key", "named"]
     places = wanted.groupBy(row).agg(F.collect_list(F.struct("at", "anchor", "around")).alias("places"))
@@ -107,8 +108,8 @@ def _refined(members: DataFrame, steps: Steps) -> DataFrame:
 
         def split(batches: Iterator[pa.RecordBatch], size: int = size) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for i in range(0, len(batch), 10_000):
-                    rows = batch.slice(i, 10_000)
+                for i in range(0, len(batch), MEMBERS_AT_ONCE):
+                    rows = batch.slice(i, MEMBERS_AT_ONCE)
                     starts = rows.column(4)
                     held = np.repeat(np.arange(len(rows)), starts.value_lengths().to_numpy())
                     low, high = (c.to_numpy().astype(np.int64) for c in starts.flatten().flatten())
@@ -123,18 +124,19 @@ def _refined(members: DataFrame, steps: Steps) -> DataFrame:
 
         parts = steps.save(ranges.select("anchor", "around", "bytes", "before", "starts").mapInArrow(
             split, "anchor long, around long, first short, last short, common long, cover long"), f"ranges{turn}")
-        common = parts.groupBy("anchor", "common").agg(F.count("*").alias("n")).where("n > 1").drop("n")
-        parts = parts.join(if_few(steps.save(common, f"common{turn}")), ["anchor", "common"], "left_semi")
+        # What strings have in common includes their anchor, so it needs no second key. Texts that collide here are told apart by what they cover.
+        common = parts.groupBy("common").agg(F.count("*").alias("n")).where("n > 1").drop("n")
+        parts = steps.save(parts.join(steps.save(common, f"common{turn}"), "common", "left_semi").drop("common"), f"alike{turn}")
         cover = parts.where("cover != 0").groupBy("anchor", "cover").agg(F.count("*").alias("n"), F.min("around").alias("one")).where("n > 1").drop("n")
-        parts = steps.save(parts.join(if_few(steps.save(cover, f"cover{turn}")), ["anchor", "cover"], "left").drop("common", "cover"), f"parts{turn}")
-        steps.drop(f"ranges{turn}", f"common{turn}", f"cover{turn}")
+        parts = steps.save(parts.join(steps.save(cover, f"cover{turn}"), ["anchor", "cover"], "left").drop("cover"), f"parts{turn}")
+        steps.drop(f"ranges{turn}", f"common{turn}", f"alike{turn}", f"cover{turn}")
         whole = parts.where("one IS NOT NULL").select("anchor", "around", F.negative("last").alias("low"), (LENGTH - F.col("first")).alias("high"))
         found = whole if found is None else found.union(whole)
         if size == 1:
             break
         left = parts.where("first < last AND (one IS NULL OR one = around)").groupBy("anchor", "around").agg(
             F.collect_list(F.struct(F.col("first").cast("int").alias("first"), F.col("last").cast("int").alias("last"))).alias("starts"))
-        ranges = members.join(if_few(steps.save(left, f"left{turn}")), ["anchor", "around"])
+        ranges = members.join(steps.save(left, f"left{turn}"), ["anchor", "around"])
     steps.drop("members")
     return found.groupBy("anchor", "around").agg(F.min("low").cast("long").alias("low"), F.max("high").cast("long").alias("high"))
 

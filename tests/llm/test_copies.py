@@ -7,6 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from oscilla.llm import repeated_spans
 from oscilla.llm.exact_dedup import drop_exact_copies, exact_groups
 from oscilla.llm.ngram_join import apart, candidates, drop_near_copies, signatures, similar_groups
 from oscilla.llm.repeated_spans import without_repeats
@@ -122,6 +123,13 @@ def test_tables_that_are_used_up_leave_the_disk(spark, tmp_path):
     assert not {n for n in left if n.startswith(("anchors", "members", "ranges"))}
 
 
+def test_only_ids_of_texts_are_sent_to_every_executor(spark, monkeypatch):
+    sent = []
+    monkeypatch.setattr(repeated_spans, "if_few", lambda rows: sent.append(rows.columns) or rows)
+    assert without_repeats(spark.createDataFrame(_slices(), DOCS)).count() == 150
+    assert sent and all(columns in (["key", "named"], ["doc_id"]) for columns in sent)
+
+
 def test_empty_tables_give_no_rows(spark):
     none = spark.createDataFrame([], DOCS)
     for job in (exact_groups, similar_groups, without_repeats, drop_exact_copies, drop_near_copies):
