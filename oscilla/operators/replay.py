@@ -17,7 +17,8 @@ from oscilla.functions.lookback import cutoff_buckets
 from oscilla.functions.prices import PRICE_COLUMNS, finite_or_null
 from oscilla.functions.time import epoch_micros, instant_micros, timeframe_width
 from oscilla.operators.indicators import indicator_rows
-from oscilla.operators.rolling import series_tail
+from oscilla.operators.rolling import series_window
+from oscilla.operators.slices import ROWS_PER_TASK
 
 
 def bar_states(bars: DataFrame, revisions: DataFrame) -> DataFrame:
@@ -40,6 +41,12 @@ def runs_of_grid(last_run: Column, buckets: int) -> Column:
     return F.when(first <= last, F.sequence(first, last, width))
 
 
+def by_series(states: DataFrame, n_bars: int, buckets: int) -> DataFrame:
+    """``states`` dealt out by series, so that a replay of all runs that read them (up to ``buckets`` for each of ``n_bars`` bars) shuffles nothing more."""
+    tasks = max(states.sparkSession.sparkContext.defaultParallelism, n_bars * buckets // ROWS_PER_TASK + 1)
+    return states.repartition(tasks, *SERIES_KEYS)
+
+
 def replay_refreshes(states: DataFrame, runs: Column, k: int = 9, d: int = 3, cci_short: int = 3, cci_long: int = 9,
                      heal: int = 2, tol: float = 1e-3) -> DataFrame:
     """The rows that each run writes: ``run`` (microseconds), series, ``date_time``, ``slowd``, ``cci3``, ``cci9``.
@@ -52,4 +59,6 @@ def replay_refreshes(states: DataFrame, runs: Column, k: int = 9, d: int = 3, cc
     seen = seen.where((F.col("__at") + F.col("__w") <= F.col("run")) & (F.col("__at") >= floor - cutoff_buckets(k, d, cci_long, tol) * F.col("__w"))
                       & F.coalesce(F.col("known_from") <= F.col("run"), F.lit(True)) & F.coalesce(F.col("run") < F.col("known_until"), F.lit(True)))
     keys: Sequence[str] = (*SERIES_KEYS, "run")
-    return series_tail(indicator_rows(seen, k, d, cci_short, cci_long, keys), heal + 1, keys).drop("pos_from_end")
+    # A row is among the last if none follows at that distance; a rank from the end would sort all rows a second time.
+    rows = indicator_rows(seen, k, d, cci_short, cci_long, keys).withColumn("__later", F.lead("date_time", heal + 1).over(series_window(keys)))
+    return rows.where("__later IS NULL").drop("__later")

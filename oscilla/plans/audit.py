@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from oscilla import SERIES_KEYS
 from oscilla.functions.lookback import cutoff_buckets
 from oscilla.functions.time import epoch_micros, instant_lit, timeframe_width, utc_micros
-from oscilla.operators.replay import bar_states, replay_refreshes, runs_of_grid
+from oscilla.operators.replay import bar_states, by_series, replay_refreshes, runs_of_grid
 from oscilla.plans.bars import raw_bars
 from oscilla.plans.revisions import current_bars
 from oscilla.plans.store import KEY, full_history_rows, stored
@@ -54,11 +54,12 @@ def indicator_store_history(spark: SparkSession, folder: str, run_times: Sequenc
 
 def refresh_at_each_bar_close(spark: SparkSession, folder: str) -> DataFrame:
     """For every bar, how its indicators changed between the first and last refresh that wrote it, with a run at each bar close."""
-    newest = raw_bars(spark, folder).groupBy("timeframe").agg(F.max("bucket_start").alias("t")).where("t IS NOT NULL").collect()
+    newest = raw_bars(spark, folder).groupBy("timeframe").agg(F.max("bucket_start").alias("t"), F.count("*").alias("n")).where("t IS NOT NULL").collect()
     last_run = F.lit(None).cast("long")
     for row in newest:
         last_run = F.when(F.col("timeframe") == row["timeframe"], F.lit(utc_micros(row["t"])) + timeframe_width("timeframe")).otherwise(last_run)
-    written = replay_refreshes(_states(spark, folder), runs_of_grid(last_run, cutoff_buckets()))
+    states = by_series(_states(spark, folder), sum(row["n"] for row in newest), cutoff_buckets())
+    written = replay_refreshes(states, runs_of_grid(last_run, cutoff_buckets()))
     values = F.struct(*INDICATORS)
     per_bar = written.groupBy(*KEY).agg(F.count("run").alias("n_runs"), F.min("run").alias("first"), F.max("run").alias("last"),
                                         F.min_by(values, "run").alias("f"), F.max_by(values, "run").alias("l"))

@@ -5,8 +5,10 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from oscilla.functions.time import utc_micros
 from oscilla.operators import slices
 from oscilla.operators.neighbours import with_nearest
+from oscilla.operators.replay import by_series, replay_refreshes, runs_of_grid
 from oscilla.plans.feeds import bars_with_failover, mark_spikes
 from oscilla.plans.ticks import bars_from_ticks, incremental_bars
 from tests.helpers import START
@@ -41,6 +43,16 @@ def test_bars_need_one_shuffle_of_the_ticks(spark, capsys, large_tables):
     assert _shuffles(incremental_bars(_ticks(spark), START + timedelta(days=45)), capsys) == 2
 
 
+def test_replayed_runs_are_not_shuffled(spark, capsys, large_tables):
+    rows = [("A", "6h", START + timedelta(hours=6 * i), 2.0, 3.0, 1.0, 2.0, None, None) for i in range(40)]
+    states = spark.createDataFrame(rows, "symbol string, timeframe string, date_time timestamp_ntz, open double, high double, low double, "
+                                         "close double, known_from long, known_until long")
+    last = F.lit(utc_micros(START + timedelta(days=10)))
+    written = replay_refreshes(by_series(states, 40, 31), runs_of_grid(last, 31)).groupBy("symbol", "timeframe", "date_time").count()
+    assert _shuffles(written, capsys) == 1
+    assert sorted(r["count"] for r in written.collect()) == [1, 2, *[3] * 38]
+
+
 def _largest_share(frame):
     return max(r["count"] for r in frame.groupBy(F.spark_partition_id()).count().collect())
 
